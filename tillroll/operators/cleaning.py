@@ -109,14 +109,14 @@ def silver_lines(bronze: DataFrame, threshold: int = OUTLIER_THRESHOLD,
     return out.select(*SILVER_COLUMNS)
 
 
-def _first_row_rule(prefix: str) -> Column:
+def first_row_rule(prefix: str) -> Column:
     """Rule (1-3) a row fails first, or NULL when it passes all three."""
     return (F.when(~has_customer(), F.lit(RULE_NAMES[0]))
              .when(~not_cancelled(prefix), F.lit(RULE_NAMES[1]))
              .when(~valid_price(), F.lit(RULE_NAMES[2])))
 
 
-def _kept_copy_rule(threshold: int) -> Column:
+def kept_copy_rule(threshold: int) -> Column:
     """Rule (5-6) the kept copy of a duplicate group fails, or NULL if it survives."""
     return (F.when(~within_quantity(threshold), F.lit(RULE_NAMES[4]))
              .when(~has_description(), F.lit(RULE_NAMES[5])))
@@ -132,7 +132,7 @@ def quality_report(bronze: DataFrame, threshold: int = OUTLIER_THRESHOLD,
     to rule 5, rule 6 or the silver count.  Both halves end in one global
     aggregate, so the report is a single job with one small shuffle.
     """
-    tagged = bronze.select(*BRONZE_COLUMNS).withColumn("_rule", _first_row_rule(prefix))
+    tagged = bronze.select(*BRONZE_COLUMNS).withColumn("_rule", first_row_rule(prefix))
     zero = F.lit(0).cast("bigint")
     row_level = tagged.agg(
         F.count(F.lit(1)).alias("bronze"),
@@ -143,7 +143,7 @@ def quality_report(bronze: DataFrame, threshold: int = OUTLIER_THRESHOLD,
     )
     groups = (tagged.where(F.col("_rule").isNull())
               .groupBy(*BRONZE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-              .withColumn("_kept", _kept_copy_rule(threshold)))
+              .withColumn("_kept", kept_copy_rule(threshold)))
     group_level = groups.agg(
         zero.alias("bronze"), zero.alias("r1"), zero.alias("r2"), zero.alias("r3"),
         F.coalesce(F.sum(F.col("n") - 1), zero).alias("r4"),
@@ -153,10 +153,10 @@ def quality_report(bronze: DataFrame, threshold: int = OUTLIER_THRESHOLD,
     )
     parts = ["bronze", "r1", "r2", "r3", "r4", "r5", "r6", "silver"]
     both = row_level.unionByName(group_level).agg(*[F.sum(c).alias(c) for c in parts])
-    return _report_rows(both)
+    return report_rows(both)
 
 
-def _report_rows(counts: DataFrame) -> DataFrame:
+def report_rows(counts: DataFrame) -> DataFrame:
     """Turn one row of (bronze, r1..r6, silver) counts into the ten report rows."""
     removed = sum((F.col(f"r{i}") for i in range(1, 7)), F.lit(0))
     retention = F.round(F.try_divide(F.col("silver").cast("double"), F.col("bronze").cast("double")) * 100.0, 2)
@@ -182,14 +182,14 @@ def removed_lines(bronze: DataFrame, threshold: int = OUTLIER_THRESHOLD,
     Kept copies failing rules 5 or 6 are labelled from the group rows.
     """
     base = bronze.select(*BRONZE_COLUMNS)
-    first_fail = (base.withColumn("rule", _first_row_rule(prefix))
+    first_fail = (base.withColumn("rule", first_row_rule(prefix))
                       .where(F.col("rule").isNotNull()))
     passing = (base.where(has_customer() & not_cancelled(prefix) & valid_price())
                    .withColumn("_rid", F.monotonically_increasing_id()))
     kept = passing.groupBy(*BRONZE_COLUMNS).agg(F.min("_rid").alias("_rid"))
     copies = (passing.join(kept.select("_rid"), "_rid", "left_anti")
                      .drop("_rid").withColumn("rule", F.lit(RULE_NAMES[3])))
-    kept_fail = (kept.drop("_rid").withColumn("rule", _kept_copy_rule(threshold))
+    kept_fail = (kept.drop("_rid").withColumn("rule", kept_copy_rule(threshold))
                      .where(F.col("rule").isNotNull()))
     cols = BRONZE_COLUMNS + ["rule"]
     return first_fail.select(*cols).unionByName(copies.select(*cols)).unionByName(kept_fail.select(*cols))

@@ -13,10 +13,10 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
-    """Full DuckDB SQL for job ``name``."""
+def reference_sql(name: str, folder: str | Path | None = None) -> str:
+    """Full DuckDB SQL for job ``name`` (its file taken from ``folder`` if given)."""
     layers = (_HERE / "layers.sql").read_text()
-    body = (_HERE / f"{name}.sql").read_text()
+    body = (Path(folder) if folder else _HERE).joinpath(f"{name}.sql").read_text()
     return layers.rstrip() + ("" if body.lstrip().startswith(",") else "\n") + body
 
 
