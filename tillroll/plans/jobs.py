@@ -29,6 +29,7 @@ from tillroll.plans import layers as LY
 from tillroll.session import new_output_dir
 from tillroll.sources import layers as L
 from tillroll.sources import tables as T
+from tillroll.streaming import monthly as MB
 
 # ---------------------------------------------------------------- derived layers
 
@@ -384,3 +385,22 @@ def find_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def find_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.find_invoice(T.read_lookups(spark, tables_dir), M.fact_invoices(gold_rows(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- monthly micro-batches
+
+
+def _monthly_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    paths = LY.LayerPaths(new_output_dir(spark, name))
+    LY.build_bronze(spark, T.read_invoice_lines(spark, tables_dir), paths)
+    return MB.run_monthly_batches(spark, paths.bronze, paths.base.rstrip("/") + "/batches")
+
+
+def monthly_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Process bronze month by month and return the batch log."""
+    return _monthly_log(spark, tables_dir, "monthly_batch_metrics")
+
+
+def batch_metrics_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summarise the monthly batch log: batches, summed counts, total and mean time."""
+    return MB.batch_metrics_summary(_monthly_log(spark, tables_dir, "batch_metrics_summary"))
