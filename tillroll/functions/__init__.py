@@ -3,6 +3,7 @@
 from tillroll.functions.columns import (
     INVOICE_TIME_FORMAT,
     distinct_count_with_null,
+    exact_sum,
     first_by_earliest,
     month_start,
     parse_invoice_ts,
@@ -13,6 +14,7 @@ from tillroll.functions.columns import (
 __all__ = [
     "INVOICE_TIME_FORMAT",
     "distinct_count_with_null",
+    "exact_sum",
     "first_by_earliest",
     "month_start",
     "parse_invoice_ts",

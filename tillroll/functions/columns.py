@@ -44,6 +44,18 @@ def first_by_earliest(ts: str, tie_cols: list[str], value_cols: list[str]) -> Co
     return F.min(F.struct(*fields))
 
 
+def exact_sum(col: Column | str) -> Column:
+    """Sum of money amounts that does not depend on row order or partitioning.
+
+    Amounts are summed as decimals (six places, enough for prices in pence
+    times quantities) and the total is returned as a double, so the same
+    lines give the same total however they are split over tasks, and ties
+    in rankings by revenue stay ties.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast("decimal(18,6)")).cast("double")
+
+
 def month_start(ts: Column) -> Column:
     """First instant of the calendar month of ``ts``."""
     return F.date_trunc("month", ts)

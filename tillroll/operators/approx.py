@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import exact_sum
+
 SKETCH_LG_K = 14
 
 
@@ -33,7 +35,7 @@ def approx_distinct_by_country(gold: DataFrame, lg_k: int = SKETCH_LG_K) -> Data
     """Per country of sale lines: exact revenue, approximate customers and orders."""
     return (gold.where(~F.col("is_return"))
             .groupBy("country")
-            .agg(F.sum("revenue").alias("revenue"),
+            .agg(exact_sum("revenue").alias("revenue"),
                  approx_distinct("customer_id", lg_k).alias("approx_customers"),
                  approx_distinct("invoice_id", lg_k).alias("approx_orders"))
             .orderBy(F.col("revenue").desc(), "country"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import exact_sum
+
 from tillroll.operators.marts import segment_of
 from tillroll.operators.ranking import global_tiles
 
@@ -53,7 +55,7 @@ def monthly_rfm_snapshots(gold: DataFrame, tiles: int = 5, best_is_high: bool =
     invoice_first = (sales.groupBy("customer_id", "invoice_id").agg(F.min("_m").alias("_m"))
                           .groupBy("customer_id", "_m").agg(F.count(F.lit(1)).alias("_new_invoices")))
     per_month = (sales.groupBy("customer_id", "_m")
-                      .agg(F.sum("revenue").alias("_revenue"), F.max("invoice_ts").alias("_last")))
+                      .agg(exact_sum("revenue").alias("_revenue"), F.max("invoice_ts").alias("_last")))
     activity = per_month.join(invoice_first, ["customer_id", "_m"], "full")
     months = sales.groupBy("_m").agg(F.max("invoice_ts").alias("_month_latest"))
     month_w = Window.partitionBy().orderBy("_m").rowsBetween(Window.unboundedPreceding, 0)
@@ -67,7 +69,7 @@ def monthly_rfm_snapshots(gold: DataFrame, tiles: int = 5, best_is_high: bool =
     cust_w = Window.partitionBy("customer_id").orderBy("_s").rowsBetween(Window.unboundedPreceding, 0)
     filled = (grid.join(activity.withColumnRenamed("_m", "_s"), ["customer_id", "_s"], "left")
                   .withColumn("frequency", F.sum(F.coalesce("_new_invoices", F.lit(0))).over(cust_w).cast("bigint"))
-                  .withColumn("monetary", F.sum("_revenue").over(cust_w))
+                  .withColumn("monetary", F.sum(F.col("_revenue").cast("decimal(18,6)")).over(cust_w).cast("double"))
                   .withColumn("_last_by_then", F.max("_last").over(cust_w))
                   .withColumn("recency_days", F.datediff(F.to_date("_ref"), F.to_date("_last_by_then")))
                   .select("_s", "customer_id", "frequency", "monetary", "recency_days"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import round_half_up
+from tillroll.functions.columns import exact_sum, round_half_up
 
 
 def basket_by_country(invoices: DataFrame, n: int = 10) -> DataFrame:
@@ -28,7 +28,7 @@ def segment_summary(customers: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("customers"),
                  F.avg("total_revenue").alias("avg_revenue"),
                  F.avg("frequency").alias("avg_frequency"),
-                 F.sum("total_revenue").alias("total_revenue"))
+                 exact_sum("total_revenue").alias("total_revenue"))
             .orderBy(F.col("total_revenue").desc(), F.col("customer_segment")))
 
 
@@ -43,7 +43,7 @@ def peak_hours(invoices: DataFrame) -> DataFrame:
     """Per hour of day: invoices, net revenue, mean invoice value; NULL hour last."""
     return (invoices.groupBy("hour")
             .agg(F.count(F.lit(1)).alias("orders"),
-                 F.sum("total_revenue").alias("revenue"),
+                 exact_sum("total_revenue").alias("revenue"),
                  F.avg("total_revenue").alias("avg_invoice_value"))
             .orderBy(F.col("hour").asc_nulls_last()))
 
@@ -73,7 +73,7 @@ def kpis(invoices: DataFrame, customers: DataFrame) -> DataFrame:
     return invoices.agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.lit(active).cast("bigint").alias("active_customers"),
-        F.coalesce(round_half_up(F.sum("total_revenue"), 2), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(round_half_up(exact_sum("total_revenue"), 2), F.lit(0.0)).alias("total_revenue"),
         F.coalesce(round_half_up(F.avg("total_revenue"), 2), F.lit(0.0)).alias("avg_invoice_value"),
     )
 
@@ -103,7 +103,7 @@ def monthly_invoice_revenue(invoices: DataFrame) -> DataFrame:
     """Per month: invoices and net revenue; invoices without a time are left out."""
     return (invoices.where(F.col("year").isNotNull())
             .groupBy("year", "month")
-            .agg(F.count(F.lit(1)).alias("invoices"), F.sum("total_revenue").alias("revenue"))
+            .agg(F.count(F.lit(1)).alias("invoices"), exact_sum("total_revenue").alias("revenue"))
             .orderBy("year", "month"))
 
 
@@ -113,7 +113,7 @@ def monthly_country_revenue(invoices: DataFrame) -> DataFrame:
             .groupBy("year", "month", "country")
             .agg(F.count(F.lit(1)).alias("invoices"),
                  F.count_distinct("customer_id").alias("customers"),
-                 F.sum("total_revenue").alias("revenue"))
+                 exact_sum("total_revenue").alias("revenue"))
             .orderBy("year", "month", F.col("revenue").desc(), "country"))
 
 
@@ -121,6 +121,6 @@ def segment_by_country(customers: DataFrame) -> DataFrame:
     """Per (country, segment): customers, revenue, mean frequency."""
     return (customers.groupBy("country", "customer_segment")
             .agg(F.count(F.lit(1)).alias("customers"),
-                 F.sum("total_revenue").alias("revenue"),
+                 exact_sum("total_revenue").alias("revenue"),
                  F.avg("frequency").alias("avg_frequency"))
             .orderBy("country", "customer_segment"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import exact_sum
+
 from tillroll.operators.ranking import global_row_number
 from tillroll.schema import GOLD_COLUMNS, SILVER_COLUMNS
 
@@ -40,7 +42,7 @@ def add_basket_size(df: DataFrame) -> DataFrame:
 def add_customer_total_spend(df: DataFrame) -> DataFrame:
     """``customer_total_spend`` = the customer's net revenue over all their lines."""
     spend = (df.where(F.col("customer_id").isNotNull())
-               .groupBy("customer_id").agg(F.sum("revenue").alias("customer_total_spend")))
+               .groupBy("customer_id").agg(exact_sum("revenue").alias("customer_total_spend")))
     return df.join(spend, "customer_id", "left")
 
 

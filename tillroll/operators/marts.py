@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import first_by_earliest
+from tillroll.functions.columns import exact_sum, first_by_earliest
 from tillroll.operators.ranking import global_row_number, global_tiles
 from tillroll.schema import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_INVOICES, INVOICE_HEADER, conform
 
@@ -24,7 +24,7 @@ def _header_aggregates() -> list:
     return [
         first_by_earliest("invoice_ts", ["customer_id", "country"], HEADER_FIELDS).alias("_first"),
         F.count(F.lit(1)).alias("total_items"),
-        F.sum("revenue").alias("total_revenue"),
+        exact_sum("revenue").alias("total_revenue"),
         F.bool_or("is_return").alias("has_returns"),
     ]
 
@@ -77,7 +77,7 @@ def customer_metrics(gold: DataFrame) -> DataFrame:
         first_by_earliest("invoice_ts", ["customer_id", "country"], ["country"]).alias("_first"),
         F.count_distinct("invoice_id").alias("frequency"),
         F.sum("quantity").cast("bigint").alias("total_items_purchased"),
-        F.sum("revenue").alias("total_revenue"),
+        exact_sum("revenue").alias("total_revenue"),
         F.avg("revenue").alias("average_basket_value"),
         F.avg("quantity").alias("average_basket_size"),
         F.min("invoice_ts").alias("first_purchase_date"),
@@ -135,7 +135,7 @@ def product_metrics(gold: DataFrame) -> DataFrame:
     return (gold.where(~F.col("is_return"))
                 .groupBy("stock_code", "description")
                 .agg(F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
-                     F.sum("revenue").alias("total_revenue"),
+                     exact_sum("revenue").alias("total_revenue"),
                      F.count_distinct("invoice_id").alias("total_orders"),
                      F.avg("price").alias("average_price"),
                      F.sort_array(F.collect_set("country")).alias("countries_sold"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import round_half_up
+from tillroll.functions.columns import exact_sum, round_half_up
 
 
 def _sales(gold: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def monthly_revenue_trend(gold: DataFrame) -> DataFrame:
     return (_sales(gold).where(F.col("invoice_ts").isNotNull())
             .groupBy("year", "month", "month_name")
             .agg(F.count_distinct("invoice_id").alias("orders"),
-                 F.sum("revenue").alias("revenue"),
+                 exact_sum("revenue").alias("revenue"),
                  F.avg("revenue").alias("avg_line_revenue"),
                  F.sum("quantity").cast("bigint").alias("units"))
             .orderBy("year", "month"))
@@ -34,7 +34,7 @@ def top_customers(gold: DataFrame, n: int = 10) -> DataFrame:
     return (_sales(gold).groupBy("customer_id", "country")
             .agg(F.count_distinct("invoice_id").alias("orders"),
                  F.sum("quantity").cast("bigint").alias("units"),
-                 F.sum("revenue").alias("spend"),
+                 exact_sum("revenue").alias("spend"),
                  F.avg("revenue").alias("avg_line_revenue"),
                  F.max("invoice_ts").alias("last_purchase"))
             .orderBy(F.col("spend").desc(), F.col("customer_id").asc(), F.col("country").asc())
@@ -45,7 +45,7 @@ def top_products_by_revenue(gold: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with the highest gross revenue, with customer and country reach."""
     return (_sales(gold).groupBy("stock_code", "description")
             .agg(F.sum("quantity").cast("bigint").alias("units"),
-                 F.sum("revenue").alias("revenue"),
+                 exact_sum("revenue").alias("revenue"),
                  F.avg("price").alias("avg_price"),
                  F.count_distinct("customer_id").alias("customers"),
                  F.count_distinct("country").alias("countries"))
@@ -58,7 +58,7 @@ def sales_by_country(gold: DataFrame, n: int = 15) -> DataFrame:
     return (_sales(gold).groupBy("country")
             .agg(F.count_distinct("customer_id").alias("customers"),
                  F.count_distinct("invoice_id").alias("orders"),
-                 F.sum("revenue").alias("revenue"),
+                 exact_sum("revenue").alias("revenue"),
                  F.avg("revenue").alias("avg_line_revenue"),
                  F.sum("quantity").cast("bigint").alias("units"))
             .orderBy(F.col("revenue").desc(), F.col("country").asc())
@@ -89,7 +89,7 @@ def revenue_by_region(enriched: DataFrame) -> DataFrame:
             .agg(F.count_distinct("country").alias("countries"),
                  F.count_distinct("customer_id").alias("customers"),
                  F.count_distinct("invoice_id").alias("orders"),
-                 F.sum("revenue").alias("revenue"),
+                 exact_sum("revenue").alias("revenue"),
                  F.sum("quantity").cast("bigint").alias("units"))
             .orderBy(F.col("revenue").desc(), F.col("region").asc_nulls_last()))
 
@@ -104,7 +104,7 @@ def top_products_per_country(gold: DataFrame, k: int = 5) -> DataFrame:
     """
     per = (_sales(gold).groupBy("country", "stock_code", "description")
            .agg(F.sum("quantity").cast("bigint").alias("units"),
-                F.sum("revenue").alias("revenue")))
+                exact_sum("revenue").alias("revenue")))
     w = Window.partitionBy("country").orderBy(F.col("units").desc(), F.col("stock_code"), F.col("description"))
     return (per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
                .select("country", "rank", "stock_code", "description", "units", "revenue"))

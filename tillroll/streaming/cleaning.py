@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll import schema as S
-from tillroll.functions.columns import first_by_earliest
+from tillroll.functions.columns import exact_sum, first_by_earliest
 from tillroll.operators import cleaning as C
 from tillroll.operators import features as G
 from tillroll.operators.bronze import to_bronze
@@ -74,11 +74,11 @@ def _write_cleaning_batch(paths: StreamPaths, threshold: int):
             _overwrite(gold, paths.gold, batch_id)
             invoice_parts = gold.groupBy("invoice_id").agg(
                 first_by_earliest("invoice_ts", ["customer_id", "country"], HEADER_FIELDS).alias("first"),
-                F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue"))
+                F.count(F.lit(1)).alias("lines"), exact_sum("revenue").alias("revenue"))
             _overwrite(invoice_parts, paths.invoice_parts, batch_id)
             hour_parts = (gold.where(F.col("invoice_ts").isNotNull())
                               .groupBy(F.date_trunc("hour", "invoice_ts").alias("window_start"), "invoice_id")
-                              .agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue")))
+                              .agg(F.count(F.lit(1)).alias("lines"), exact_sum("revenue").alias("revenue")))
             _overwrite(hour_parts, paths.hour_parts, batch_id)
         finally:
             kept.unpersist()
@@ -130,7 +130,7 @@ def read_invoice_headers(spark: SparkSession, base: str) -> DataFrame:
     """Current invoice headers: per-batch partials merged per invoice (upsert on read)."""
     parts = spark.read.parquet(StreamPaths(base).invoice_parts)
     merged = parts.groupBy("invoice_id").agg(
-        F.min("first").alias("first"), F.sum("lines").alias("total_items"), F.sum("revenue").alias("total_revenue"))
+        F.min("first").alias("first"), F.sum("lines").alias("total_items"), exact_sum("revenue").alias("total_revenue"))
     return merged.select(
         "invoice_id", F.col("first.customer_id").alias("customer_id"), F.col("first.country").alias("country"),
         F.col("first.invoice_ts").alias("invoice_date"), F.col("first.year").alias("year"),
@@ -152,10 +152,10 @@ def read_hourly_windows(spark: SparkSession, base: str) -> DataFrame:
     """Per one-hour window: lines, distinct invoices, net revenue."""
     parts = spark.read.parquet(StreamPaths(base).hour_parts)
     per_invoice = parts.groupBy("window_start", "invoice_id").agg(
-        F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
+        F.sum("lines").alias("lines"), exact_sum("revenue").alias("revenue"))
     return (per_invoice.groupBy("window_start")
             .agg(F.sum("lines").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("invoices"),
-                 F.sum("revenue").alias("revenue"))
+                 exact_sum("revenue").alias("revenue"))
             .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
                     "lines", "invoices", "revenue")
             .orderBy("window_start"))

@@ -15,8 +15,13 @@ MAX_FILE_AGE = "36500d"
 
 
 def read_landing(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
-    """Raw lines of the Parquet landing files under ``source`` as a stream (declared schema)."""
-    reader = spark.readStream.schema(S.RAW_LINES).option("maxFileAge", MAX_FILE_AGE)
+    """Raw lines of the Parquet landing files under ``source`` as a stream (declared schema).
+
+    Files are found in any sub-folder (landing areas are usually laid out by
+    day), in modification-time order.
+    """
+    reader = (spark.readStream.schema(S.RAW_LINES).option("maxFileAge", MAX_FILE_AGE)
+              .option("recursiveFileLookup", "true"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     return reader.parquet(source)
