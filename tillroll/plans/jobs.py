@@ -26,6 +26,7 @@ from tillroll.operators import marts as M
 from tillroll.operators import profiling as P
 from tillroll.operators import reports as R
 from tillroll.plans import layers as LY
+from tillroll.plans.store import stored_layers
 from tillroll.session import new_output_dir
 from tillroll.sources import layers as L
 from tillroll.sources import tables as T
@@ -35,15 +36,22 @@ from tillroll.streaming import monthly as MB
 
 
 def bronze_rows(spark: SparkSession, tables_dir: str, keep_landing: bool = False) -> DataFrame:
-    return B.to_bronze(T.read_invoice_lines(spark, tables_dir), keep_landing=keep_landing)
+    """Bronze rows of the raw lines: the stored layer, or derived directly when landing columns are kept."""
+    if keep_landing:
+        return B.to_bronze(T.read_invoice_lines(spark, tables_dir), keep_landing=True)
+    return L.read_layer(spark, stored_layers(spark, tables_dir).bronze, S.BRONZE)
 
 
 def silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.silver_lines(bronze_rows(spark, tables_dir))
+    """The cleaned lines, read from the stored silver layer."""
+    return L.read_layer(spark, stored_layers(spark, tables_dir).silver, S.SILVER)
 
 
 def gold_rows(spark: SparkSession, tables_dir: str, fan_out: bool = False) -> DataFrame:
-    return G.gold_lines(silver_rows(spark, tables_dir), fan_out=fan_out)
+    """Gold lines, read from the stored gold layer (fan-out gold is derived from silver)."""
+    if fan_out:
+        return G.gold_lines(silver_rows(spark, tables_dir), fan_out=True)
+    return L.read_layer(spark, stored_layers(spark, tables_dir).gold, S.GOLD)
 
 
 def _invoice_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,9 +106,9 @@ def removed_lines_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the gold layer (features on cleaned lines), expose it as ``transactions``."""
+    """Add features to the stored silver layer, store gold and expose it as ``transactions``."""
     paths = LY.LayerPaths(new_output_dir(spark, "gold_features"))
-    L.write_layer(gold_rows(spark, tables_dir), paths.gold)
+    L.write_layer(G.gold_lines(silver_rows(spark, tables_dir)), paths.gold)
     return LY.register_gold_view(spark, paths)
 
 
@@ -122,15 +130,14 @@ def lines_with_country_region(spark: SparkSession, tables_dir: str) -> DataFrame
 def gold_month_slice(spark: SparkSession, tables_dir: str, year: int | None = None,
                      month: int | None = None) -> DataFrame:
     """One month of the stored gold layer (default: the latest month), read by partition."""
-    paths = LY.LayerPaths(new_output_dir(spark, "gold_month_slice"))
-    L.write_layer(gold_rows(spark, tables_dir), paths.gold)
+    gold_path = stored_layers(spark, tables_dir).gold
     if year is None or month is None:
-        latest = (L.read_layer(spark, paths.gold, S.GOLD).where(F.col("year").isNotNull())
+        latest = (L.read_layer(spark, gold_path, S.GOLD).where(F.col("year").isNotNull())
                   .select("year", "month").orderBy(F.col("year").desc(), F.col("month").desc()).first())
         if latest is None:
-            return L.read_layer(spark, paths.gold, S.GOLD).limit(0)
+            return L.read_layer(spark, gold_path, S.GOLD).limit(0)
         year, month = latest["year"], latest["month"]
-    return L.read_layer(spark, paths.gold, S.GOLD, year=year, month=month)
+    return L.read_layer(spark, gold_path, S.GOLD, year=year, month=month)
 
 
 def layer_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,9 +184,6 @@ def documents_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the three collections, read them back and reconcile counts and contents."""
     gold = gold_rows(spark, tables_dir)
     paths = LY.LayerPaths(new_output_dir(spark, "documents_round_trip"))
-    gold_stored = paths.gold
-    L.write_layer(gold, gold_stored)
-    gold = L.read_layer(spark, gold_stored, S.GOLD)
     built = {"fact_invoices": M.fact_invoices(gold), "dim_customers": M.dim_customers(gold),
              "dim_products": M.dim_products(gold)}
     parts = []
@@ -312,8 +316,7 @@ REPORTS = {
 def analytics_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store gold, expose it as ``transactions``, save the five reports as CSV; rows per file."""
     paths = LY.LayerPaths(new_output_dir(spark, "analytics_report_export"))
-    L.write_layer(gold_rows(spark, tables_dir), paths.gold)
-    LY.register_gold_view(spark, paths)
+    LY.register_gold_view(spark, stored_layers(spark, tables_dir))
     parts = []
     for name, report in REPORTS.items():
         target = paths.base.rstrip("/") + f"/reports/{name}"

@@ -94,21 +94,25 @@ def build_bronze(spark: SparkSession, raw: DataFrame, paths: LayerPaths) -> tupl
     return rows, unparsed
 
 
-def build_silver(spark: SparkSession, paths: LayerPaths, with_quarantine: bool = True) -> int:
+def build_silver(spark: SparkSession, paths: LayerPaths, with_quarantine: bool = True,
+                 with_report: bool = True) -> int:
     """Clean the stored bronze layer into silver; save the quality report (and quarantine)."""
     bronze = L.read_layer(spark, paths.bronze, S.BRONZE)
     rows = _write_counted(C.silver_lines(bronze), lambda d: L.write_layer(d, paths.silver))
-    L.write_report_csv(C.quality_report(bronze), paths.quality_report)
+    if with_report:
+        L.write_report_csv(C.quality_report(bronze), paths.quality_report)
     if with_quarantine:
         L.write_layer(C.removed_lines(bronze), paths.quarantine)
     return rows
 
 
-def build_gold(spark: SparkSession, paths: LayerPaths, fan_out: bool = False) -> int:
+def build_gold(spark: SparkSession, paths: LayerPaths, fan_out: bool = False,
+               register_view: bool = True) -> int:
     """Add features to the stored silver layer and store gold; expose it as a SQL view."""
     silver = L.read_layer(spark, paths.silver, S.SILVER)
     rows = _write_counted(G.gold_lines(silver, fan_out=fan_out), lambda d: L.write_layer(d, paths.gold))
-    register_gold_view(spark, paths)
+    if register_view:
+        register_gold_view(spark, paths)
     return rows
 
 
