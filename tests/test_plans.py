@@ -4,9 +4,12 @@ import pytest
 
 from tests.support import data_dir
 from tillroll import schema as S
+from tillroll.operators import bronze as B
+from tillroll.operators import cleaning as C
 from tillroll.operators import marts as M
 from tillroll.plans import jobs
 from tillroll.sources import layers as L
+from tillroll.sources import tables as T
 
 
 def plan(df):
@@ -19,7 +22,7 @@ def tables():
 
 
 def test_cleaning_filters_pushed_into_scan(spark, tables):
-    p = plan(jobs.silver_rows(spark, tables))
+    p = plan(C.silver_lines(B.to_bronze(T.read_invoice_lines(spark, tables))))
     assert "PushedFilters: [IsNotNull(customer_id), IsNotNull(invoice)" in p
     assert "StringStartsWith(invoice,C)" in p
 

@@ -77,10 +77,22 @@ COLLECTIONS = {
 }
 
 
-def _write_counted(df: DataFrame, write) -> int:
+def observed(obs: Observation, fallback) -> dict:
+    """Metrics observed during a write; ``fallback()`` when the write saw no partition at all.
+
+    An input with no partitions runs no task, so nothing is observed; the
+    fallback then measures the stored result instead.
+    """
+    try:
+        return obs.get
+    except Exception:
+        return fallback()
+
+
+def _write_counted(df: DataFrame, write, stored=None) -> int:
     obs = Observation()
     write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
-    return int(obs.get["rows"])
+    return int(observed(obs, lambda: {"rows": stored().count() if stored else 0})["rows"])
 
 
 def build_bronze(spark: SparkSession, raw: DataFrame, paths: LayerPaths) -> tuple[int, int]:
@@ -89,7 +101,14 @@ def build_bronze(spark: SparkSession, raw: DataFrame, paths: LayerPaths) -> tupl
     bronze = B.to_bronze(raw).observe(
         obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("invoice_ts").isNull()).alias("unparsed"))
     L.write_layer(bronze, paths.bronze)
-    rows, unparsed = int(obs.get["rows"]), int(obs.get["unparsed"])
+
+    def from_stored():
+        stored = L.read_layer(spark, paths.bronze, S.BRONZE)
+        return stored.agg(F.count(F.lit(1)).alias("rows"),
+                          F.count_if(F.col("invoice_ts").isNull()).alias("unparsed")).first().asDict()
+
+    metrics = observed(obs, from_stored)
+    rows, unparsed = int(metrics["rows"]), int(metrics["unparsed"])
     log.info("bronze: %d rows, %d invoice times did not parse", rows, unparsed)
     return rows, unparsed
 
@@ -98,7 +117,8 @@ def build_silver(spark: SparkSession, paths: LayerPaths, with_quarantine: bool =
                  with_report: bool = True) -> int:
     """Clean the stored bronze layer into silver; save the quality report (and quarantine)."""
     bronze = L.read_layer(spark, paths.bronze, S.BRONZE)
-    rows = _write_counted(C.silver_lines(bronze), lambda d: L.write_layer(d, paths.silver))
+    rows = _write_counted(C.silver_lines(bronze), lambda d: L.write_layer(d, paths.silver),
+                          lambda: L.read_layer(spark, paths.silver, S.SILVER))
     if with_report:
         L.write_report_csv(C.quality_report(bronze), paths.quality_report)
     if with_quarantine:
@@ -110,7 +130,8 @@ def build_gold(spark: SparkSession, paths: LayerPaths, fan_out: bool = False,
                register_view: bool = True) -> int:
     """Add features to the stored silver layer and store gold; expose it as a SQL view."""
     silver = L.read_layer(spark, paths.silver, S.SILVER)
-    rows = _write_counted(G.gold_lines(silver, fan_out=fan_out), lambda d: L.write_layer(d, paths.gold))
+    rows = _write_counted(G.gold_lines(silver, fan_out=fan_out), lambda d: L.write_layer(d, paths.gold),
+                          lambda: L.read_layer(spark, paths.gold, S.GOLD))
     if register_view:
         register_gold_view(spark, paths)
     return rows
@@ -133,7 +154,8 @@ def build_marts(spark: SparkSession, paths: LayerPaths, format: str = "json") ->
         _, sort_by = COLLECTIONS[name]
         target = getattr(paths, name)
         counts[name] = _write_counted(
-            df, lambda d, t=target, s=sort_by: L.write_documents(d, t, format=format, sort_by=s))
+            df, lambda d, t=target, s=sort_by: L.write_documents(d, t, format=format, sort_by=s),
+            lambda n=name: read_collection(spark, paths, n, format=format))
     return counts
 
 

@@ -24,6 +24,7 @@ from tillroll import schema as S
 from tillroll.operators import cleaning as C
 from tillroll.operators import features as G
 from tillroll.operators import marts as M
+from tillroll.plans.layers import observed
 from tillroll.sources.layers import read_layer
 
 BATCH_LOG = T.StructType([
@@ -49,7 +50,8 @@ def _month_path(base: str, name: str, year: int, month: int) -> str:
 def _counted_write(df: DataFrame, path: str) -> int:
     obs = Observation()
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(obs.get["rows"])
+    spark = df.sparkSession
+    return int(observed(obs, lambda: {"rows": spark.read.parquet(path).count()})["rows"])
 
 
 def batch_months(spark: SparkSession, bronze_path: str) -> list[tuple[int, int]]:
