@@ -89,3 +89,21 @@ def monthly_rfm_snapshots(gold: DataFrame, tiles: int = 5, best_is_high: bool =
         (F.col("_s") % 12 + 1).cast("int").alias("snapshot_month"),
         "customer_id", "frequency", "monetary", F.col("recency_days").cast("int").alias("recency_days"),
         "rfm_score", segment_of().alias("customer_segment"))
+
+
+def segment_migration(snapshots: DataFrame) -> DataFrame:
+    """Customers moving between value segments from one month-end snapshot to the next.
+
+    ``snapshots`` is the output of :func:`monthly_rfm_snapshots`.  For each
+    snapshot month and each customer in it, ``from_segment`` is the
+    customer's segment in the previous snapshot month (NULL in the
+    customer's first snapshot); one row per (month, from, to) with the
+    number of customers.  The window runs per customer over at most one row
+    per month.
+    """
+    w = Window.partitionBy("customer_id").orderBy("snapshot_year", "snapshot_month")
+    moved = snapshots.withColumn("from_segment", F.lag("customer_segment").over(w))
+    return (moved.groupBy("snapshot_year", "snapshot_month", "from_segment",
+                          F.col("customer_segment").alias("to_segment"))
+            .agg(F.count(F.lit(1)).alias("customers"))
+            .orderBy("snapshot_year", "snapshot_month", F.col("from_segment").asc_nulls_first(), "to_segment"))

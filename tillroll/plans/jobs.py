@@ -346,6 +346,11 @@ def monthly_rfm_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.monthly_rfm_snapshots(gold_rows(spark, tables_dir))
 
 
+def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-to-month moves of customers between value segments."""
+    return H.segment_migration(H.monthly_rfm_snapshots(gold_rows(spark, tables_dir)))
+
+
 def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.approx_distinct_customers_by_month(silver_rows(spark, tables_dir))
 
