@@ -128,3 +128,13 @@ def test_empty_input(spark, tmp_path):
     assert jobs.retention_metrics(spark, folder).first()["repeat_percent"] is None
     assert jobs.customer_documents(spark, folder).count() == 0
     assert jobs.product_documents(spark, folder).count() == 0
+
+
+def test_single_grouping_outputs_equal_separate_operators(spark, edge):
+    bronze = jobs.bronze_rows(spark, edge)
+    out = C.clean_with_accounting(bronze)
+    assert sorted(map(tuple, out.silver.collect()), key=str) == sorted(map(tuple, C.silver_lines(bronze).collect()),
+                                                                      key=str)
+    assert out.report.collect() == C.quality_report(bronze).collect()
+    assert (sorted(map(tuple, out.removed.collect()), key=str)
+            == sorted(map(tuple, C.removed_lines(bronze).collect()), key=str))

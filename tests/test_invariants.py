@@ -62,3 +62,11 @@ def test_results_survive_repartitioning(spark, tables):
     a = M.dim_customers(G.gold_lines(silver)).collect()
     b = M.dim_customers(G.gold_lines(silver.repartition(13, "country"))).collect()
     assert as_multiset(a) == as_multiset(b)
+
+
+def test_single_grouping_outputs_equal_separate_operators(spark, tables):
+    bronze = jobs.bronze_rows(spark, tables)
+    out = C.clean_with_accounting(bronze)
+    assert as_multiset(out.silver.collect()) == as_multiset(C.silver_lines(bronze).collect())
+    assert out.report.collect() == C.quality_report(bronze).collect()
+    assert as_multiset(out.removed.collect()) == as_multiset(C.removed_lines(bronze).collect())

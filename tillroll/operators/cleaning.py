@@ -16,6 +16,8 @@ charged to.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -193,3 +195,59 @@ def removed_lines(bronze: DataFrame, threshold: int = OUTLIER_THRESHOLD,
                      .where(F.col("rule").isNotNull()))
     cols = BRONZE_COLUMNS + ["rule"]
     return first_fail.select(*cols).unionByName(copies.select(*cols)).unionByName(kept_fail.select(*cols))
+
+
+@dataclass(frozen=True)
+class CleaningOutputs:
+    """Silver lines, the quality report and the removed lines of one bronze input."""
+
+    silver: DataFrame
+    report: DataFrame
+    removed: DataFrame
+
+
+def clean_with_accounting(bronze: DataFrame, threshold: int = OUTLIER_THRESHOLD,
+                          prefix: str = CANCEL_PREFIX) -> CleaningOutputs:
+    """Silver, quality report and quarantine from a single grouping of the bronze rows.
+
+    Rows passing rules 1-3 get an id right after the scan and are grouped
+    once by their columns (copy count, smallest id); the grouped table is
+    checkpointed to the shared folder, and all three results are read from
+    it: silver is the groups whose kept copy passes rules 5 and 6, the
+    report sums the group counts, and the duplicate copies come back through
+    an anti-join on the id.  This replaces three shuffles of the bronze rows
+    by one.  Row ids need a deterministic scan, such as a stored layer.
+    """
+    base = bronze.select(*BRONZE_COLUMNS)
+    passing = (base.where(has_customer() & not_cancelled(prefix) & valid_price())
+                   .withColumn("_rid", F.monotonically_increasing_id()))
+    groups = (passing.groupBy(*BRONZE_COLUMNS)
+                     .agg(F.count(F.lit(1)).alias("n"), F.min("_rid").alias("_rid"))
+                     .withColumn("_kept", kept_copy_rule(threshold))
+                     .checkpoint(eager=True))
+    silver = flag_returns(groups.where(F.col("_kept").isNull()).select(*BRONZE_COLUMNS)).select(*SILVER_COLUMNS)
+
+    tagged = base.withColumn("_rule", first_row_rule(prefix))
+    zero = F.lit(0).cast("bigint")
+    row_level = tagged.agg(
+        F.count(F.lit(1)).alias("bronze"),
+        F.count_if(F.col("_rule") == RULE_NAMES[0]).alias("r1"),
+        F.count_if(F.col("_rule") == RULE_NAMES[1]).alias("r2"),
+        F.count_if(F.col("_rule") == RULE_NAMES[2]).alias("r3"),
+        zero.alias("r4"), zero.alias("r5"), zero.alias("r6"), zero.alias("silver"))
+    group_level = groups.agg(
+        zero.alias("bronze"), zero.alias("r1"), zero.alias("r2"), zero.alias("r3"),
+        F.coalesce(F.sum(F.col("n") - 1), zero).alias("r4"),
+        F.count_if(F.col("_kept") == RULE_NAMES[4]).alias("r5"),
+        F.count_if(F.col("_kept") == RULE_NAMES[5]).alias("r6"),
+        F.count_if(F.col("_kept").isNull()).alias("silver"))
+    parts = ["bronze", "r1", "r2", "r3", "r4", "r5", "r6", "silver"]
+    report = report_rows(row_level.unionByName(group_level).agg(*[F.sum(c).alias(c) for c in parts]))
+
+    cols = BRONZE_COLUMNS + ["rule"]
+    first_fail = tagged.where(F.col("_rule").isNotNull()).withColumnRenamed("_rule", "rule").select(*cols)
+    copies = (passing.join(groups.select("_rid"), "_rid", "left_anti")
+                     .withColumn("rule", F.lit(RULE_NAMES[3])).select(*cols))
+    kept_fail = groups.where(F.col("_kept").isNotNull()).withColumnRenamed("_kept", "rule").select(*cols)
+    removed = first_fail.unionByName(copies).unionByName(kept_fail)
+    return CleaningOutputs(silver=silver, report=report, removed=removed)

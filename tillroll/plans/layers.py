@@ -115,14 +115,23 @@ def build_bronze(spark: SparkSession, raw: DataFrame, paths: LayerPaths) -> tupl
 
 def build_silver(spark: SparkSession, paths: LayerPaths, with_quarantine: bool = True,
                  with_report: bool = True) -> int:
-    """Clean the stored bronze layer into silver; save the quality report (and quarantine)."""
+    """Clean the stored bronze layer into silver; save the quality report (and quarantine).
+
+    With the report or quarantine, all three come from one grouping of the
+    bronze rows (``clean_with_accounting``); silver alone is a plain dedup.
+    """
     bronze = L.read_layer(spark, paths.bronze, S.BRONZE)
-    rows = _write_counted(C.silver_lines(bronze), lambda d: L.write_layer(d, paths.silver),
+    if with_report or with_quarantine:
+        outputs = C.clean_with_accounting(bronze)
+        silver = outputs.silver
+    else:
+        outputs, silver = None, C.silver_lines(bronze)
+    rows = _write_counted(silver, lambda d: L.write_layer(d, paths.silver),
                           lambda: L.read_layer(spark, paths.silver, S.SILVER))
     if with_report:
-        L.write_report_csv(C.quality_report(bronze), paths.quality_report)
+        L.write_report_csv(outputs.report, paths.quality_report)
     if with_quarantine:
-        L.write_layer(C.removed_lines(bronze), paths.quarantine)
+        L.write_layer(outputs.removed, paths.quarantine)
     return rows
 
 
