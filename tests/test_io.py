@@ -43,3 +43,11 @@ def test_layer_refresh_restarts_from_stored_layer(spark, workdir):
     assert again["gold"] == full["gold"][1]
     with pytest.raises(ValueError):
         LY.refresh_layers(spark, workdir + "/c", tables_dir=tables, stages=("bronze", "gold"))
+
+
+def test_sql_over_gold_and_reconcile(spark):
+    gold = jobs.gold_rows(spark, data_dir("sf0.001"))
+    n = LY.sql_over_gold(spark, gold, "SELECT count(*) AS n FROM transactions").first()["n"]
+    assert n == gold.count()
+    rec = LY.reconcile_counts({"gold": gold}, {"gold": gold.where("quantity IS NOT NULL")}).first()
+    assert (rec["dataset"], rec["rows_expected"], rec["rows_stored"]) == ("gold", n, n)

@@ -153,6 +153,31 @@ def register_gold_view(spark: SparkSession, paths: LayerPaths, name: str = VIEW_
     return gold
 
 
+def sql_over_gold(spark: SparkSession, gold: DataFrame, sql: str, view: str = VIEW_NAME) -> DataFrame:
+    """Run Spark SQL ``sql`` with ``gold`` registered as the view ``transactions``."""
+    gold.createOrReplaceTempView(view)
+    return spark.sql(sql)
+
+
+def reconcile_counts(expected: dict[str, DataFrame], stored: dict[str, DataFrame]) -> DataFrame:
+    """One row per dataset: rows of what was built and rows read back from storage.
+
+    Each side reduces to one count aggregate; the rows are unioned, so the
+    result is as many rows as datasets.
+    """
+    parts = []
+    for name, built in expected.items():
+        n_built = built.agg(F.count(F.lit(1)).alias("n")).scalar()
+        n_stored = stored[name].agg(F.count(F.lit(1)).alias("n")).scalar()
+        parts.append(built.sparkSession.range(1).select(
+            F.lit(name).alias("dataset"), n_built.cast("bigint").alias("rows_expected"),
+            n_stored.cast("bigint").alias("rows_stored")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def build_marts(spark: SparkSession, paths: LayerPaths, format: str = "json") -> dict[str, int]:
     """Build the three collections from the stored gold layer and replace them."""
     gold = L.read_layer(spark, paths.gold, S.GOLD)
