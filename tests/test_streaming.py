@@ -106,3 +106,16 @@ def test_hourly_windows(spark, workdir):
                  F.sum(F.col("quantity") * F.col("price")).alias("revenue")))
     got = SC.read_hourly_windows(spark, workdir + "/out").drop("window_end")
     assert close_rows(got.collect(), want.collect())
+
+
+def test_stream_silver_to_file_sink(spark, workdir):
+    landing = workdir + "/landing"
+    land(spark, landing, LANDINGS)
+    silver = SC.stream_silver(SL.stream_bronze(spark, landing, max_files=1))
+    writer = silver.writeStream.format("parquet").outputMode("append").option("path", workdir + "/silver")
+    SL.run_query(writer, workdir + "/chk")
+    _, want = batch_truth(spark, LANDINGS)
+    got = spark.read.schema(S.SILVER).parquet(workdir + "/silver")
+    assert as_multiset(got.collect()) == as_multiset(want.collect())
+    gold = SC.stream_gold(SC.stream_silver(SL.stream_bronze(spark, landing)))
+    assert gold.isStreaming and gold.columns == SC.STREAM_GOLD_COLUMNS

@@ -58,6 +58,23 @@ def _overwrite(df: DataFrame, path: str, batch_id: int, partition_by: tuple = ()
     writer.parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
 
 
+def stream_silver(bronze_stream: DataFrame, threshold: int = C.OUTLIER_THRESHOLD,
+                  prefix: str = C.CANCEL_PREFIX) -> DataFrame:
+    """Cleaned lines of a bronze stream, duplicates removed across all batches.
+
+    A streaming DataFrame for any append sink; the dedup keeps one state
+    entry per distinct line that passes the row rules.
+    """
+    passing = (bronze_stream.where(C.has_customer() & C.not_cancelled(prefix) & C.valid_price())
+                            .dropDuplicates(S.BRONZE_COLUMNS))
+    return C.flag_returns(passing.where(C.within_quantity(threshold) & C.has_description())).select(*S.SILVER_COLUMNS)
+
+
+def stream_gold(silver_stream: DataFrame) -> DataFrame:
+    """Row-level gold features (revenue, time) of a cleaned-line stream."""
+    return G.add_time_features(G.add_revenue(silver_stream)).select(*STREAM_GOLD_COLUMNS)
+
+
 def _write_cleaning_batch(paths: StreamPaths, threshold: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         # Persist first: the batch comes out of the stateful dedup and is used several times.

@@ -27,6 +27,11 @@ def read_landing(spark: SparkSession, source: str, max_files: int | None = None)
     return reader.parquet(source)
 
 
+def stream_bronze(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    """Newly landed lines typed as bronze rows, as a streaming DataFrame for any sink."""
+    return to_bronze(read_landing(spark, source, max_files))
+
+
 def run_query(writer, checkpoint: str) -> StreamingQuery:
     """Start ``writer`` on everything available now and wait until it is processed."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
