@@ -20,3 +20,14 @@ def test_job_matches_reference_sql(spark, name, scale):
     assert close_rows(got, expected), f"{name} differs at {scale}: {len(got)} vs {len(expected)} rows"
     if name in ORDERED:
         assert close_rows(got[:1], expected[:1]) and close_rows(got[-1:], expected[-1:])
+
+
+@pytest.mark.parametrize("name", ["product_popularity", "customer_documents", "product_documents",
+                                  "monthly_rfm_snapshots", "find_customer"])
+def test_ranked_jobs_on_the_distributed_path(spark, name, monkeypatch):
+    from tillroll.operators import ranking
+    monkeypatch.setattr(ranking, "SINGLE_TASK_LIMIT", 0)
+    tables = data_dir("odd")
+    got = getattr(jobs, name)(spark, tables).collect()
+    expected = duck(tables).sql(reference_sql(name)).fetchall()
+    assert close_rows(got, expected)

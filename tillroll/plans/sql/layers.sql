@@ -41,7 +41,7 @@ features AS (
            CAST(dayofweek(s.invoice_ts) + 1 AS INTEGER) AS day_of_week,
            dayname(s.invoice_ts) AS day_name, monthname(s.invoice_ts) AS month_name,
            count(*) OVER (PARTITION BY s.invoice_id) AS basket_size,
-           sum(CAST(s.quantity AS DOUBLE) * s.price) OVER (PARTITION BY s.customer_id) AS customer_total_spend,
+           CAST(sum(CAST(CAST(s.quantity AS DOUBLE) * s.price AS DECIMAL(18,6))) OVER (PARTITION BY s.customer_id) AS DOUBLE) AS customer_total_spend,
            abs(s.quantity) AS absolute_quantity,
            CASE WHEN s.is_return THEN 'Return' ELSE 'Sale' END AS transaction_type
     FROM silver s
@@ -67,7 +67,7 @@ header_first AS (
         FROM gold g) WHERE rn = 1
 ),
 header_totals AS (
-    SELECT invoice_id, count(*) AS total_items, sum(revenue) AS total_revenue, bool_or(is_return) AS has_returns,
+    SELECT invoice_id, count(*) AS total_items, CAST(sum(CAST(revenue AS DECIMAL(18,6))) AS DOUBLE) AS total_revenue, bool_or(is_return) AS has_returns,
            list(struct_pack(stock_code := stock_code, description := description, quantity := quantity,
                             price := price, revenue := revenue, is_return := is_return)
                 ORDER BY stock_code, description, quantity, price, revenue, is_return) AS line_items
@@ -97,7 +97,7 @@ customer_metrics AS (
                           CAST((SELECT max(invoice_ts) FROM sales) AS DATE)) AS INTEGER) AS recency_days,
            a.total_revenue AS monetary
     FROM (SELECT customer_id, count(DISTINCT invoice_id) AS frequency,
-                 CAST(sum(quantity) AS BIGINT) AS total_items_purchased, sum(revenue) AS total_revenue,
+                 CAST(sum(quantity) AS BIGINT) AS total_items_purchased, CAST(sum(CAST(revenue AS DECIMAL(18,6))) AS DOUBLE) AS total_revenue,
                  avg(revenue) AS average_basket_value, avg(quantity) AS average_basket_size,
                  min(invoice_ts) AS first_purchase_date, max(invoice_ts) AS last_purchase_date
           FROM sales GROUP BY customer_id) a
@@ -129,7 +129,7 @@ customers_literal AS (
 ),
 product_sold AS (
     SELECT stock_code, description, CAST(sum(quantity) AS BIGINT) AS total_quantity_sold,
-           sum(revenue) AS total_revenue, count(DISTINCT invoice_id) AS total_orders,
+           CAST(sum(CAST(revenue AS DECIMAL(18,6))) AS DOUBLE) AS total_revenue, count(DISTINCT invoice_id) AS total_orders,
            avg(price) AS average_price, list_sort(list(DISTINCT country)) AS countries_sold
     FROM sales GROUP BY stock_code, description
 ),

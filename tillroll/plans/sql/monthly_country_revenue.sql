@@ -1,3 +1,3 @@
 SELECT year, month, country, count(*) AS invoices, count(DISTINCT customer_id) AS customers,
-       sum(total_revenue) AS revenue
+       CAST(sum(CAST(total_revenue AS DECIMAL(18,6))) AS DOUBLE) AS revenue
 FROM headers WHERE year IS NOT NULL GROUP BY year, month, country ORDER BY year, month, revenue DESC, country

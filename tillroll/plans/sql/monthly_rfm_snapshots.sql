@@ -3,7 +3,7 @@
 ), snapshots AS (
     SELECT DISTINCT m AS s FROM dated
 ), per_customer AS (
-    SELECT sn.s, d.customer_id, count(DISTINCT d.invoice_id) AS frequency, sum(d.revenue) AS monetary,
+    SELECT sn.s, d.customer_id, count(DISTINCT d.invoice_id) AS frequency, CAST(sum(CAST(d.revenue AS DECIMAL(18,6))) AS DOUBLE) AS monetary,
            max(d.invoice_ts) AS last_ts
     FROM snapshots sn JOIN dated d ON d.m <= sn.s GROUP BY sn.s, d.customer_id
 ), refs AS (
