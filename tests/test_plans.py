@@ -45,3 +45,11 @@ def test_no_python_in_jobs(spark, tables):
 def test_column_pruning_on_report(spark, tables):
     p = plan(jobs.bronze_rows(spark, tables).groupBy("country").count())
     assert "ReadSchema: struct<country:string>" in p
+
+
+def test_no_cross_join_or_python_in_any_job(spark, tables):
+    from tillroll.plans.sql import names
+    for name in names() + ["quantity_summary", "approx_distinct_by_country", "segment_migration"]:
+        p = plan(getattr(jobs, name)(spark, tables))
+        for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert banned not in p, (name, banned)
