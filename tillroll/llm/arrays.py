@@ -91,6 +91,23 @@ def between(prefix: np.ndarray, start: int | np.ndarray, end: int) -> np.ndarray
     return mix((prefix[:, end] - prefix[np.arange(len(prefix)), start]) * down[start])
 
 
+class HashIndex:
+    """Finds 64-bit hashes in a fixed sorted array; most absent ones cost a single look-up."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self.keys = keys
+        self.first_bits = np.bincount((keys >> np.uint64(44)).astype(np.int64), minlength=1 << 20) > 0
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The position of each hash, or -1."""
+        out = np.full(len(hashes), -1)
+        likely = np.flatnonzero(self.first_bits[hashes >> np.uint64(44)])
+        if len(likely):
+            at = np.minimum(np.searchsorted(self.keys, hashes[likely]), len(self.keys) - 1)
+            out[likely] = np.where(self.keys[at] == hashes[likely], at, -1)
+        return out
+
+
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
     """Cut a string array into blocks of at most ``limit`` bytes (or one longer text). Null is empty."""
     if isinstance(texts, pa.ChunkedArray):

@@ -33,9 +33,8 @@ class Pieces:
     ids: np.ndarray          # the vocabulary's ids
     score: np.ndarray
     size: np.ndarray         # bytes
-    keys: np.ndarray         # sorted hashes of the pieces' bytes ...
+    index: arrays.HashIndex  # of the pieces' bytes, sorted ...
     piece: np.ndarray        # ... and the pieces they belong to
-    first_bits: np.ndarray   # whether any key begins with these 20 bits
     halves: np.ndarray       # the two pieces whose merge makes a piece; itself for a character
     pairs: np.ndarray        # sorted pairs of pieces that together are a piece ...
     made: np.ndarray         # ... and that piece
@@ -52,11 +51,8 @@ class Pieces:
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The piece with each hash, or -1."""
-        out = np.full(len(hashes), -1)
-        likely = np.flatnonzero(self.first_bits[hashes >> np.uint64(44)])
-        at = np.minimum(np.searchsorted(self.keys, hashes[likely]), len(self.keys) - 1)
-        out[likely] = np.where(self.keys[at] == hashes[likely], self.piece[at], -1)
-        return out
+        at = self.index.find(hashes)
+        return np.where(at >= 0, self.piece[at], -1)
 
     def stand_together(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging the joined text of two pieces ends with just these two pieces."""
@@ -124,8 +120,7 @@ def load_pieces(model: bytes) -> Pieces:
             inside[a.encode()[-1], b.encode()[0]] = True
     return Pieces(
         text=text, ids=np.array([plain[t][0] for t in order]), score=np.array([plain[t][1] for t in order]),
-        size=lengths, keys=keys[sort], piece=sort,
-        first_bits=np.bincount(keys >> np.uint64(44), minlength=1 << 20) > 0,
+        size=lengths, index=arrays.HashIndex(keys[sort]), piece=sort,
         halves=np.array([(i, i) if not parts[t][1] else [number.get(x, i) for x in parts[t]]
                          for i, t in enumerate(order)]),
         pairs=np.array([k for k, _ in joint]), made=np.array([p for _, p in joint]), inside=inside,
