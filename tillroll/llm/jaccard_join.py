@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import arrays
 from tillroll.llm.components import connected_components, lowest_linked
-from tillroll.llm.storage import stored
+from tillroll.llm.storage import by_group, stored
 
 SKETCH = 64          # smallest shingle hashes kept of a set
 ALIKE = 0.4          # similarity of sketches from which sets are compared whole
@@ -67,7 +67,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, recall: float
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select(F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("bucket"),
                      "node", "copies", (F.col("block") > F.col("other")).alias("right"), "shingles"))
-    compared = stored(_by_bucket(whole, _links(threshold), "node bigint, links bigint, low bigint"), "links")
+    compared = stored(by_group(whole, "bucket", _links(threshold), "node bigint, links bigint, low bigint"), "links")
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     classes = connected_components(compared.select(F.col("node").alias("a"), F.col("low").alias("b")))
     found = stored(sets.select("node", "copies", "first_id").join(links, "node", "left")
@@ -123,7 +123,7 @@ def _proposed(sets: DataFrame, runs: int) -> DataFrame:
         sizes = stored(at.groupBy("bucket").agg(F.count("*").alias("sets"), F.min("node").alias("low"))
                        .where("sets > 1"), "buckets")
         small = at.join(sizes.where(F.col("sets") <= SMALL_BUCKET).select("bucket"), "bucket").join(sketches, "node")
-        found = stored(_by_bucket(small, _alike, "a bigint, b bigint"), "proposed")
+        found = stored(by_group(small, "bucket", _alike, "a bigint, b bigint"), "proposed")
         edges = found if edges is None else edges.union(found)
         large = at.join(sizes.where(F.col("sets") > SMALL_BUCKET), "bucket")
         if large.isEmpty():
@@ -149,23 +149,6 @@ def _follow(runs: int, level: int) -> Callable:
     return follow
 
 
-def _by_bucket(df: DataFrame, compare: Callable, schema: str) -> DataFrame:
-    """Apply ``compare`` to Arrow tables that each hold whole buckets, sorted by bucket."""
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = pa.concat_tables([rest, table]) if rest is not None else table
-            keys = table["bucket"].to_numpy()
-            cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-            if cut:
-                yield from compare(table.slice(0, cut).combine_chunks(), keys[:cut])
-            rest = table.slice(cut)
-        if rest is not None and len(rest):
-            yield from compare(rest.combine_chunks(), rest["bucket"].to_numpy())
-    return df.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(whole, schema)
-
-
 def _alike(table: pa.Table, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Connect the sets of every bucket whose sketches are alike."""
     values, bounds = arrays.unpacked(table["sketch"], np.uint32)

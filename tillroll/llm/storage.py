@@ -1,7 +1,11 @@
-"""Intermediate tables that every executor can read again after a loss."""
+"""Intermediate tables that every executor can read again after a loss, and work on groups of rows."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillroll.session import new_output_dir
@@ -18,3 +22,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     schema = df.schema
     df.write.parquet(path)
     return spark.read.schema(schema).parquet(path)
+
+
+def by_group(df: DataFrame, key: str, work: Callable, schema: str) -> DataFrame:
+    """Apply ``work(table, keys)`` to Arrow tables that each hold whole groups, sorted by the integer ``key``.
+
+    Many small groups share one call.  Groups must be bounded, as each is held in memory.
+    """
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([rest, table]) if rest is not None else table
+            keys = table[key].to_numpy()
+            cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+            if cut:
+                yield from work(table.slice(0, cut).combine_chunks(), keys[:cut])
+            rest = table.slice(cut)
+        if rest is not None and len(rest):
+            yield from work(rest.combine_chunks(), rest[key].to_numpy())
+    return df.repartition(key).sortWithinPartitions(key).mapInArrow(whole, schema)

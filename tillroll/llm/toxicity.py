@@ -134,7 +134,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, steps: int = 60) ->
     owner, feature = owner[feature >= 0], feature[feature >= 0]
     size = max(1, len(index.keys))
     odds = np.log((has[1] + 0.5) / (toxic.sum() + 1)) - np.log((has[0] + 0.5) / ((~toxic).sum() + 1))
-    telling = (odds > 2.5) & (_surprise(has[1], has[0], toxic.mean()) > SURPRISE)
+    telling = (odds > 3.5) & (_surprise(has[1], has[0], toxic.mean()) > SURPRISE)
     marked = np.bincount(owner, telling[feature], len(first)) > 0
     target = marked[word] & toxic[text]
 
