@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 20                  # hashed terms; one byte of the lexicon each
 LEAST_SHARE, MOST_SHARE = 0.002, 0.1  # of documents that hold a term of the lexicon
 # Random parts of the lexicon: those terms whose hash has so many zero bits from a certain bit on.
-PARTS = [(4 + k // 6, 20 + 37 * k % 39) for k in range(24)]
+PARTS = [(5 + k // 8, 20 + 37 * k % 36) for k in range(32)]
 RANGE = 2000                       # width of the ranges of doc_id that are put in order at a time
 
 
