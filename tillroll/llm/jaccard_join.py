@@ -61,7 +61,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, recall: float
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     wanted = stored(groups.join(blocks, "component").join(sets.select("node", "copies", "first_id"), "node"), "wanted")
     whole = (features.where("size > 0").select("doc_id", "node", "shingles")
-             .join(wanted, "node").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
+             .join(wanted.hint("merge"), "node").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
              .dropDuplicates(["node"])
              .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -122,7 +122,8 @@ def _proposed(sets: DataFrame, runs: int) -> DataFrame:
         at = stored(at.distinct() if level else at, "paths")
         sizes = stored(at.groupBy("bucket").agg(F.count("*").alias("sets"), F.min("node").alias("low"))
                        .where("sets > 1"), "buckets")
-        small = at.join(sizes.where(F.col("sets") <= SMALL_BUCKET).select("bucket"), "bucket").join(sketches, "node")
+        small = at.join(sizes.where(F.col("sets") <= SMALL_BUCKET).select("bucket").hint("merge"), "bucket")
+        small = small.join(sketches.hint("merge"), "node")
         found = stored(by_group(small, "bucket", _alike, "a bigint, b bigint"), "proposed")
         edges = found if edges is None else edges.union(found)
         large = at.join(sizes.where(F.col("sets") > SMALL_BUCKET), "bucket")
