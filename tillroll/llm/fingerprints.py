@@ -17,6 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.storage import stored
+
 BUCKETS = 1 << 20                  # hashed terms; one byte of the lexicon each
 LEAST_SHARE, MOST_SHARE = 0.002, 0.1  # of documents that hold a term of the lexicon
 # Random parts of the lexicon: those terms whose hash has so many zero bits from a certain bit on.
@@ -83,7 +85,8 @@ def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
     rows = documents.withColumn("range", number).withColumn("extra", F.lit(False))
     heads = rows.groupBy("range").agg(F.max("doc_id").alias("head"))  # ids only: one row for every RANGE documents
     order = Window.orderBy(F.desc("range"))
-    heads = heads.select(F.coalesce(F.lead("head").over(order), F.first("head").over(order)).alias("doc_id"), "range")
+    heads = stored(heads.select(F.coalesce(F.lead("head").over(order), F.first("head").over(order)).alias("doc_id"),
+                                "range"), "heads")  # stored, its size is known when the join is planned
     copies = documents.join(heads, documents["doc_id"].eqNullSafe(heads["doc_id"])).select(
         documents["*"], "range", F.lit(True).alias("extra"))
     within = Window.partitionBy("range").orderBy("extra", F.desc_nulls_last("doc_id"), F.xxhash64(*columns))
