@@ -47,12 +47,16 @@ def as_multiset(rows, digits: int = 9):
     return sorted((norm(r, digits) for r in rows), key=_sort_key)
 
 
+def _exact_values_first(row):
+    """Order rows by the values that must be equal, and only then by rounded floats."""
+    return (_sort_key(tuple(v for v in row if not isinstance(v, (float, tuple)))), _sort_key(norm(row, 5)))
+
+
 def close_rows(a, b, rel: float = 1e-9) -> bool:
     """Equal multisets of rows, floats compared with relative tolerance ``rel``."""
     if len(a) != len(b):
         return False
-    full_a = sorted((norm(r) for r in a), key=lambda r: _sort_key(norm(r, 5)))
-    full_b = sorted((norm(r) for r in b), key=lambda r: _sort_key(norm(r, 5)))
+    full_a, full_b = (sorted((norm(r, 17) for r in rows), key=_exact_values_first) for rows in (a, b))
     return all(_close(ra, rb, rel) for ra, rb in zip(full_a, full_b))
 
 

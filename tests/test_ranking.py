@@ -18,25 +18,22 @@ def brute_tiles(n, tiles):
     return out
 
 
-@pytest.mark.parametrize("limit", [0, 10**6])
 @pytest.mark.parametrize("n", [0, 1, 4, 5, 6, 59, 503])
-def test_tiles_match_brute_force(spark, n, limit):
+def test_tiles_match_brute_force(spark, n):
     rng = random.Random(n)
     rows = [(i, rng.randint(0, 3)) for i in range(n)]  # heavy ties in v
     df = spark.createDataFrame(rows, "id int, v int").repartition(7)
-    got = global_tiles(df, [F.col("v").desc(), F.col("id").asc()], 5, "tile", single_task_limit=limit).toPandas()
+    got = global_tiles(df, [F.col("v").desc(), F.col("id").asc()], 5, "tile").toPandas()
     expected = sorted(rows, key=lambda r: (-r[1], r[0]))
     want = dict(zip([r[0] for r in expected], brute_tiles(n, 5)))
     assert {int(a): int(b) for a, b in zip(got["id"], got["tile"])} == want
 
 
-@pytest.mark.parametrize("limit", [0, 10**6])
-def test_row_number_within_groups(spark, limit):
+def test_row_number_within_groups(spark):
     rng = random.Random(1)
     rows = [(i, rng.choice("abc"), rng.randint(0, 9)) for i in range(400)]
     df = spark.createDataFrame(rows, "id int, g string, v int").repartition(5)
-    got = global_row_number(df, [F.col("v").asc(), F.col("id").asc()], "rn", partition_by=["g"],
-                            count_name="n", single_task_limit=limit).toPandas()
+    got = global_row_number(df, [F.col("v").asc(), F.col("id").asc()], "rn", partition_by=["g"], count_name="n").toPandas()
     pdf = pd.DataFrame(rows, columns=["id", "g", "v"]).sort_values(["g", "v", "id"])
     pdf["rn"] = pdf.groupby("g").cumcount() + 1
     merged = got.merge(pdf, on="id", suffixes=("", "_want"))

@@ -3,6 +3,9 @@
 import pytest
 
 from tests.support import close_rows, data_dir, duck
+from pyspark.sql import functions as F
+
+from tillroll.operators import marts
 from tillroll.plans import jobs
 from tillroll.plans.sql import names, reference_sql
 
@@ -22,12 +25,17 @@ def test_job_matches_reference_sql(spark, name, scale):
         assert close_rows(got[:1], expected[:1]) and close_rows(got[-1:], expected[-1:])
 
 
-@pytest.mark.parametrize("name", ["product_popularity", "customer_documents", "product_documents",
-                                  "monthly_rfm_snapshots", "find_customer"])
-def test_ranked_jobs_on_the_distributed_path(spark, name, monkeypatch):
-    from tillroll.operators import ranking
-    monkeypatch.setattr(ranking, "SINGLE_TASK_LIMIT", 0)
+@pytest.mark.parametrize("parts", [1, 3, 16])
+def test_customers_do_not_depend_on_row_order(spark, parts):
     tables = data_dir("odd")
-    got = getattr(jobs, name)(spark, tables).collect()
-    expected = duck(tables).sql(reference_sql(name)).fetchall()
-    assert close_rows(got, expected)
+    gold = jobs.gold_rows(spark, tables).orderBy(F.rand(parts)).repartition(parts)
+    expected = duck(tables).sql(reference_sql("customer_documents")).fetchall()
+    assert close_rows(marts.dim_customers(gold).collect(), expected)
+
+
+def test_reports_keep_every_text(spark):
+    """Descriptions made up to break a text file: outer spaces, quotes, a line break, empty and missing text."""
+    rows = [(x, i) for i, x in enumerate(["MUG", "MUG ", ' "red" ', "a\nb", "", None, "\\N", "a,b"])]
+    report = spark.createDataFrame(rows, "description string, units int")
+    saved = jobs._saved_report(spark, report, "report")
+    assert sorted(map(tuple, saved.collect()), key=lambda r: r[1]) == rows

@@ -16,6 +16,7 @@ from tillroll.operators import marts as M
 from tillroll.operators.bronze import to_bronze
 from tillroll.streaming import cleaning as SC
 from tillroll.streaming import landing as SL
+from tillroll.streaming import monthly
 
 DAY = datetime.datetime(2011, 3, 1)
 
@@ -119,3 +120,12 @@ def test_stream_silver_to_file_sink(spark, workdir):
     assert as_multiset(got.collect()) == as_multiset(want.collect())
     gold = SC.stream_gold(SC.stream_silver(SL.stream_bronze(spark, landing)))
     assert gold.isStreaming and gold.columns == SC.STREAM_GOLD_COLUMNS
+
+
+def test_readers_before_any_line_passed(spark, workdir):
+    assert SC.read_silver(spark, workdir).count() == 0
+    assert SC.read_gold(spark, workdir).count() == 0
+    assert SC.read_invoice_headers(spark, workdir).count() == 0
+    assert SC.read_hourly_windows(spark, workdir).count() == 0
+    assert SC.read_quality_report(spark, workdir).count() == 10
+    assert monthly.batch_metrics_summary(monthly.read_batch_log(spark, workdir)).first()["batches"] == 0

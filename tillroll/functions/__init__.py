@@ -5,7 +5,7 @@ from tillroll.functions.columns import (
     distinct_count_with_null,
     exact_sum,
     first_by_earliest,
-    month_start,
+    exact_mean,
     parse_invoice_ts,
     round_half_up,
     safe_ratio_percent,
@@ -16,7 +16,7 @@ __all__ = [
     "distinct_count_with_null",
     "exact_sum",
     "first_by_earliest",
-    "month_start",
+    "exact_mean",
     "parse_invoice_ts",
     "round_half_up",
     "safe_ratio_percent",

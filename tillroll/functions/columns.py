@@ -50,12 +50,13 @@ def exact_sum(col: Column | str) -> Column:
     Amounts are summed as decimals (six places, enough for prices in pence
     times quantities) and the total is returned as a double, so the same
     lines give the same total however they are split over tasks, and ties
-    in rankings by revenue stay ties.
+    in rankings by revenue stay ties.  The width leaves room for totals that
+    are summed again.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast("decimal(18,6)")).cast("double")
+    return F.sum(c.cast("decimal(28,6)")).cast("double")
 
 
-def month_start(ts: Column) -> Column:
-    """First instant of the calendar month of ``ts``."""
-    return F.date_trunc("month", ts)
+def exact_mean(col: Column | str) -> Column:
+    """Mean over the non-null values that does not depend on row order either."""
+    return F.try_divide(exact_sum(col), F.count(col))

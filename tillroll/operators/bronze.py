@@ -8,12 +8,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import INVOICE_TIME_FORMAT, parse_invoice_ts
 
 
-def parse_invoice_ts_column(raw: DataFrame, fmt: str = INVOICE_TIME_FORMAT,
-                            source: str = "invoice_date", target: str = "invoice_ts") -> DataFrame:
-    """Add ``target`` parsed from ``source``; unparseable text becomes NULL."""
-    return raw.withColumn(target, parse_invoice_ts(source, fmt))
-
-
 def add_partition_columns(df: DataFrame, ts: str = "invoice_ts") -> DataFrame:
     """Add ``year`` and ``month`` of ``ts`` (NULL with it)."""
     return df.withColumn("year", F.year(ts)).withColumn("month", F.month(ts))
@@ -38,8 +32,3 @@ def to_bronze(raw: DataFrame, fmt: str = INVOICE_TIME_FORMAT, keep_landing: bool
     if keep_landing:
         cols += [F.col("arrived_at"), F.col("source_file")]
     return add_partition_columns(raw.select(*cols))
-
-
-def unparsed_time_count(raw: DataFrame, fmt: str = INVOICE_TIME_FORMAT) -> DataFrame:
-    """One row: raw lines whose invoice time did not parse."""
-    return raw.agg(F.count_if(parse_invoice_ts("invoice_date", fmt).isNull()).alias("unparsed_times"))

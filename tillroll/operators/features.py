@@ -3,8 +3,9 @@
 Per-invoice basket size and per-customer spend are computed as grouped
 aggregates (combined map-side) and joined back on the key, not as windows:
 a window would gather a whole invoice or customer -- one wholesale account
-may hold a tenth of all lines -- into one sorted task, while a join on a
-skewed key is split by adaptive execution's skew-join handling.
+may hold a tenth of all lines -- into one sorted task.  The customers' totals
+are stored before they are joined: adaptive execution splits a large customer
+only if neither side of the join is still being aggregated.
 """
 
 from __future__ import annotations
@@ -13,37 +14,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import exact_sum
-
 from tillroll.operators.ranking import global_row_number
 from tillroll.schema import GOLD_COLUMNS, SILVER_COLUMNS
+from tillroll.session import shared_dir
 
 PRODUCT_KEY = ["stock_code", "description"]
 
 
-def add_revenue(df: DataFrame) -> DataFrame:
-    """``revenue = quantity * price`` (negative for returns)."""
-    return df.withColumn("revenue", F.col("quantity").cast("double") * F.col("price"))
+# Features that need nothing but their own line, as SQL; weekdays run from 1 (Sunday) to 7.
+LINE_FEATURES = {
+    "revenue": "CAST(quantity AS DOUBLE) * price",
+    "hour": "hour(invoice_ts)",
+    "day_of_week": "dayofweek(invoice_ts)",
+    "day_name": "date_format(invoice_ts, 'EEEE')",
+    "month_name": "date_format(invoice_ts, 'MMMM')",
+    "absolute_quantity": "abs(quantity)",
+    "transaction_type": "CASE WHEN is_return THEN 'Return' ELSE 'Sale' END",
+}
 
 
-def add_time_features(df: DataFrame, ts: str = "invoice_ts") -> DataFrame:
-    """Hour, weekday (1 = Sunday .. 7 = Saturday), full English day and month names."""
-    return (df.withColumn("hour", F.hour(ts))
-              .withColumn("day_of_week", F.dayofweek(ts))
-              .withColumn("day_name", F.date_format(ts, "EEEE"))
-              .withColumn("month_name", F.date_format(ts, "MMMM")))
+def line_features(silver: DataFrame) -> DataFrame:
+    """Cleaned lines with every feature that can be read off the line itself."""
+    return silver.withColumns({name: F.expr(sql) for name, sql in LINE_FEATURES.items()})
 
 
-def add_basket_size(df: DataFrame) -> DataFrame:
-    """``basket_size`` = lines on the same invoice, returns included."""
-    sizes = df.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("basket_size"))
-    return df.join(sizes, "invoice_id", "left")
+def invoice_sizes(silver: DataFrame) -> DataFrame:
+    """``basket_size`` of every invoice: its lines, returns included."""
+    return silver.groupBy("invoice_id").agg(F.count("*").alias("basket_size"))
 
 
-def add_customer_total_spend(df: DataFrame) -> DataFrame:
-    """``customer_total_spend`` = the customer's net revenue over all their lines."""
-    spend = (df.where(F.col("customer_id").isNotNull())
-               .groupBy("customer_id").agg(exact_sum("revenue").alias("customer_total_spend")))
-    return df.join(spend, "customer_id", "left")
+def customer_spend(silver: DataFrame) -> DataFrame:
+    """``customer_total_spend``: what every known customer's lines come to, returns deducted."""
+    return silver.where("customer_id IS NOT NULL").groupBy("customer_id").agg(
+        exact_sum(F.expr(LINE_FEATURES["revenue"])).alias("customer_total_spend"))
 
 
 def product_popularity(silver: DataFrame) -> DataFrame:
@@ -76,29 +79,18 @@ def add_popularity_rank(df: DataFrame, ranks: DataFrame, fan_out: bool = False)
     return df.join(keyed, PRODUCT_KEY, "left")
 
 
-def add_helper_features(df: DataFrame) -> DataFrame:
-    """``absolute_quantity`` = |quantity|; ``transaction_type`` 'Return' or 'Sale'."""
-    return (df.withColumn("absolute_quantity", F.abs(F.col("quantity")))
-              .withColumn("transaction_type",
-                          F.when(F.col("is_return"), F.lit("Return")).otherwise(F.lit("Sale"))))
-
-
 def gold_lines(silver: DataFrame, fan_out: bool = False, ranks: DataFrame | None = None) -> DataFrame:
     """Cleaned lines plus revenue, time, basket, spend, popularity and helper features.
 
     One output row per cleaned line (unless ``fan_out``).  ``ranks`` may be
     passed when the product ranking is already built.
     """
-    base = silver.select(*SILVER_COLUMNS)
-    if ranks is None:
-        ranks = product_popularity(base)
-    out = (base.transform(add_revenue)
-               .transform(add_time_features)
-               .transform(add_basket_size)
-               .transform(add_customer_total_spend)
-               .transform(add_popularity_rank, ranks, fan_out)
-               .transform(add_helper_features))
-    return out.select(*GOLD_COLUMNS)
+    lines = silver.select(*SILVER_COLUMNS)
+    shared_dir(silver.sparkSession)
+    spend = customer_spend(lines).checkpoint()
+    ranked = add_popularity_rank(lines, product_popularity(lines) if ranks is None else ranks, fan_out)
+    keyed = ranked.join(invoice_sizes(lines), "invoice_id", "left").join(spend, "customer_id", "left")
+    return line_features(keyed).select(*GOLD_COLUMNS)
 
 
 def enrich_country(df: DataFrame, countries: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import exact_sum, first_by_earliest
+from tillroll.functions.columns import exact_mean, exact_sum, first_by_earliest
 from tillroll.operators.ranking import global_row_number, global_tiles
 from tillroll.schema import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_INVOICES, INVOICE_HEADER, conform
 
@@ -78,8 +78,8 @@ def customer_metrics(gold: DataFrame) -> DataFrame:
         F.count_distinct("invoice_id").alias("frequency"),
         F.sum("quantity").cast("bigint").alias("total_items_purchased"),
         exact_sum("revenue").alias("total_revenue"),
-        F.avg("revenue").alias("average_basket_value"),
-        F.avg("quantity").alias("average_basket_size"),
+        exact_mean("revenue").alias("average_basket_value"),
+        exact_mean("quantity").alias("average_basket_size"),
         F.min("invoice_ts").alias("first_purchase_date"),
         F.max("invoice_ts").alias("last_purchase_date"),
     )
@@ -137,7 +137,7 @@ def product_metrics(gold: DataFrame) -> DataFrame:
                 .agg(F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
                      exact_sum("revenue").alias("total_revenue"),
                      F.count_distinct("invoice_id").alias("total_orders"),
-                     F.avg("price").alias("average_price"),
+                     exact_mean("price").alias("average_price"),
                      F.sort_array(F.collect_set("country")).alias("countries_sold"))
                 .withColumn("country_count", F.size("countries_sold")))
 

@@ -1,7 +1,7 @@
 """Row numbers and tiles over a global order without gathering unbounded rows into one task.
 
-``Window.orderBy(...)`` with no partition moves every row into one task, so
-it is used only for inputs whose measured size is small.  Otherwise the rows are sorted with a range-partitioned sort (Spark samples the
+A window without partitions would move every row into one task.  Instead the
+rows are sorted with a range-partitioned sort (Spark samples the
 sort keys and splits the key space evenly, so even heavily tied leading keys
 are spread when a unique tie-break follows), numbered inside each sorted
 partition, and shifted by the sizes of the partitions before them.  The sorted
@@ -19,30 +19,15 @@ from pyspark.sql import functions as F
 
 from tillroll.session import shared_dir
 
-# Inputs with at most this many rows are numbered with a plain window in one
-# task per group (one sort of a bounded input); larger ones take the
-# distributed path.  The size is measured, not assumed.
-SINGLE_TASK_LIMIT = 1_000_000
-
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",
-                      partition_by: Sequence[str] = (), count_name: str | None = None,
-                      single_task_limit: int | None = None) -> DataFrame:
+                      partition_by: Sequence[str] = (), count_name: str | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, 3 ... in ``order`` (within each ``partition_by`` group).
 
     ``order`` must be a total order (end it with a unique key) for the
     numbering to be deterministic.  ``count_name`` also adds the size of the
-    row's group.  The input's row count is taken first: up to
-    ``single_task_limit`` rows a window numbers them directly, beyond it the
-    rows are range-sorted over the cluster and numbered per sorted partition.
+    row's group.
     """
-    limit = SINGLE_TASK_LIMIT if single_task_limit is None else single_task_limit
-    if df.count() <= limit:
-        w = Window.partitionBy(*partition_by).orderBy(*order)
-        out = df.withColumn(name, F.row_number().over(w).cast("int"))
-        if count_name:
-            out = out.withColumn(count_name, F.count(F.lit(1)).over(Window.partitionBy(*partition_by)))
-        return out
     shared_dir(df.sparkSession)
     part_cols = [F.col(c) for c in partition_by]
     numbered = (df.orderBy(*part_cols, *order)
@@ -82,8 +67,7 @@ def tile_of(rank: Column, total: Column, tiles: int) -> Column:
 
 
 def global_tiles(df: DataFrame, order: Sequence[Column], tiles: int, name: str,
-                 partition_by: Sequence[str] = (), single_task_limit: int | None = None) -> DataFrame:
+                 partition_by: Sequence[str] = ()) -> DataFrame:
     """Add ``name`` = the ``tiles``-quantile bucket of each row in ``order``."""
-    ranked = global_row_number(df, order, name="_rank", partition_by=partition_by, count_name="_count",
-                               single_task_limit=single_task_limit)
+    ranked = global_row_number(df, order, name="_rank", partition_by=partition_by, count_name="_count")
     return ranked.withColumn(name, tile_of(F.col("_rank"), F.col("_count"), tiles)).drop("_rank", "_count")

@@ -67,10 +67,12 @@ def _products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _saved_report(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Save a report as headered CSV and return it as read back with its schema."""
+    """Save a report as headered CSV for people and as Parquet, and return the latter, which keeps every text."""
     path = new_output_dir(spark, name)
-    L.write_report_csv(df, path)
-    return L.read_report_csv(spark, path, df.schema)
+    df.coalesce(1).write.parquet(f"{path}/table")
+    report = spark.read.schema(df.schema).parquet(f"{path}/table")
+    L.write_report_csv(report, f"{path}/csv")
+    return report
 
 
 # ---------------------------------------------------------------- layers
@@ -288,20 +290,20 @@ def monthly_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _saved_report(spark, R.monthly_revenue_trend(gold_rows(spark, tables_dir)), "monthly_revenue_trend")
 
 
-def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _saved_report(spark, R.top_customers(gold_rows(spark, tables_dir)), "top_customers")
+def top_customers(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    return _saved_report(spark, R.top_customers(gold_rows(spark, tables_dir), n), "top_customers")
 
 
-def top_products_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _saved_report(spark, R.top_products_by_revenue(gold_rows(spark, tables_dir)), "top_products_by_revenue")
+def top_products_by_revenue(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    return _saved_report(spark, R.top_products_by_revenue(gold_rows(spark, tables_dir), n), "top_products_by_revenue")
 
 
-def sales_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _saved_report(spark, R.sales_by_country(gold_rows(spark, tables_dir)), "sales_by_country")
+def sales_by_country(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFrame:
+    return _saved_report(spark, R.sales_by_country(gold_rows(spark, tables_dir), n), "sales_by_country")
 
 
-def return_rate_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _saved_report(spark, R.return_rate_by_product(gold_rows(spark, tables_dir)), "return_rate_by_product")
+def return_rate_by_product(spark: SparkSession, tables_dir: str, min_sold: int = 10, n: int = 15) -> DataFrame:
+    return _saved_report(spark, R.return_rate_by_product(gold_rows(spark, tables_dir), min_sold, n), "return_rate_by_product")
 
 
 REPORTS = {
@@ -320,9 +322,10 @@ def analytics_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = []
     for name, report in REPORTS.items():
         target = paths.base.rstrip("/") + f"/reports/{name}"
-        df = report(spark.table(LY.VIEW_NAME))
-        L.write_report_csv(df, target)
-        written = spark.read.option("header", True).csv(target).agg(F.count(F.lit(1)).alias("n")).scalar()
+        report(spark.table(LY.VIEW_NAME)).coalesce(1).write.parquet(f"{target}/table")
+        table = spark.read.parquet(f"{target}/table")
+        L.write_report_csv(table, f"{target}/csv")
+        written = table.agg(F.count("*")).scalar()
         parts.append(spark.range(1).select(F.lit(name).alias("report"), written.cast("bigint").alias("rows_written")))
     out = parts[0]
     for p in parts[1:]:

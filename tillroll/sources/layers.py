@@ -41,6 +41,11 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType,
     return conform(df, schema)
 
 
+# Keep outer spaces, quotes and line breaks as they are, and NULL apart from text.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+               "nullValue": "\\N", "emptyValue": ""}
+
+
 def write_report_csv(df: DataFrame, path: str) -> None:
     """Save a bounded report as one headered CSV file (overwrite).
 
@@ -53,13 +58,20 @@ def write_report_csv(df: DataFrame, path: str) -> None:
             cols.append(F.to_json(F.col(f.name)).alias(f.name))
         else:
             cols.append(F.col(f.name))
-    (df.select(cols).coalesce(1).write.mode("overwrite")
-       .option("header", True).csv(path))
+    df.select(cols).coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a saved report back with its declared schema."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+    """Read a saved report back with its declared schema.  Empty text comes back as NULL."""
+    return spark.read.schema(schema).options(multiLine=True, **CSV_OPTIONS).csv(path)
+
+
+def read_parts(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+    """Read a stored table, or ``empty`` if nothing has been written there yet."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return empty
+    return spark.read.schema(empty.schema).parquet(path)
 
 
 def write_documents(df: DataFrame, target: str, format: str = "json", mode: str = "overwrite",

@@ -25,7 +25,7 @@ from tillroll.operators import cleaning as C
 from tillroll.operators import features as G
 from tillroll.operators.bronze import to_bronze
 from tillroll.operators.marts import HEADER_FIELDS
-from tillroll.sources.layers import PARTITION_COLUMNS
+from tillroll.sources.layers import PARTITION_COLUMNS, read_parts
 from tillroll.streaming.landing import read_landing, run_query
 
 PASSING = "passing"
@@ -72,7 +72,21 @@ def stream_silver(bronze_stream: DataFrame, threshold: int = C.OUTLIER_THRESHOLD
 
 def stream_gold(silver_stream: DataFrame) -> DataFrame:
     """Row-level gold features (revenue, time) of a cleaned-line stream."""
-    return G.add_time_features(G.add_revenue(silver_stream)).select(*STREAM_GOLD_COLUMNS)
+    return G.line_features(silver_stream).select(*STREAM_GOLD_COLUMNS)
+
+
+def _invoice_parts(gold: DataFrame) -> DataFrame:
+    """What one batch adds to the header of each of its invoices."""
+    return gold.groupBy("invoice_id").agg(
+        first_by_earliest("invoice_ts", ["customer_id", "country"], HEADER_FIELDS).alias("first"),
+        F.count(F.lit(1)).alias("lines"), exact_sum("revenue").alias("revenue"))
+
+
+def _hour_parts(gold: DataFrame) -> DataFrame:
+    """What one batch adds to each hour, by invoice."""
+    return (gold.where(F.col("invoice_ts").isNotNull())
+            .groupBy(F.date_trunc("hour", "invoice_ts").alias("window_start"), "invoice_id")
+            .agg(F.count(F.lit(1)).alias("lines"), exact_sum("revenue").alias("revenue")))
 
 
 def _write_cleaning_batch(paths: StreamPaths, threshold: int):
@@ -87,16 +101,10 @@ def _write_cleaning_batch(paths: StreamPaths, threshold: int):
             _overwrite(counts, paths.group_counts, batch_id)
             silver = C.flag_returns(kept.where(F.col("_rule").isNull()).select(*S.BRONZE_COLUMNS))
             _overwrite(silver.select(*S.SILVER_COLUMNS), paths.silver, batch_id, PARTITION_COLUMNS)
-            gold = G.add_time_features(G.add_revenue(silver)).select(*STREAM_GOLD_COLUMNS)
+            gold = stream_gold(silver)
             _overwrite(gold, paths.gold, batch_id)
-            invoice_parts = gold.groupBy("invoice_id").agg(
-                first_by_earliest("invoice_ts", ["customer_id", "country"], HEADER_FIELDS).alias("first"),
-                F.count(F.lit(1)).alias("lines"), exact_sum("revenue").alias("revenue"))
-            _overwrite(invoice_parts, paths.invoice_parts, batch_id)
-            hour_parts = (gold.where(F.col("invoice_ts").isNotNull())
-                              .groupBy(F.date_trunc("hour", "invoice_ts").alias("window_start"), "invoice_id")
-                              .agg(F.count(F.lit(1)).alias("lines"), exact_sum("revenue").alias("revenue")))
-            _overwrite(hour_parts, paths.hour_parts, batch_id)
+            _overwrite(_invoice_parts(gold), paths.invoice_parts, batch_id)
+            _overwrite(_hour_parts(gold), paths.hour_parts, batch_id)
         finally:
             kept.unpersist()
     return write
@@ -134,18 +142,23 @@ def run_cleaning(spark: SparkSession, source: str, base: str, max_files: int | N
     return [cleaning, row_counts]
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+def _empty_silver(spark: SparkSession) -> DataFrame:
+    """What the stream has stored before any line passed."""
+    return spark.createDataFrame([], S.SILVER).select(*S.SILVER_COLUMNS)
+
+
+def _parts(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+    return read_parts(spark, path, empty.withColumn("batch_id", F.lit(0)))
 
 
 def read_silver(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned lines of the whole stream."""
-    return S.conform(spark.read.parquet(StreamPaths(base).silver), S.SILVER)
+    return S.conform(_parts(spark, StreamPaths(base).silver, _empty_silver(spark)), S.SILVER)
 
 
 def read_invoice_headers(spark: SparkSession, base: str) -> DataFrame:
     """Current invoice headers: per-batch partials merged per invoice (upsert on read)."""
-    parts = spark.read.parquet(StreamPaths(base).invoice_parts)
+    parts = _parts(spark, StreamPaths(base).invoice_parts, _invoice_parts(stream_gold(_empty_silver(spark))))
     merged = parts.groupBy("invoice_id").agg(
         F.min("first").alias("first"), F.sum("lines").alias("total_items"), exact_sum("revenue").alias("total_revenue"))
     return merged.select(
@@ -159,15 +172,16 @@ def read_invoice_headers(spark: SparkSession, base: str) -> DataFrame:
 def read_gold(spark: SparkSession, base: str) -> DataFrame:
     """Stream gold lines with ``basket_size`` counted over every batch of the invoice."""
     paths = StreamPaths(base)
-    gold = spark.read.parquet(paths.gold).drop("batch_id")
-    sizes = (spark.read.parquet(paths.invoice_parts).groupBy("invoice_id")
+    empty = stream_gold(_empty_silver(spark))
+    gold = _parts(spark, paths.gold, empty).drop("batch_id")
+    sizes = (_parts(spark, paths.invoice_parts, _invoice_parts(empty)).groupBy("invoice_id")
                   .agg(F.sum("lines").cast("bigint").alias("basket_size")))
     return gold.join(sizes, "invoice_id", "left").select(*STREAM_GOLD_COLUMNS, "basket_size")
 
 
 def read_hourly_windows(spark: SparkSession, base: str) -> DataFrame:
     """Per one-hour window: lines, distinct invoices, net revenue."""
-    parts = spark.read.parquet(StreamPaths(base).hour_parts)
+    parts = _parts(spark, StreamPaths(base).hour_parts, _hour_parts(stream_gold(_empty_silver(spark))))
     per_invoice = parts.groupBy("window_start", "invoice_id").agg(
         F.sum("lines").alias("lines"), exact_sum("revenue").alias("revenue"))
     return (per_invoice.groupBy("window_start")
@@ -181,8 +195,9 @@ def read_hourly_windows(spark: SparkSession, base: str) -> DataFrame:
 def read_batch_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per batch and rule: rows the row rules removed, rows passing, and kept copies by rule."""
     paths = StreamPaths(base)
-    rows = spark.read.parquet(paths.row_counts).withColumn("stage", F.lit("row rules"))
-    groups = spark.read.parquet(paths.group_counts).withColumn("stage", F.lit("kept copies"))
+    empty = spark.createDataFrame([], "rule string, rows bigint")
+    rows = _parts(spark, paths.row_counts, empty).withColumn("stage", F.lit("row rules"))
+    groups = _parts(spark, paths.group_counts, empty).withColumn("stage", F.lit("kept copies"))
     return rows.unionByName(groups).select("batch_id", "stage", "rule", "rows").orderBy("batch_id", "stage", "rule")
 
 

@@ -25,7 +25,7 @@ from tillroll.operators import cleaning as C
 from tillroll.operators import features as G
 from tillroll.operators import marts as M
 from tillroll.plans.layers import observed
-from tillroll.sources.layers import read_layer
+from tillroll.sources.layers import read_layer, read_parts
 
 BATCH_LOG = T.StructType([
     T.StructField("batch_number", T.IntegerType()),
@@ -74,7 +74,7 @@ def run_month(spark: SparkSession, bronze_path: str, base: str, number: int, yea
     t2 = time.perf_counter()
     silver_stored = (spark.read.schema(S.SILVER).parquet(_month_path(base, "silver", year, month))
                      .withColumn("year", F.lit(year)).withColumn("month", F.lit(month)))
-    gold = G.add_basket_size(G.add_time_features(G.add_revenue(silver_stored)))
+    gold = G.line_features(silver_stored).join(G.invoice_sizes(silver_stored), "invoice_id", "left")
     _counted_write(gold.drop("year", "month"), _month_path(base, "gold", year, month))
     t3 = time.perf_counter()
     headers = M.invoice_headers(gold)
@@ -96,7 +96,7 @@ def run_monthly_batches(spark: SparkSession, bronze_path: str, base: str) -> Dat
 
 def read_batch_log(spark: SparkSession, base: str) -> DataFrame:
     """The batch log as stored, one row per batch."""
-    log = spark.read.parquet(f"{base.rstrip('/')}/log")
+    log = read_parts(spark, f"{base.rstrip('/')}/log", spark.createDataFrame([], BATCH_LOG))
     return S.conform(log, BATCH_LOG).orderBy("batch_number")
 
 
