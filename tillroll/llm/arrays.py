@@ -96,12 +96,14 @@ class HashIndex:
 
     def __init__(self, keys: np.ndarray) -> None:
         self.keys = keys
-        self.first_bits = np.bincount((keys >> np.uint64(44)).astype(np.int64), minlength=1 << 20) > 0
+        bits = min(20, len(keys).bit_length() + 6)  # few enough keys in the table of first bits
+        self.shift = np.uint64(64 - bits)
+        self.first_bits = np.bincount((keys >> self.shift).astype(np.int64), minlength=1 << bits) > 0
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The position of each hash, or -1."""
         out = np.full(len(hashes), -1)
-        likely = np.flatnonzero(self.first_bits[hashes >> np.uint64(44)])
+        likely = np.flatnonzero(self.first_bits[hashes >> self.shift])
         if len(likely):
             at = np.minimum(np.searchsorted(self.keys, hashes[likely]), len(self.keys) - 1)
             out[likely] = np.where(self.keys[at] == hashes[likely], at, -1)
