@@ -22,9 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.schema import BRONZE_COLUMNS, SILVER_COLUMNS
+from tillroll.session import stored
 
 OUTLIER_THRESHOLD = 10000
 CANCEL_PREFIX = "C"
+COPIES_AT_ONCE = 100_000  # removed copies of one line that a task writes out together
 
 # Names of the rules as removed rows are labelled, in charging order.
 RULE_NAMES = ["no customer", "cancelled", "price", "duplicate", "outlier", "no description"]
@@ -124,38 +126,40 @@ def kept_copy_rule(threshold: int) -> Column:
              .when(~has_description(), F.lit(RULE_NAMES[5])))
 
 
+def line_groups(bronze: DataFrame, threshold: int = OUTLIER_THRESHOLD,
+                prefix: str = CANCEL_PREFIX) -> DataFrame:
+    """The lines that pass rules 1-3, one row per group of equal lines.
+
+    ``copies`` counts the lines of the group and ``kept_rule`` names the rule (5 or 6) that
+    the kept one fails, if any.  Copies collapse before the shuffle.
+    """
+    return (bronze.where(has_customer() & not_cancelled(prefix) & valid_price())
+                  .groupBy(*BRONZE_COLUMNS).agg(F.count("*").alias("copies"))
+                  .withColumn("kept_rule", kept_copy_rule(threshold)))
+
+
 def quality_report(bronze: DataFrame, threshold: int = OUTLIER_THRESHOLD,
                    prefix: str = CANCEL_PREFIX) -> DataFrame:
-    """Ten (metric, count) rows accounting for every bronze row.
+    """Ten (metric, count) rows accounting for every bronze row."""
+    return _report(bronze, line_groups(bronze, threshold, prefix), prefix)
+
+
+def _report(bronze: DataFrame, groups: DataFrame, prefix: str) -> DataFrame:
+    """The quality report, from the rows that fail rules 1-3 and the groups of the others.
 
-    Rows failing rules 1-3 are counted where they are read.  Rows passing them
-    are grouped by their eight source columns (partial aggregation first); a
-    group of ``n`` copies charges ``n - 1`` to duplicates and its kept copy
-    to rule 5, rule 6 or the silver count.  Both halves end in one global
-    aggregate, so the report is a single job with one small shuffle.
+    A group of ``n`` copies charges ``n - 1`` to duplicates and its kept copy
+    to rule 5, rule 6 or the silver count.
     """
-    tagged = bronze.select(*BRONZE_COLUMNS).withColumn("_rule", first_row_rule(prefix))
-    zero = F.lit(0).cast("bigint")
-    row_level = tagged.agg(
-        F.count(F.lit(1)).alias("bronze"),
-        F.count_if(F.col("_rule") == RULE_NAMES[0]).alias("r1"),
-        F.count_if(F.col("_rule") == RULE_NAMES[1]).alias("r2"),
-        F.count_if(F.col("_rule") == RULE_NAMES[2]).alias("r3"),
-        zero.alias("r4"), zero.alias("r5"), zero.alias("r6"), zero.alias("silver"),
-    )
-    groups = (tagged.where(F.col("_rule").isNull())
-              .groupBy(*BRONZE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-              .withColumn("_kept", kept_copy_rule(threshold)))
+    tagged = bronze.select(first_row_rule(prefix).alias("rule"))
+    row_level = tagged.agg(F.count("*").alias("bronze"), *[
+        F.count_if(F.col("rule") == name).alias(f"r{i}") for i, name in enumerate(RULE_NAMES[:3], start=1)])
     group_level = groups.agg(
-        zero.alias("bronze"), zero.alias("r1"), zero.alias("r2"), zero.alias("r3"),
-        F.coalesce(F.sum(F.col("n") - 1), zero).alias("r4"),
-        F.count_if(F.col("_kept") == RULE_NAMES[4]).alias("r5"),
-        F.count_if(F.col("_kept") == RULE_NAMES[5]).alias("r6"),
-        F.count_if(F.col("_kept").isNull()).alias("silver"),
-    )
-    parts = ["bronze", "r1", "r2", "r3", "r4", "r5", "r6", "silver"]
-    both = row_level.unionByName(group_level).agg(*[F.sum(c).alias(c) for c in parts])
-    return report_rows(both)
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("r4"),
+        F.count_if(F.col("kept_rule") == RULE_NAMES[4]).alias("r5"),
+        F.count_if(F.col("kept_rule") == RULE_NAMES[5]).alias("r6"),
+        F.count_if(F.col("kept_rule").isNull()).alias("silver"))
+    both = row_level.unionByName(group_level, allowMissingColumns=True)
+    return report_rows(both.agg(*[F.sum(c).alias(c) for c in both.columns]))
 
 
 def report_rows(counts: DataFrame) -> DataFrame:
@@ -174,27 +178,29 @@ def report_rows(counts: DataFrame) -> DataFrame:
 
 def removed_lines(bronze: DataFrame, threshold: int = OUTLIER_THRESHOLD,
                   prefix: str = CANCEL_PREFIX) -> DataFrame:
-    """Every removed bronze row with the rule charged for it.
-
-    Rows failing rules 1-3 are labelled in place.  For rows passing them,
-    each row gets an id right after the scan; one copy per group (the
-    smallest id) is kept, found by a partially aggregated group-by, and the
-    other copies come back through an anti-join on the id.  Joining on a
-    unique id keeps every task even however many copies one group has.
-    Kept copies failing rules 5 or 6 are labelled from the group rows.
+    """Every removed bronze row with the rule charged for it."""
+    return _removed(bronze, line_groups(bronze, threshold, prefix), prefix)
+
+
+def _removed(bronze: DataFrame, groups: DataFrame, prefix: str) -> DataFrame:
+    """Removed rows: those that fail rules 1-3, and the removed copies of the groups of the others.
+
+    Copies are identical, so a group gives its line back as often as it was
+    removed.  Groups are dealt out in blocks of ``COPIES_AT_ONCE`` first: a
+    line repeated very often is written by many tasks.
     """
-    base = bronze.select(*BRONZE_COLUMNS)
-    first_fail = (base.withColumn("rule", first_row_rule(prefix))
-                      .where(F.col("rule").isNotNull()))
-    passing = (base.where(has_customer() & not_cancelled(prefix) & valid_price())
-                   .withColumn("_rid", F.monotonically_increasing_id()))
-    kept = passing.groupBy(*BRONZE_COLUMNS).agg(F.min("_rid").alias("_rid"))
-    copies = (passing.join(kept.select("_rid"), "_rid", "left_anti")
-                     .drop("_rid").withColumn("rule", F.lit(RULE_NAMES[3])))
-    kept_fail = (kept.drop("_rid").withColumn("rule", kept_copy_rule(threshold))
-                     .where(F.col("rule").isNotNull()))
-    cols = BRONZE_COLUMNS + ["rule"]
-    return first_fail.select(*cols).unionByName(copies.select(*cols)).unionByName(kept_fail.select(*cols))
+    columns = BRONZE_COLUMNS + ["rule"]
+    failing = bronze.withColumn("rule", first_row_rule(prefix)).where("rule IS NOT NULL").select(*columns)
+    charges = F.array(
+        F.struct(F.lit(RULE_NAMES[3]).alias("rule"), (F.col("copies") - 1).alias("rows")),
+        F.struct(F.col("kept_rule").alias("rule"), F.col("kept_rule").isNotNull().cast("bigint").alias("rows")))
+    blocks = (groups.withColumn("charge", F.explode(charges)).where("charge.rows > 0")
+              .select(*BRONZE_COLUMNS, "charge.*")
+              .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("rows") - 1, F.lit(COPIES_AT_ONCE))))
+              .repartition("start", *BRONZE_COLUMNS))
+    size = F.least(F.col("rows") - F.col("start"), F.lit(COPIES_AT_ONCE)).cast("int")
+    copies = blocks.select(*BRONZE_COLUMNS, F.explode(F.array_repeat("rule", size)).alias("rule"))
+    return failing.unionByName(copies)
 
 
 @dataclass(frozen=True)
@@ -208,46 +214,11 @@ class CleaningOutputs:
 
 def clean_with_accounting(bronze: DataFrame, threshold: int = OUTLIER_THRESHOLD,
                           prefix: str = CANCEL_PREFIX) -> CleaningOutputs:
-    """Silver, quality report and quarantine from a single grouping of the bronze rows.
-
-    Rows passing rules 1-3 get an id right after the scan and are grouped
-    once by their columns (copy count, smallest id); the grouped table is
-    checkpointed to the shared folder, and all three results are read from
-    it: silver is the groups whose kept copy passes rules 5 and 6, the
-    report sums the group counts, and the duplicate copies come back through
-    an anti-join on the id.  This replaces three shuffles of the bronze rows
-    by one.  Row ids need a deterministic scan, such as a stored layer.
+    """Silver, quality report and removed lines from a single grouping of the bronze rows.
+
+    The groups are stored, and all three results are read from them.
     """
-    base = bronze.select(*BRONZE_COLUMNS)
-    passing = (base.where(has_customer() & not_cancelled(prefix) & valid_price())
-                   .withColumn("_rid", F.monotonically_increasing_id()))
-    groups = (passing.groupBy(*BRONZE_COLUMNS)
-                     .agg(F.count(F.lit(1)).alias("n"), F.min("_rid").alias("_rid"))
-                     .withColumn("_kept", kept_copy_rule(threshold))
-                     .checkpoint(eager=True))
-    silver = flag_returns(groups.where(F.col("_kept").isNull()).select(*BRONZE_COLUMNS)).select(*SILVER_COLUMNS)
-
-    tagged = base.withColumn("_rule", first_row_rule(prefix))
-    zero = F.lit(0).cast("bigint")
-    row_level = tagged.agg(
-        F.count(F.lit(1)).alias("bronze"),
-        F.count_if(F.col("_rule") == RULE_NAMES[0]).alias("r1"),
-        F.count_if(F.col("_rule") == RULE_NAMES[1]).alias("r2"),
-        F.count_if(F.col("_rule") == RULE_NAMES[2]).alias("r3"),
-        zero.alias("r4"), zero.alias("r5"), zero.alias("r6"), zero.alias("silver"))
-    group_level = groups.agg(
-        zero.alias("bronze"), zero.alias("r1"), zero.alias("r2"), zero.alias("r3"),
-        F.coalesce(F.sum(F.col("n") - 1), zero).alias("r4"),
-        F.count_if(F.col("_kept") == RULE_NAMES[4]).alias("r5"),
-        F.count_if(F.col("_kept") == RULE_NAMES[5]).alias("r6"),
-        F.count_if(F.col("_kept").isNull()).alias("silver"))
-    parts = ["bronze", "r1", "r2", "r3", "r4", "r5", "r6", "silver"]
-    report = report_rows(row_level.unionByName(group_level).agg(*[F.sum(c).alias(c) for c in parts]))
-
-    cols = BRONZE_COLUMNS + ["rule"]
-    first_fail = tagged.where(F.col("_rule").isNotNull()).withColumnRenamed("_rule", "rule").select(*cols)
-    copies = (passing.join(groups.select("_rid"), "_rid", "left_anti")
-                     .withColumn("rule", F.lit(RULE_NAMES[3])).select(*cols))
-    kept_fail = groups.where(F.col("_kept").isNotNull()).withColumnRenamed("_kept", "rule").select(*cols)
-    removed = first_fail.unionByName(copies).unionByName(kept_fail)
-    return CleaningOutputs(silver=silver, report=report, removed=removed)
+    groups = stored(line_groups(bronze, threshold, prefix), "line_groups")
+    silver = flag_returns(groups.where("kept_rule IS NULL")).select(*SILVER_COLUMNS)
+    return CleaningOutputs(silver=silver, report=_report(bronze, groups, prefix),
+                           removed=_removed(bronze, groups, prefix))

@@ -3,9 +3,12 @@
 Exact searches are equi-joins.  "Contains" searches match a typed fragment
 anywhere inside a customer number or invoice number; rather than testing
 every search against every record, each record's number is expanded into
-its distinct substrings (an id of length L has at most L(L+1)/2), the
-expansion is joined on the typed fragment, and the smallest match per
-fragment is kept.  The work grows linearly with the records and searches.
+its distinct substrings (an id of length L has at most L(L+1)/2) and the
+smallest number per substring is kept, mostly before the shuffle, so that
+short fragments, which nearly all numbers hold, do not gather in one task.
+
+Searches are resolved to numbers first; records are built and joined for
+those numbers only.
 """
 
 from __future__ import annotations
@@ -13,6 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.marts import fact_invoices
+from tillroll.session import stored
+
 CUSTOMER_FIELDS = ["customer_id", "country", "frequency", "total_revenue", "recency_days", "customer_segment"]
 INVOICE_FIELDS = ["invoice_id", "customer_id", "invoice_date", "total_items", "total_revenue", "line_items"]
 
@@ -31,57 +37,54 @@ def substrings(text: Column) -> Column:
     return F.array_distinct(F.flatten(nested))
 
 
-def _contains_matches(records: DataFrame, id_col: str, id_text: Column, queries: DataFrame) -> DataFrame:
-    """Smallest ``id_col`` whose lower-cased text contains each lower-cased query ``q``."""
-    wanted = queries.select(F.lower("q").alias("_frag")).where(F.length("_frag") > 0).distinct()
-    grams = (records.select(F.col(id_col), F.explode(substrings(F.lower(id_text))).alias("_frag"))
-                    .join(wanted, "_frag", "left_semi"))
-    return grams.groupBy("_frag").agg(F.min(id_col).alias("_match"))
-
-
 def find_customer(lookups: DataFrame, customers: DataFrame) -> DataFrame:
     """One answer per customer search: the matching customer's record, or NULLs.
 
     ``exact``: text of ASCII digits only names that customer number (any
     other text matches nothing).  ``contains``: the smallest customer number
     whose digits contain the text, case ignored; empty text matches nothing.
+    ``customers`` is read twice, so it should be stored.
     """
-    requests = (lookups.where(F.col("target") == "customer")
-                       .select("request_id", "match_mode", cleaned_query().alias("q")))
     exact_key = F.when(F.col("q").rlike("^[0-9]+$"), F.col("q").try_cast("bigint"))
-    records = customers.select(*CUSTOMER_FIELDS)
-    answered = _join_answers(requests, exact_key, records, "customer_id",
-                             F.col("customer_id").cast("string"))
-    return answered.select("request_id", *[F.col(c) for c in CUSTOMER_FIELDS]).orderBy("request_id")
+    resolved = _resolved(lookups.where("target = 'customer'"), exact_key, customers.select("customer_id"))
+    return _answers(resolved, customers.select(*CUSTOMER_FIELDS))
 
 
-def find_invoice(lookups: DataFrame, invoices: DataFrame) -> DataFrame:
+def find_invoice(lookups: DataFrame, gold: DataFrame) -> DataFrame:
     """One answer per invoice search: the matching invoice document, or NULLs.
 
     ``exact``: the invoice number equal to the text (case matters).
     ``contains``: the smallest invoice number (binary order) containing the
-    text, case ignored.  Empty text matches nothing.
+    text, case ignored.  Empty text matches nothing.  Documents are built
+    from the lines of the invoices found.
     """
-    requests = (lookups.where(F.col("target") == "invoice")
-                       .select("request_id", "match_mode", cleaned_query().alias("q")))
     exact_key = F.when(F.length("q") > 0, F.col("q"))
-    records = invoices.select(*INVOICE_FIELDS)
-    answered = _join_answers(requests, exact_key, records, "invoice_id", F.col("invoice_id"))
-    return answered.select("request_id", *[F.col(c) for c in INVOICE_FIELDS]).orderBy("request_id")
-
-
-def _join_answers(requests: DataFrame, exact_key: Column, records: DataFrame, id_col: str,
-                  id_text: Column) -> DataFrame:
-    """Resolve each request to one record id (or NULL), then attach the record's fields."""
-    is_exact = F.col("match_mode") == "exact"
-    exact = requests.where(is_exact).select("request_id", exact_key.alias("_match"))
-    contains_req = requests.where(~is_exact & F.col("q").isNotNull())
-    matches = _contains_matches(records, id_col, id_text, contains_req)
-    contains = (contains_req.select("request_id", F.lower("q").alias("_frag"))
-                            .join(matches, "_frag", "left").select("request_id", "_match"))
-    no_text = requests.where(~is_exact & F.col("q").isNull()).select(
-        "request_id", F.lit(None).cast(records.schema[id_col].dataType).alias("_match"))
-    resolved = exact.unionByName(contains).unionByName(no_text)
-    found = records.withColumnRenamed(id_col, "_match").withColumn("_found", F.lit(True))
-    return (resolved.join(found, "_match", "left")
-                    .withColumn(id_col, F.when(F.col("_found"), F.col("_match"))))
+    resolved = _resolved(lookups.where("target = 'invoice'"), exact_key, gold.select("invoice_id").distinct())
+    lines = gold.join(resolved.select("invoice_id").distinct(), "invoice_id", "left_semi")
+    return _answers(resolved, fact_invoices(lines).select(*INVOICE_FIELDS))
+
+
+def _resolved(requests: DataFrame, exact_key: Column, ids: DataFrame) -> DataFrame:
+    """``request_id`` and the id each request names, or NULL; ids of exact searches may not exist."""
+    name = ids.columns[0]
+    typed = requests.select("request_id", (F.col("match_mode") == "exact").alias("exact"), cleaned_query().alias("q"))
+    exact = typed.where("exact").select("request_id", exact_key.alias(name))
+    smallest = (ids.select(name, F.explode(substrings(F.lower(F.col(name).cast("string")))).alias("fragment"))
+                   .groupBy("fragment").agg(F.min(name).alias(name)))
+    contains = (typed.where("NOT coalesce(exact, false)").select("request_id", F.lower("q").alias("fragment"))
+                     .join(smallest, "fragment", "left").select("request_id", name))
+    return stored(exact.unionByName(contains), "resolved")
+
+
+def _answers(resolved: DataFrame, records: DataFrame) -> DataFrame:
+    """Attach the record of its id to every request.
+
+    The records found are stored first, so that adaptive execution can split
+    an id that many requests name; requests without an id take no part in the join.
+    """
+    name = next(c for c in resolved.columns if c != "request_id")
+    found = stored(records.join(resolved.select(name).distinct(), name, "left_semi"), "found").withColumn("id", F.col(name))
+    matched = (resolved.where(F.col(name).isNotNull()).withColumnRenamed(name, "id")
+                       .join(found, "id", "left").select("request_id", *records.columns))
+    unmatched = resolved.where(F.col(name).isNull()).select("request_id")
+    return matched.unionByName(unmatched, allowMissingColumns=True).orderBy("request_id")

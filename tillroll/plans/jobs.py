@@ -27,7 +27,7 @@ from tillroll.operators import profiling as P
 from tillroll.operators import reports as R
 from tillroll.plans import layers as LY
 from tillroll.plans.store import stored_layers
-from tillroll.session import new_output_dir
+from tillroll.session import new_output_dir, stored
 from tillroll.sources import layers as L
 from tillroll.sources import tables as T
 from tillroll.streaming import monthly as MB
@@ -39,12 +39,12 @@ def bronze_rows(spark: SparkSession, tables_dir: str, keep_landing: bool = False
     """Bronze rows of the raw lines: the stored layer, or derived directly when landing columns are kept."""
     if keep_landing:
         return B.to_bronze(T.read_invoice_lines(spark, tables_dir), keep_landing=True)
-    return L.read_layer(spark, stored_layers(spark, tables_dir).bronze, S.BRONZE)
+    return L.read_layer(spark, stored_layers(spark, tables_dir, "bronze").bronze, S.BRONZE)
 
 
 def silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned lines, read from the stored silver layer."""
-    return L.read_layer(spark, stored_layers(spark, tables_dir).silver, S.SILVER)
+    return L.read_layer(spark, stored_layers(spark, tables_dir, "silver").silver, S.SILVER)
 
 
 def gold_rows(spark: SparkSession, tables_dir: str, fan_out: bool = False) -> DataFrame:
@@ -100,9 +100,9 @@ def cleaning_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def removed_lines_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every removed bronze row with the rule charged for it, stored beside silver."""
+    """Clean into a silver layer and store every removed bronze row, with the rule charged for it, beside it."""
     paths = LY.LayerPaths(new_output_dir(spark, "removed_lines_by_rule"))
-    L.write_layer(C.removed_lines(bronze_rows(spark, tables_dir)), paths.quarantine)
+    LY.build_silver(spark, paths, with_report=False, bronze=bronze_rows(spark, tables_dir))
     schema = PT.StructType(S.BRONZE.fields + [PT.StructField("rule", PT.StringType())])
     return L.read_layer(spark, paths.quarantine, schema)
 
@@ -135,16 +135,21 @@ def gold_month_slice(spark: SparkSession, tables_dir: str, year: int | None = No
     gold_path = stored_layers(spark, tables_dir).gold
     if year is None or month is None:
         latest = (L.read_layer(spark, gold_path, S.GOLD).where(F.col("year").isNotNull())
-                  .select("year", "month").orderBy(F.col("year").desc(), F.col("month").desc()).first())
+                  .agg(F.max(F.struct("year", "month")).alias("latest")).first()["latest"])  # partition columns only
         if latest is None:
             return L.read_layer(spark, gold_path, S.GOLD).limit(0)
         year, month = latest["year"], latest["month"]
     return L.read_layer(spark, gold_path, S.GOLD, year=year, month=month)
 
 
-def layer_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run every stage end to end and report expected and stored rows per dataset."""
-    return LY.refresh_layers(spark, new_output_dir(spark, "layer_refresh"), tables_dir=tables_dir)
+def layer_refresh(spark: SparkSession, tables_dir: str, stages: tuple[str, ...] = LY.STAGES,
+                  base: str | None = None) -> DataFrame:
+    """Run the given stages end to end and report expected and stored rows per dataset.
+
+    Layers are stored under ``base``, where a run without the bronze stage finds those
+    of an earlier run; the default is a fresh folder.
+    """
+    return LY.refresh_layers(spark, base or new_output_dir(spark, "layer_refresh"), tables_dir=tables_dir, stages=stages)
 
 
 # ---------------------------------------------------------------- marts and collections
@@ -391,11 +396,12 @@ def monthly_country_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def find_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return K.find_customer(T.read_lookups(spark, tables_dir), _customers(spark, tables_dir))
+    customers = stored(_customers(spark, tables_dir).select(*K.CUSTOMER_FIELDS), "customers")
+    return K.find_customer(T.read_lookups(spark, tables_dir), customers)
 
 
 def find_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return K.find_invoice(T.read_lookups(spark, tables_dir), M.fact_invoices(gold_rows(spark, tables_dir)))
+    return K.find_invoice(T.read_lookups(spark, tables_dir), gold_rows(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- monthly micro-batches

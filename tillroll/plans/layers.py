@@ -114,13 +114,14 @@ def build_bronze(spark: SparkSession, raw: DataFrame, paths: LayerPaths) -> tupl
 
 
 def build_silver(spark: SparkSession, paths: LayerPaths, with_quarantine: bool = True,
-                 with_report: bool = True) -> int:
+                 with_report: bool = True, bronze: DataFrame | None = None) -> int:
     """Clean the stored bronze layer into silver; save the quality report (and quarantine).
 
     With the report or quarantine, all three come from one grouping of the
     bronze rows (``clean_with_accounting``); silver alone is a plain dedup.
+    ``bronze`` may be given if it is stored elsewhere.
     """
-    bronze = L.read_layer(spark, paths.bronze, S.BRONZE)
+    bronze = L.read_layer(spark, paths.bronze, S.BRONZE) if bronze is None else bronze
     if with_report or with_quarantine:
         outputs = C.clean_with_accounting(bronze)
         silver = outputs.silver

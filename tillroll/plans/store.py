@@ -1,11 +1,11 @@
 """Stored layers shared by the jobs of one application.
 
 Analytical jobs read the bronze, silver and gold layers as stored Parquet
-rather than re-deriving them from raw lines each time: the layers are built
-once per snapshot of the raw table (identified by its files' sizes and
-modification times) with the same refresh steps as ``refresh_layers``, and
-later jobs read them partition-pruned and column-pruned.  A changed raw
-table gets fresh layers.
+rather than re-deriving them from raw lines each time: a layer is built when a
+job first needs it, once per snapshot of the raw table (identified by its
+files' sizes and modification times), with the same steps as
+``refresh_layers``.  Later jobs read it partition-pruned and column-pruned.  A
+changed raw table gets fresh layers.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from tillroll.plans import layers as LY
 from tillroll.session import new_output_dir
 from tillroll.sources import tables as T
 
-_BUILT: dict[tuple, LY.LayerPaths] = {}
+_BUILT: dict[tuple, tuple[LY.LayerPaths, set[str]]] = {}
 _LOCK = threading.Lock()
 
 
@@ -37,16 +37,23 @@ def table_snapshot(spark: SparkSession, path: str) -> tuple:
     return count, size, latest
 
 
-def stored_layers(spark: SparkSession, tables_dir: str) -> LY.LayerPaths:
-    """Paths of bronze, silver and gold built from ``tables_dir``'s current invoice lines."""
+def stored_layers(spark: SparkSession, tables_dir: str, last: str = "gold") -> LY.LayerPaths:
+    """Paths of the layers of ``tables_dir``'s current invoice lines, built up to ``last`` (bronze, silver or gold)."""
     raw_path = T.table_path(tables_dir, "invoice_lines")
     key = (spark.sparkContext.applicationId, raw_path, table_snapshot(spark, raw_path))
     with _LOCK:
-        paths = _BUILT.get(key)
-        if paths is None:
-            paths = LY.LayerPaths(new_output_dir(spark, "layers"))
-            LY.build_bronze(spark, T.read_invoice_lines(spark, tables_dir), paths)
-            LY.build_silver(spark, paths, with_quarantine=False, with_report=False)
-            LY.build_gold(spark, paths, register_view=False)
-            _BUILT[key] = paths
+        if key not in _BUILT:
+            _BUILT[key] = LY.LayerPaths(new_output_dir(spark, "layers")), set()
+        paths, built = _BUILT[key]
+        steps = {
+            "bronze": lambda: LY.build_bronze(spark, T.read_invoice_lines(spark, tables_dir), paths),
+            "silver": lambda: LY.build_silver(spark, paths, with_quarantine=False, with_report=False),
+            "gold": lambda: LY.build_gold(spark, paths, register_view=False),
+        }
+        for layer, build in steps.items():
+            if layer not in built:
+                build()
+                built.add(layer)
+            if layer == last:
+                break
     return paths

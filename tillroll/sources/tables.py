@@ -52,7 +52,8 @@ def read_lines_csv(spark: SparkSession, path: str) -> DataFrame:
         T.StructField("Customer ID", T.DoubleType()),
         T.StructField("Country", T.StringType()),
     ])
-    raw = spark.read.schema(csv_schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    # A quote within a text is doubled, as spreadsheets write it.
+    raw = spark.read.schema(csv_schema).csv(path, header=True, mode="PERMISSIVE", escape='"')
     return raw.select(
         F.col("Invoice").alias("invoice"),
         F.col("StockCode").alias("stock_code"),
