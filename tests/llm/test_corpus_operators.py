@@ -63,6 +63,15 @@ def test_near_duplicates_match_all_pairs(rows, documents, none):
     assert jaccard_join.near_duplicates(none).count() == 0
 
 
+def test_one_of_each_group_stays(spark, rows, none):
+    unnamed = [(None, text, "xx", None, "r") for text in ("one text", "another text", "one text")]
+    first = [r for r in rows if r[0] < 47]  # the last seven are copies and near copies of one text
+    kept = jaccard_join.keep_one_of_each(spark.createDataFrame(first + [first[0]] + unnamed, SCHEMA)).collect()
+    assert sorted(r["doc_id"] for r in kept if r["doc_id"] is not None) == list(range(41))
+    assert sorted(r["text"] for r in kept if r["doc_id"] is None) == ["another text", "one text"]
+    assert jaccard_join.keep_one_of_each(none).count() == 0
+
+
 def test_large_buckets_and_blocks_lose_no_link(spark, rows, monkeypatch):
     monkeypatch.setattr(jaccard_join, "SMALL_BUCKET", 2)
     monkeypatch.setattr(jaccard_join, "BLOCK", 2)

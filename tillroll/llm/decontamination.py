@@ -50,7 +50,7 @@ def find_contamination(documents: DataFrame, items: DataFrame, threshold: float
 
 
 def without_contamination(documents: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``documents`` without those that hold an item."""
+    """``documents`` without those that hold an item.  Rows without ``doc_id`` stay."""
     found = find_contamination(documents, items, threshold).select("doc_id").distinct()
     return documents.join(found, "doc_id", "left_anti").select(documents.columns)
 

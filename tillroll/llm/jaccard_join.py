@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import arrays
 from tillroll.llm.components import connected_components, lowest_linked
-from tillroll.llm.storage import by_group, stored
+from tillroll.llm.storage import by_group
+from tillroll.session import stored
 
 SKETCH = 64          # smallest shingle hashes kept of a set
 ALIKE = 0.4          # similarity of sketches from which sets are compared whole
@@ -82,10 +83,13 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, recall: float
 
 
 def keep_one_of_each(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``documents`` without those that are near duplicates of one with a smaller ``doc_id``."""
+    """``documents`` without those that are near duplicates of one with a smaller ``doc_id``.
+
+    Of repeated rows one stays.  Rows without ``doc_id`` stay too, unless their texts are equal.
+    """
     classes = near_duplicates(documents, threshold)
     extra = classes.where("doc_id <> class_id").select("doc_id")
-    return documents.join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(documents.columns)
+    return documents.join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(documents.columns)
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

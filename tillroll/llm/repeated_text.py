@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import arrays
-from tillroll.llm.storage import by_group, stored
+from tillroll.llm.storage import by_group
+from tillroll.session import stored
 
 ANCHOR = 32              # bytes of the strings that may be anchors
 INDEX_BYTES = 400_000    # text that is indexed at a time

@@ -1,4 +1,4 @@
-"""Intermediate tables that every executor can read again after a loss, and work on groups of rows."""
+"""Work on groups of rows."""
 
 from __future__ import annotations
 
@@ -8,21 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillroll.session import new_output_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet in a fresh folder of the shared folder and read it back.
-
-    The copy cuts the lineage: a lost executor costs only the tasks it ran,
-    and later steps read just the columns they need.
-    """
-    spark = df.sparkSession
-    path = new_output_dir(spark, name)
-    schema = df.schema
-    df.write.parquet(path)
-    return spark.read.schema(schema).parquet(path)
-
 
 def by_group(df: DataFrame, key: str, work: Callable, schema: str) -> DataFrame:
     """Apply ``work(table, keys)`` to Arrow tables that each hold whole groups, sorted by the integer ``key``.
