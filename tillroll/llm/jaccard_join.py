@@ -51,8 +51,9 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, recall: float
     its own.  Repeated rows are linked like any other copies.  Other columns are
     ignored.
     """
-    features = stored(documents.select("doc_id", "text").mapInArrow(
-        _features, "doc_id bigint, node bigint, size bigint, sketch binary, shingles binary"), "shingles")
+    whole = documents.select("doc_id", "text").mapInArrow(
+        _features, "doc_id bigint, node bigint, size bigint, sketch binary, shingles binary")
+    features = stored(whole.drop("shingles"), "sketches")  # making whole sets again costs less than storing them
     sets = stored(features.where("size > 0").groupBy("node").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("sketch").alias("sketch")), "sets")
     runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold * (1 - (1 - threshold) ** SPLITS)))
@@ -61,7 +62,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, recall: float
     groups = stored(related, "related")
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     wanted = stored(groups.join(blocks, "component").join(sets.select("node", "copies", "first_id"), "node"), "wanted")
-    whole = (features.where("size > 0").select("doc_id", "node", "shingles")
+    whole = (whole.where("size > 0").select("doc_id", "node", "shingles")
              .join(wanted.hint("merge"), "node").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
              .dropDuplicates(["node"])
              .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
