@@ -21,8 +21,10 @@ from tillroll.session import stored
 
 BUCKETS = 1 << 20                  # hashed terms; one byte of the lexicon each
 LEAST_SHARE, MOST_SHARE = 0.002, 0.1  # of documents that hold a term of the lexicon
-# Random parts of the lexicon: those terms whose hash has so many zero bits from a certain bit on.
-PARTS = [(5 + k // 8, 20 + 37 * k % 36) for k in range(32)]
+# Random parts of the lexicon: the terms whose hash one of these primes divides.  That makes the parts independent.
+PARTS = [29, 31, 37, 41, 43, 47, 53, 59, 61, 67, 71, 73, 79, 83, 89, 97, 101, 103, 107, 109, 113, 127, 131, 137,
+         139, 149, 151, 157, 167, 179, 191, 199, 211, 223, 239, 251, 269, 283, 307, 317, 347, 367, 383, 409, 433,
+         463, 491, 521]
 RANGE = 2000                       # width of the ranges of doc_id that are put in order at a time
 
 
@@ -59,13 +61,13 @@ def add_fingerprint(df: DataFrame, text: str, name: str, lexicon: bytes) -> Data
     df = df.withColumn("_terms", terms(text_or_empty)).withColumn("_kept", F.filter("_terms", lambda t: F.substring(
         band, F.pmod(t, F.lit(BUCKETS)).cast("int") + 1, F.lit(1)) == F.lit(bytearray([1]))))
     of_none = F.xxhash64(F.array().cast("array<bigint>"))
-    parts = [F.nullif(F.xxhash64(F.filter("_kept", _in_part(*part))), of_none) for part in PARTS]
+    parts = [F.nullif(F.xxhash64(F.filter("_kept", _in_part(part))), of_none) for part in PARTS]
     parts.append(F.when(F.size("_terms") > 0, F.xxhash64("_terms")).otherwise(F.xxhash64(text_or_empty)))
     return df.withColumn(name, F.transform(F.array(*parts), F.hex)).drop("_terms", "_kept")
 
 
-def _in_part(bits: int, place: int) -> Callable[[Column], Column]:
-    return lambda term: F.shiftrightunsigned(term, place).bitwiseAND(F.lit(2**bits - 1)) == 0
+def _in_part(prime: int) -> Callable[[Column], Column]:
+    return lambda term: term % prime == 0
 
 
 def likeness(a: Column, b: Column) -> Column:
