@@ -63,13 +63,18 @@ def add_fingerprint(df: DataFrame, text: str, name: str, lexicon: bytes) -> Data
     of_none = F.xxhash64(F.array().cast("array<bigint>"))
     parts = [F.nullif(F.xxhash64(F.filter("_kept", _in_part(part))), of_none) for part in PARTS]
     parts.append(F.when(F.size("_terms") > 0, F.xxhash64("_terms")).otherwise(F.xxhash64(text_or_empty)))
-    return df.withColumn(name, F.transform(F.array(*parts), F.hex)).drop("_terms", "_kept")
+    return df.withColumn(name, F.array(*parts)).drop("_terms", "_kept")
 
 
 def _in_part(prime: int) -> Callable[[Column], Column]:
     return lambda term: term % prime == 0
 
 
+def printed(fingerprint: Column) -> Column:
+    """A fingerprint as text: its elements in hexadecimal, joined by hyphens; a null one is empty."""
+    return F.array_join(F.transform(fingerprint, F.hex), "-", "")
+
+
 def likeness(a: Column, b: Column) -> Column:
     """The share of equal elements of two fingerprints, leaving out those that both lack."""
     same = F.zip_with(a, b, lambda x, y: F.when(x.isNotNull() | y.isNotNull(), F.coalesce(x == y, F.lit(False))))
@@ -119,7 +124,7 @@ def compare_fingerprints(documents: DataFrame) -> DataFrame:
     rows = add_fingerprint(rows, "edited", "edited_parts", lexicon)
     return rows.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        F.array_join("parts", "-", "").alias("fingerprint"), F.array_join("edited_parts", "-", "").alias("edited_fingerprint"),
+        printed(F.col("parts")).alias("fingerprint"), printed(F.col("edited_parts")).alias("edited_fingerprint"),
         likeness(F.col("parts"), F.col("edited_parts")).alias("near_edited"),
         likeness(F.col("parts"), F.col("next_parts")).alias("near_next"))
 
