@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.decontamination import without_contamination
 from tillroll.llm.jaccard_join import keep_one_of_each
 from tillroll.llm.language_id import identify_language, learn_languages
-from tillroll.llm.repeated_text import remove_repeated_text
+from tillroll.llm.repeated_text import remove_repeated_passages
 from tillroll.llm.resources import BPE_PIECES, vocabulary_file
 from tillroll.llm.sentencepiece_codec import encode_documents
 from tillroll.session import stored
@@ -30,13 +30,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long passages that occur in several places; ``n_chars`` follows the text.
-
-    Of a letter cut in two, nothing stays.
-    """
-    left = remove_repeated_text(docs)
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    left = left.withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("text")))
+    """Cut passages of over 50 words that occur in several places; ``n_chars`` follows the text."""
+    left = remove_repeated_passages(docs, words=51)
+    left = left.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text")))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

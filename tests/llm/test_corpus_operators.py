@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillroll.llm import (decontamination, fingerprints, jaccard_join, language_id, repeated_text, resources,
                           sentencepiece_codec, token_counts, token_files, toxicity, url_filter)
 
@@ -97,6 +98,39 @@ def test_repeated_text_matches_brute_force(rows, documents, none, monkeypatch, l
     assert repeated_text.remove_repeated_text(none).count() == 0
 
 
+@pytest.mark.parametrize("large_group", [1500, 1])
+def test_repeated_passages_match_brute_force(spark, rows, none, monkeypatch, large_group):
+    """Shared passages of 50 and of 51 short words, between other texts and with other white space."""
+    monkeypatch.setattr(repeated_text, "LARGE_GROUP", large_group)
+    rng = random.Random(3)
+    brief, enough = (" ".join(rng.choices("abcdefghijklmnop", k=k)) for k in (50, 51))
+    han = "".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(60))
+    texts = [r[1] for r in rows] + [f"{prose(rng, 9)} {x} {prose(rng, 9)}" for x in (
+        brief, brief, enough, enough.replace(" ", "\n "), han, han)]
+    split = [re.findall(r"([\u3000-\u9fff]|[^\s\u3000-\u9fff]+)(\s*)", t or "") for t in texts]
+    windows = [[tuple(w for w, _ in s[i:i + 51]) for i in range(len(s) - 50)] for s in split]
+    counts = collections.Counter(w for x in windows for w in x)
+    want = []
+    for i, (text, pairs) in enumerate(zip(texts, split)):
+        gone = {k for j, w in enumerate(windows[i]) if counts[w] > 1 for k in range(j, j + 51)}
+        left = "".join(w + s for k, (w, s) in enumerate(pairs) if k not in gone)
+        want.append((i, left if gone else text or ""))
+    assert [len(want[k][1]) < len(texts[k]) for k in range(-6, 0)] == [False, False, True, True, True, True]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    found = repeated_text.remove_repeated_passages(table).select("doc_id", "kept").collect()
+    assert sorted((r[0], bytes(r[1]).decode()) for r in found) == want
+    assert repeated_text.remove_repeated_passages(none).count() == 0
+
+
+def test_pipeline_cuts_passages_of_over_50_words(spark):
+    rng = random.Random(4)
+    passage = " ".join(rng.choices("abcdefghijklmnop", k=51))
+    table = spark.createDataFrame([(i, f"{prose(rng, 60)} {passage}", 0) for i in range(2)],
+                                  "doc_id bigint, text string, n_chars bigint")
+    left = corpus_pipeline.unrepeated_text(spark, table, "").collect()
+    assert all(passage not in r["text"] and len(r["text"].split()) == 60 and r["n_chars"] == len(r["text"]) for r in left)
+
+
 def test_pieces_equal_the_library(rows, documents, none):
     import sentencepiece
     model = resources.vocabulary_file(resources.BPE_PIECES)

@@ -13,12 +13,15 @@ Burrows-Wheeler transform in runs of equal letters, with the text positions and
 match lengths at the ends of the runs only.  Matching statistics stream from
 there: one letter on, the longest match is one letter shorter, until the next
 run end.  Windows whose match is long enough are repeated.
+
+Passages can also be measured in words.  Each word then becomes a code of fixed
+length, and strings of that many codes are sought in the same way.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,7 @@ from tillroll.session import stored
 ANCHOR = 32              # bytes of the strings that may be anchors
 INDEX_BYTES = 400_000    # text that is indexed at a time
 LARGE_GROUP = 1500       # stretches with one anchor, beyond which their windows are counted one by one
+CODE = 5                 # ASCII characters that stand for a word: 35 bits of its hash
 
 
 def remove_repeated_text(documents: DataFrame, length: int = 400) -> DataFrame:
@@ -43,7 +47,30 @@ def remove_repeated_text(documents: DataFrame, length: int = 400) -> DataFrame:
     empty.  A repeated row is a copy, so a text of ``length`` bytes or more in it
     is removed.
     """
-    texts = documents.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    return _without(documents, _repeated_runs(_keyed(documents), length), _cut())
+
+
+def remove_repeated_passages(documents: DataFrame, words: int = 51) -> DataFrame:
+    """Remove from each ``text`` of ``documents`` all passages of at least ``words`` words that start anywhere else too.
+
+    Words are what white space separates; in scripts without spaces every
+    character counts as one.  They are compared as they are written, the white
+    space between them is not.  That after a passage goes with it.  The columns are those of
+    ``remove_repeated_text``, and copies, null texts and overlaps are treated alike.
+    """
+    coded = _keyed(documents).mapInArrow(_coded, "text string, text_key bigint")
+    return _without(documents, _repeated_runs(coded, CODE * words, CODE), _cut(words))
+
+
+def _keyed(documents: DataFrame) -> DataFrame:
+    return documents.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+
+
+def _repeated_runs(texts: DataFrame, length: int, step: int = 1) -> DataFrame:
+    """``runs``, sorted pairs of ``begin`` and ``end``, for each ``text_key`` whose ``text`` has repeated strings.
+
+    Only strings that start at a multiple of ``step`` need to be found.
+    """
     stretches = stored(texts.where(F.octet_length("text") >= length).mapInArrow(
         _stretches(length), "text_key bigint, start bigint, size bigint, anchor bigint, stretch bigint"), "stretches")
     distinct = stored(stretches.groupBy("anchor", "stretch").agg(
@@ -62,15 +89,19 @@ def remove_repeated_text(documents: DataFrame, length: int = 400) -> DataFrame:
     matched = by_group(bodies.where(F.col("members") <= LARGE_GROUP), "anchor", _shared_windows(length),
                        "anchor bigint, stretch bigint, first bigint, last bigint")
     windows = stored(bodies.where(F.col("members") > LARGE_GROUP).mapInArrow(
-        _single_windows(length), "anchor bigint, stretch bigint, first bigint, window bigint"), "windows")
+        _single_windows(length, step), "anchor bigint, stretch bigint, first bigint, window bigint"), "windows")
     again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
     counted = windows.join(again, "window").select("anchor", "stretch", "first", F.col("first").alias("last"))
 
     repeated = stored(whole.union(matched).union(counted), "repeated")
     runs = stretches.join(repeated, ["anchor", "stretch"]).select(
         "text_key", (F.col("start") + F.col("first")).alias("begin"), (F.col("start") + F.col("last") + length).alias("end"))
-    runs = stored(runs.distinct().groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("runs")),
+    return stored(runs.distinct().groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("runs")),
                   "runs")
+
+
+def _without(documents: DataFrame, runs: DataFrame, cut: Callable) -> DataFrame:
+    """``documents`` with what ``cut`` leaves of each text, and its counts."""
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
     columns = [c for c in documents.columns if c not in added]
     rows = documents.select(F.struct(*columns).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
@@ -78,7 +109,7 @@ def remove_repeated_text(documents: DataFrame, length: int = 400) -> DataFrame:
     schema = rows.select("row").schema
     for name, kind in zip(added, ("binary", "long", "long", "long")):
         schema = schema.add(name, kind)
-    return rows.mapInArrow(_cut, schema).select("row.*", *added)
+    return rows.mapInArrow(cut, schema).select("row.*", *added)
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,17 +243,18 @@ def matching_statistics(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return longest
 
 
-def _single_windows(length: int):
-    """The hash of every window of a stretch."""
+def _single_windows(length: int, step: int):
+    """The hash of every window of a stretch that starts at a multiple of ``step`` in its text."""
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = arrays.unpacked(batch.column("bytes"), np.uint8)
             for first in range(0, len(batch), 1000):
                 part = bounds[first:first + 1001]
                 block = arrays.Block(first, data[part[0]:part[-1]], part - part[0])
-                sizes = np.diff(block.bounds) - length + 1
+                skipped = -batch.column("start").slice(first, len(block)).to_numpy() % step
+                sizes = np.maximum(np.diff(block.bounds) - length - skipped + step, 0) // step
                 row = np.repeat(np.arange(len(sizes)), sizes)
-                offset = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                offset = skipped[row] + step * (np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes))
                 at = block.bounds[row] + offset
                 yield pa.record_batch({
                     **{c: batch.column(c).take(pa.array(first + row)) for c in ("anchor", "stretch")},
@@ -231,21 +263,64 @@ def _single_windows(length: int):
     return hashes
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Remove sorted runs of bytes from texts."""
+def _spaced_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word of texts given one after another; a character of a script without spaces is a word."""
+    after = np.append(data[1:], 0)
+    alone = ((data >= 0xE3) & (data <= 0xE9)                                      # Chinese and Japanese
+             | (data == 0xF0) & (after >= 0xA0)
+             | (data == 0xE0) & (after >= 0xB8)                                   # Thai, Lao and Tibetan
+             | (data == 0xE1) & np.isin(after, [0x80, 0x81, 0x82, 0x9E, 0x9F]))   # Burmese and Khmer
+    inside = (data != 32) & ((data < 9) | (data > 13))
+    first = np.zeros(len(data) + 1, bool)
+    first[bounds] = True
+    first[:-1] |= alone
+    at = np.flatnonzero(alone)
+    first[at + np.where(data[at] == 0xF0, 4, 3)] = True
+    starts = np.flatnonzero(inside & (first[:-1] | ~np.append(False, inside[:-1])))
+    ends = np.flatnonzero(inside & (first[1:] | ~np.append(inside[1:], False))) + 1
+    return starts, ends
+
+
+def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put a code of fixed length in the place of every word."""
     for batch in batches:
-        kept, counts = [], np.zeros((len(batch), 3), np.int64)
-        for i, (text, runs) in enumerate(zip(batch.column("text"), batch.column("runs"))):
-            text = text.as_buffer().to_pybytes()
-            parts, end, spans, removed = [], 0, 0, 0
-            for run in runs.as_py() or ():
-                if run["begin"] > end or not spans:
-                    spans += 1
-                    parts.append(text[end:run["begin"]])
-                    end = run["begin"]
-                removed += max(0, run["end"] - end)
-                end = max(end, run["end"])
-            kept.append(b"".join([*parts, text[end:]]))
-            counts[i] = len(text), removed, spans
-        yield pa.record_batch([batch.column("row"), pa.array(kept, pa.binary()), *(pa.array(c) for c in counts.T)],
-                              ["row", "kept", "n_bytes", "n_removed", "n_spans"])
+        for block in arrays.blocks(batch.column("text")):
+            starts, ends = _spaced_words(block.data, block.bounds)
+            hashes = arrays.span_hash(block.prefix_hash(), starts, ends)
+            codes = np.stack([hashes >> np.uint64(57 - 7 * k) & np.uint64(127) for k in range(CODE)], axis=1)
+            yield pa.record_batch({
+                "text": arrays.packed(codes.astype(np.uint8).ravel(), CODE * np.searchsorted(starts, block.bounds)).cast(
+                    pa.string()),
+                "text_key": batch.column("text_key").slice(block.first, len(block))})
+
+
+def _in_bytes(text: bytes, runs: list[dict], words: int) -> list[dict]:
+    """Where runs of coded words lie in the text, up to the next word; parts of codes at their edges do not count."""
+    starts, _ = _spaced_words(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    starts = np.append(starts, len(text)).tolist()
+    whole = [(-(-run["begin"] // CODE), run["end"] // CODE) for run in runs]
+    return [{"begin": starts[a], "end": starts[b]} for a, b in whole if b - a >= words]
+
+
+def _cut(words: int = 0) -> Callable:
+    """Remove sorted runs from texts: runs of bytes, or of coded words if ``words``, their least number, is given."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, counts = [], np.zeros((len(batch), 3), np.int64)
+            for i, (text, runs) in enumerate(zip(batch.column("text"), batch.column("runs"))):
+                text, runs = text.as_buffer().to_pybytes(), runs.as_py() or []
+                if runs and words:
+                    runs = _in_bytes(text, runs, words)
+                parts, end, spans, removed = [], 0, 0, 0
+                for run in runs:
+                    if run["begin"] > end or not spans:
+                        spans += 1
+                        parts.append(text[end:run["begin"]])
+                        end = run["begin"]
+                    removed += max(0, run["end"] - end)
+                    end = max(end, run["end"])
+                kept.append(b"".join([*parts, text[end:]]))
+                counts[i] = len(text), removed, spans
+            yield pa.record_batch([batch.column("row"), pa.array(kept, pa.binary()), *(pa.array(c) for c in counts.T)],
+                                  ["row", "kept", "n_bytes", "n_removed", "n_spans"])
+    return cut
