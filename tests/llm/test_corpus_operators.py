@@ -209,6 +209,21 @@ def test_languages_and_toxicity_on_held_out_texts(spark, none):
     assert language_id.identify_language(test, {}).where("lang_pred <> 'und'").count() == 0
 
 
+def test_short_texts_in_no_known_language_are_rejected(spark):
+    """Two invented languages; ties and random letters are rejected at any length, short texts in a language are not."""
+    rng = random.Random(6)
+    kinds = {"north": ["tak", "vor", "nie"], "south": ["olu", "ema", "sio"]}
+    rows = [(i, " ".join("".join(rng.choices(kinds[lang], k=3)) for _ in range(40 if i < 300 else 8)), lang)
+            for i, lang in enumerate(["north", "south"] * 200)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    languages = language_id.learn_languages(table.where("doc_id < 300"))
+    brief = language_id.identify_language(table.where("doc_id >= 300"), languages).collect()
+    assert len(brief) == 100 and all(r["lang_pred"] == r["lang"] and not r["rejected"] for r in brief)
+    noise = ["".join(rng.choices("bcdfghjpqwxyz    ", k=k)) for k in (5, 50, 300, 900) for _ in range(50)]
+    found = language_id.identify_language(spark.createDataFrame(list(enumerate(noise)), "doc_id bigint, text string"), languages)
+    assert found.where("rejected").count() >= 190
+
+
 def test_url_rules(spark):
     urls = ["http://www.Example.com/en/1", "https://m.example.com/en/2?x=1", "http://a.net/es/", "http://a.org/x",
             "http://com", "http://b.com/?q", "nothing", None, "http://xcom/en/"]

@@ -3,7 +3,7 @@
 A text compresses best with the help of text in its own language.  Each
 language has a Zstandard dictionary of raw sample text; the language whose
 dictionary makes a text smallest wins, and the result is rejected when the
-runner-up comes too close.  Only letters count: case, digits and signs say little
+runner-up comes so close that chance explains it.  Only letters count: case, digits and signs say little
 about a language and would hide the matches.
 """
 
@@ -24,6 +24,7 @@ SAMPLE_CHARS = 1000     # ... and so many characters of each
 PIECE_BYTES = 2048      # longer texts are compressed in pieces, so that the dictionary counts throughout
 LEVEL = 3
 BYTES_PER_E = 2.0       # so many bytes more make a language less likely by a factor of e
+CHANCE = 0.4            # times the root of a text's compressed size: bytes that one dictionary saves by chance matches
 UNDETERMINED = "und"
 
 
@@ -54,11 +55,12 @@ def identify_language(documents: DataFrame, languages: dict[str, bytes], min_mar
     """Add ``lang_pred``, ``score`` and ``rejected`` to every row of ``documents``; other columns stay.
 
     ``score`` (0 to 1) is the winner's likelihood among the languages.
-    ``rejected`` says that the winner saves fewer than ``min_margin`` bytes for
-    every byte of text (less the one byte to which sizes are rounded, so short
-    texts pass), or that no language could be told: a null text, one without a
-    letter, or no languages give ``und`` with score 0.  Between equal sizes the
-    first language wins.
+    ``rejected`` says that the winner saves no more bytes than chance matches may
+    (``CHANCE``; a tie is always rejected), that it saves fewer than ``min_margin``
+    bytes for every byte of text, less the one byte to which sizes are rounded, or
+    that no language could be told: a null text, one without a letter, or no
+    languages give ``und`` with score 0.  Between equal sizes the first language
+    wins.
     Columns of these names in ``documents`` are replaced.
     """
     names = list(languages)
@@ -86,7 +88,11 @@ def identify_language(documents: DataFrame, languages: dict[str, bytes], min_mar
                     order = np.argsort(sizes, kind="stable")
                     found.append(names[order[0]])
                     score[row] = 1 / np.exp((sizes[order[0]] - sizes) / BYTES_PER_E).sum()
-                    rejected[row] = len(names) > 1 and sizes[order[1]] - sizes[order[0]] + 1 < min_margin * (b - a)
+                    if len(names) > 1:
+                        saved = sizes[order[1]] - sizes[order[0]]
+                        rejected[row] = saved <= CHANCE * sizes[order[0]] ** 0.5 or saved + 1 < min_margin * (b - a)
+                    else:
+                        rejected[row] = False
             yield pa.record_batch([*(batch.column(c) for c in columns), pa.array(found, pa.string()), pa.array(score),
                                    pa.array(rejected)], [*columns, *added])
 
