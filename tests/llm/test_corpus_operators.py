@@ -161,6 +161,20 @@ def test_token_files_round_trip(spark, rows, documents, none, workdir):
     assert token_files.read_token_files(spark, f"{workdir}/none").count() == 0
 
 
+def test_names_of_added_tokens_become_tokens(spark, workdir):
+    """Texts made up for the test, with the name of a token in several places."""
+    from tokenizers import Tokenizer
+    vocabulary = resources.vocabulary_file(resources.BYTE_BPE)
+    library = Tokenizer.from_str(vocabulary.decode())
+    name = library.get_added_tokens_decoder().popitem()[1].content
+    texts = [name, f"one  {name} two", f"it{name}'s\n\n{name}{name}  ", f"{name[:5]}", f"{name[5:]} x", f"a <{name}> b 1{name}2"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    token_files.write_token_files(table, f"{workdir}/tokens", vocabulary, end_id=2)
+    found = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist()
+             for r in token_files.read_token_files(spark, f"{workdir}/tokens").collect()}
+    assert found == {i: [*library.encode(t, add_special_tokens=False).ids, 2] for i, t in enumerate(texts)}
+
+
 def test_contamination_matches_all_pairs(spark, rows, documents, none):
     items = [(i, " ".join(rows[40][1].split()[a:a + n])) for i, (a, n) in enumerate([(3, 12), (50, 60), (100, 30)])]
     items += [(8, None), (9, "a b c"), (10, prose(random.Random(1), 40))]

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -46,8 +47,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: bytes, end_id:
 
     ``tokenizer`` is the JSON of a byte-level BPE tokenizer with the usual split
     into words, numbers, signs and spaces.  ``end_id`` closes every document.
-    A null or empty text has only ``end_id``.  Special tokens' names in a text
-    are ordinary text.  Rows without ``doc_id`` come first; repeated rows are
+    A null or empty text has only ``end_id``.  The name of an added token in a text
+    becomes that token.  Rows without ``doc_id`` come first; repeated rows are
     stored each.  Other columns are ignored.
     """
     spark = documents.sparkSession
@@ -99,13 +100,20 @@ def documents_as_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 _FRAMES = "doc_id bigint, n_tokens bigint, frame binary"
 
 
-def independent_parts(block: arrays.Block) -> tuple[np.ndarray, np.ndarray]:
+def independent_parts(block: arrays.Block, added: Sequence[str] = ()) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of parts of the texts that the tokenizer encodes alike on their own.
 
     The tokenizer never merges across the borders between words, numbers, signs
     and white space.  Texts are cut at those borders that ASCII and Latin-1
-    letters make plain; what lies between may hold further borders.
+    letters make plain; what lies between may hold further borders.  Each name
+    of an ``added`` token is a part, and the text on either side ends there.
     """
+    bounds, names = block.bounds, np.zeros((0, 2), np.int64)
+    if added:
+        pattern = b"|".join(re.escape(x.encode()) for x in sorted(added, key=len, reverse=True))
+        names = np.array([x.span() for x in re.finditer(pattern, block.data.tobytes())], np.int64).reshape(-1, 2)
+        names = names[block.rows(names[:, 0]) == block.rows(names[:, 1] - 1)]
+        bounds = np.union1d(bounds, names)
     data = np.concatenate([block.data, np.zeros(1, np.uint8)])
     after = np.append(data[1:], 0)
     upper = data & 0xDF
@@ -123,9 +131,11 @@ def independent_parts(block: arrays.Block) -> tuple[np.ndarray, np.ndarray]:
                | sign[:-1] & space[1:]
                | space[:-1] & (data[:-1] != 32) & visible[1:])
     follows = visible[1:].copy()
-    follows[block.bounds[1:][block.bounds[1:] > 0] - 1] = False
+    follows[bounds[bounds > 0] - 1] = False
     cut[:-1] |= space[:-1] & follows                                          # the last space goes with what follows
-    cut[block.bounds] = True
+    for a, b in names.tolist():
+        cut[a:b] = False
+    cut[bounds] = True
     starts = np.flatnonzero(cut[:-1])
     return starts, np.append(starts[1:], len(block.data)) if len(starts) else starts
 
@@ -141,7 +151,7 @@ def _encoder(tokenizer: bytes, end_id: int, shared: tuple[bytes, int] | None):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
         from tokenizers import Tokenizer
         library = Tokenizer.from_str(tokenizer.decode())
-        library.encode_special_tokens = True
+        added = [x.content for x in library.get_added_tokens_decoder().values()]
 
         def ids_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             raw = data.tobytes()
@@ -157,7 +167,7 @@ def _encoder(tokenizer: bytes, end_id: int, shared: tuple[bytes, int] | None):
         dtype = f"<u{shared[1]}" if shared else "<u4"
         for batch in batches:
             for block in arrays.blocks(batch.column("text")):
-                ids, bounds = cache(block, *independent_parts(block))
+                ids, bounds = cache(block, *independent_parts(block, added))
                 closed = np.insert(ids, bounds[1:], end_id).astype(dtype)
                 bounds = bounds + np.arange(len(bounds))
                 yield pa.record_batch({
