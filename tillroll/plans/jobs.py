@@ -16,7 +16,10 @@ from pyspark.sql import types as PT
 
 from tillroll import schema as S
 from tillroll.operators import approx as A
+from tillroll.operators import arrivals as AR
+from tillroll.operators import baskets
 from tillroll.operators import bronze as B
+from tillroll.operators import cancellations
 from tillroll.operators import cleaning as C
 from tillroll.operators import cohorts as H
 from tillroll.operators import dashboard as D
@@ -85,6 +88,17 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.read_layer(spark, paths.bronze, S.BRONZE)
 
 
+def csv_landing_ingest(spark: SparkSession, exports: str) -> DataFrame:
+    """Store the CSV exports in the folder ``exports`` as the bronze layer; return the stored rows.
+
+    Records that do not fit are stored beside the layer, and the number of
+    invoice times that did not parse is logged.
+    """
+    paths = LY.LayerPaths(new_output_dir(spark, "csv_landing_ingest"))
+    LY.build_bronze(spark, LY.read_export(spark, exports, paths), paths)
+    return L.read_layer(spark, paths.bronze, S.BRONZE)
+
+
 def silver_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store bronze, clean it into the silver layer with its quality report; return silver."""
     paths = LY.LayerPaths(new_output_dir(spark, "silver_clean"))
@@ -288,6 +302,18 @@ def late_arrivals_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.late_arrivals_by_month(bronze_rows(spark, tables_dir, keep_landing=True))
 
 
+def landing_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AR.landing_monitor(T.read_invoice_lines(spark, tables_dir))
+
+
+def late_line_invoice_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AR.late_line_invoice_changes(bronze_rows(spark, tables_dir, keep_landing=True))
+
+
+def cancelled_line_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cancellations.cancelled_line_origins(bronze_rows(spark, tables_dir), silver_rows(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reports over gold
 
 
@@ -346,6 +372,10 @@ def top_products_per_country(spark: SparkSession, tables_dir: str, k: int = 5) -
     return R.top_products_per_country(gold_rows(spark, tables_dir), k)
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str, k: int = 5, min_invoices: int = 10) -> DataFrame:
+    return baskets.products_bought_together(gold_rows(spark, tables_dir), k, min_invoices)
+
+
 def repeat_purchase_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.repeat_purchase_cohorts(gold_rows(spark, tables_dir))
 

@@ -20,6 +20,7 @@ from tillroll.operators import features as G
 from tillroll.operators import marts as M
 from tillroll.sources import layers as L
 from tillroll.sources import tables as T
+from tillroll.sources.csv_exports import read_csv_lines
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +41,10 @@ class LayerPaths:
     def bronze(self) -> str:
         return self._p("bronze")
 
+    @property
+    def rejected_records(self) -> str:
+        return self._p("bronze_rejected")
+
     @property
     def silver(self) -> str:
         return self._p("silver")
@@ -113,6 +118,16 @@ def build_bronze(spark: SparkSession, raw: DataFrame, paths: LayerPaths) -> tupl
     return rows, unparsed
 
 
+def read_export(spark: SparkSession, csv: str, paths: LayerPaths) -> DataFrame:
+    """Raw lines of the CSV exports in ``csv``; records that do not fit are stored as text beside bronze."""
+    export = read_csv_lines(spark, csv)
+    rejected = _write_counted(export.rejected, lambda d: d.write.mode("overwrite").parquet(paths.rejected_records),
+                              lambda: spark.read.parquet(paths.rejected_records))
+    if rejected:
+        log.warning("bronze: %d records did not fit; their text is in %s", rejected, paths.rejected_records)
+    return export.lines
+
+
 def build_silver(spark: SparkSession, paths: LayerPaths, with_quarantine: bool = True,
                  with_report: bool = True, bronze: DataFrame | None = None) -> int:
     """Clean the stored bronze layer into silver; save the quality report (and quarantine).
@@ -215,7 +230,7 @@ def refresh_layers(spark: SparkSession, base: str, tables_dir: str | None = None
     rows = []
     if "bronze" in stages:
         if csv is not None:
-            raw = T.read_lines_csv(spark, csv)
+            raw = read_export(spark, csv, paths)
         elif tables_dir is not None:
             raw = T.read_invoice_lines(spark, tables_dir)
         else:

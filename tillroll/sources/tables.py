@@ -29,40 +29,3 @@ def read_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searches typed into the sales dashboard."""
     return spark.read.schema(S.LOOKUPS).parquet(table_path(tables_dir, "lookups"))
-
-
-def read_lines_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw invoice lines exported as headered CSV with the source column names.
-
-    The export names columns ``Invoice, StockCode, Description, Quantity,
-    InvoiceDate, Price, Customer ID, Country``; they are read as declared
-    types and renamed to the raw-table names, so the rest of the library sees
-    the same shape as the Parquet table (landing columns are NULL).
-    """
-    from pyspark.sql import functions as F
-    from pyspark.sql import types as T
-
-    csv_schema = T.StructType([
-        T.StructField("Invoice", T.StringType()),
-        T.StructField("StockCode", T.StringType()),
-        T.StructField("Description", T.StringType()),
-        T.StructField("Quantity", T.IntegerType()),
-        T.StructField("InvoiceDate", T.StringType()),
-        T.StructField("Price", T.DoubleType()),
-        T.StructField("Customer ID", T.DoubleType()),
-        T.StructField("Country", T.StringType()),
-    ])
-    # A quote within a text is doubled, as spreadsheets write it.
-    raw = spark.read.schema(csv_schema).csv(path, header=True, mode="PERMISSIVE", escape='"')
-    return raw.select(
-        F.col("Invoice").alias("invoice"),
-        F.col("StockCode").alias("stock_code"),
-        F.col("Description").alias("description"),
-        F.col("Quantity").alias("quantity"),
-        F.col("InvoiceDate").alias("invoice_date"),
-        F.col("Price").alias("price"),
-        F.col("`Customer ID`").cast("bigint").alias("customer_id"),
-        F.col("Country").alias("country"),
-        F.lit(None).cast("timestamp").alias("arrived_at"),
-        F.lit(None).cast("string").alias("source_file"),
-    )
