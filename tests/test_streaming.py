@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import EDGE_LINES
-from tests.support import as_multiset, close_rows
+from tests.support import as_multiset, close_rows, data_dir, duck
 from tillroll import schema as S
 from tillroll.operators import cleaning as C
 from tillroll.operators import dashboard as D
@@ -15,8 +15,10 @@ from tillroll.operators import features as G
 from tillroll.operators import marts as M
 from tillroll.operators.bronze import to_bronze
 from tillroll.streaming import cleaning as SC
+from tillroll.streaming import compaction, jobs, monthly
 from tillroll.streaming import landing as SL
-from tillroll.streaming import monthly
+from tillroll.streaming.jobs import streaming_reference_sql
+from tillroll.streaming.tables import StreamTable
 
 DAY = datetime.datetime(2011, 3, 1)
 
@@ -82,7 +84,7 @@ def test_restart_and_replay_add_nothing_twice(spark, workdir):
     SC.run_cleaning(spark, landing, workdir + "/out", max_files=1)   # replay: nothing new
     check(spark, workdir + "/out", LANDINGS)
     counts = SC.read_batch_counts(spark, workdir + "/out")
-    assert counts.where(F.col("stage") == "row rules").agg(F.sum("rows")).first()[0] == sum(map(len, LANDINGS))
+    assert counts.where(F.col("stage") == SC.ROW_RULES).agg(F.sum("rows")).first()[0] == sum(map(len, LANDINGS))
 
 
 def test_landing_to_bronze_is_exactly_once(spark, workdir):
@@ -109,17 +111,74 @@ def test_hourly_windows(spark, workdir):
     assert close_rows(got.collect(), want.collect())
 
 
-def test_stream_silver_to_file_sink(spark, workdir):
-    landing = workdir + "/landing"
+def month_files(spark, base):
+    rows = SC.tables(spark, base)["silver"].read().groupBy("year", "month").agg(
+        F.count("*").alias("rows"), F.count_distinct("_file").alias("files"))
+    return {(r["year"], r["month"]): (r["rows"], r["files"]) for r in rows.collect()}
+
+
+def test_compaction_changes_no_line_and_the_stream_goes_on(spark, workdir):
+    landing, out = workdir + "/landing", workdir + "/out"
+    land(spark, landing, LANDINGS[:3])
+    SC.run_cleaning(spark, landing, out, max_files=1)
+    before = month_files(spark, out)
+    report = compaction.compact_stream(spark, out, rows_per_file=2).collect()
+    assert {(r["year"], r["month"]): (r["rows"], r["files_before"]) for r in report} == before and (None, None) in before
+    assert all(r["unchanged"] and r["files_after"] == -(-r["rows"] // 2) for r in report)
+    assert month_files(spark, out) == {(r["year"], r["month"]): (r["rows"], r["files_after"]) for r in report}
+    check(spark, out, LANDINGS[:3])
+    again = compaction.compact_stream(spark, out, rows_per_file=2).collect()
+    assert all(r["unchanged"] and r["files_before"] == r["files_after"] for r in again) and len(again) == len(report)
+    land(spark, landing, LANDINGS)
+    SC.run_cleaning(spark, landing, out, max_files=1)
+    check(spark, out, LANDINGS)
+    compaction.compact_stream(spark, out)
+    check(spark, out, LANDINGS)
+    assert all(files == 1 for _, files in month_files(spark, out).values())
+
+
+def test_interrupted_compaction_loses_and_repeats_nothing(spark, workdir, monkeypatch):
+    landing, out = workdir + "/landing", workdir + "/out"
+    land(spark, landing, LANDINGS)
+    SC.run_cleaning(spark, landing, out, max_files=2)
+    publish = StreamTable.publish
+    for step in (0, 1, 1):  # stop before each of the three manifests
+        def stop(table, *args, left=[step]):
+            if not left[0]:
+                raise KeyboardInterrupt
+            left[0] -= 1
+            publish(table, *args)
+        monkeypatch.setattr(StreamTable, "publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            compaction.compact_stream(spark, out)
+        check(spark, out, LANDINGS)
+    monkeypatch.setattr(StreamTable, "publish", publish)
+    assert all(r["unchanged"] for r in compaction.compact_stream(spark, out).collect())
+    check(spark, out, LANDINGS)
+
+
+def test_interrupted_batches_are_stored_once(spark, workdir, monkeypatch):
+    landing, out = workdir + "/landing", workdir + "/out"
     land(spark, landing, LANDINGS)
-    silver = SC.stream_silver(SL.stream_bronze(spark, landing, max_files=1))
-    writer = silver.writeStream.format("parquet").outputMode("append").option("path", workdir + "/silver")
-    SL.run_query(writer, workdir + "/chk")
-    _, want = batch_truth(spark, LANDINGS)
-    got = spark.read.schema(S.SILVER).parquet(workdir + "/silver")
-    assert as_multiset(got.collect()) == as_multiset(want.collect())
-    gold = SC.stream_gold(SC.stream_silver(SL.stream_bronze(spark, landing)))
-    assert gold.isStreaming and gold.columns == SC.STREAM_GOLD_COLUMNS
+    write, calls = StreamTable.write, []
+
+    def fail_at_times(table, df, batch_id):
+        calls.append(batch_id)
+        if len(calls) in (2, 9):
+            raise RuntimeError("made up for the test")
+        write(table, df, batch_id)
+    monkeypatch.setattr(StreamTable, "write", fail_at_times)
+    for _ in range(2):
+        with pytest.raises(Exception, match="made up for the test"):
+            SC.run_cleaning(spark, landing, out, max_files=1)
+    SC.run_cleaning(spark, landing, out, max_files=1)
+    check(spark, out, LANDINGS)
+
+
+@pytest.mark.parametrize("name", streaming_reference_sql())
+def test_streaming_job_matches_sql(spark, name):
+    folder = data_dir("sf0.001")
+    assert close_rows(getattr(jobs, name)(spark, folder).collect(), duck(folder).sql(streaming_reference_sql()[name]).fetchall())
 
 
 def test_readers_before_any_line_passed(spark, workdir):

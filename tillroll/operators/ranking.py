@@ -21,8 +21,8 @@ from tillroll.session import shared_dir
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",
-                      partition_by: Sequence[str] = (), count_name: str | None = None) -> DataFrame:
-    """Add ``name`` = 1, 2, 3 ... in ``order`` (within each ``partition_by`` group).
+                      partition_by: Sequence[str] = (), count_name: str | None = None, kind: str = "int") -> DataFrame:
+    """Add ``name`` = 1, 2, 3 ... in ``order`` (within each ``partition_by`` group) as an integer of type ``kind``.
 
     ``order`` must be a total order (end it with a unique key) for the
     numbering to be deterministic.  ``count_name`` also adds the size of the
@@ -47,7 +47,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
         # One row per sorted partition: bounded by the partition count.
         per_slice = F.broadcast(per_slice)
     out = stable.join(per_slice, ["_pid", *partition_by], "inner")
-    out = out.withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int"))
+    out = out.withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast(kind))
     if count_name:
         out = out.withColumn(count_name, F.col("_total").cast("bigint"))
     return out.drop("_pid", "_mid", "_n", "_first", "_offset", "_total")

@@ -3,7 +3,7 @@
 A logistic regression learns from the past: at several earlier dates, what was
 known of every customer by then, and whether the customer bought in the time
 after.  The same facts as of today then give the chance for the time ahead.
-Customers' purchases are reduced to one row a day before anything else.
+Lines are reduced to one row for every time a customer bought before anything else.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +31,12 @@ def repurchase_prediction(gold: DataFrame, as_of: datetime | None = None) -> Dat
     before it are learned from; later ones show in ``bought`` alone.  Without a single
     customer who did and one who did not buy again in the past, everyone gets the same chance.
     """
-    days = stored(gold.where("NOT is_return AND invoice_ts IS NOT NULL AND customer_id IS NOT NULL")
-                  .groupBy("customer_id", F.date_trunc("minute", "invoice_ts").alias("at"))
-                  .agg(F.min("invoice_ts").alias("first_ts"), F.max("invoice_ts").alias("last_ts"),
-                       F.sum("revenue").alias("revenue")), "purchases")
+    purchases = stored(gold.where("NOT is_return AND invoice_ts IS NOT NULL AND customer_id IS NOT NULL")
+                       .groupBy("customer_id", "invoice_ts").agg(F.sum("revenue").alias("revenue")), "purchases")
     if as_of is None:
-        latest = days.agg(F.max("last_ts")).first()[0]
-        as_of = (latest or datetime(1970, 1, 1)) - HORIZON
-    past = days.where(F.col("last_ts") < F.lit(as_of))
+        latest = purchases.agg(F.max("invoice_ts")).first()[0]
+        as_of = (latest or datetime(1970, 4, 1)) - HORIZON
+    past = purchases.where(F.col("invoice_ts") < F.lit(as_of))
     examples = stored(facts_at(past, [as_of - HORIZON * k for k in range(1, PAST_DATES + 1)]), "examples")
     now = facts_at(past, [as_of]).drop("bought")
 
@@ -48,26 +45,26 @@ def repurchase_prediction(gold: DataFrame, as_of: datetime | None = None) -> Dat
         vectors = VectorAssembler(inputCols=FACTS, outputCol="facts")
         model = LogisticRegression(featuresCol="facts", labelCol="label", regParam=0.001).fit(
             vectors.transform(examples.withColumn("label", F.col("bought").cast("double"))))
-        scored = model.transform(vectors.transform(now)).withColumn("probability", vector_to_array("probability")[1])
+        odds = sum((F.lit(float(w)) * F.col(name) for name, w in zip(FACTS, model.coefficients)), F.lit(float(model.intercept)))
+        scored = now.withColumn("probability", 1 / (1 + F.exp(-odds)))
     else:
         scored = now.withColumn("probability", F.lit((seen["bought"] + PRIOR / 2) / (seen["n"] + PRIOR)))
 
-    after = days.where(F.col("last_ts").between(F.lit(as_of), F.lit(as_of + HORIZON))
-                       | F.col("first_ts").between(F.lit(as_of), F.lit(as_of + HORIZON))).select("customer_id").distinct()
+    after = purchases.where(F.col("invoice_ts").between(F.lit(as_of), F.lit(as_of + HORIZON))).select("customer_id").distinct()
     return scored.join(after.withColumn("bought", F.lit(True)), "customer_id", "left").select(
         "customer_id", "probability", F.coalesce("bought", F.lit(False)).alias("bought"))
 
 
-def facts_at(days: DataFrame, dates: list[datetime]) -> DataFrame:
+def facts_at(purchases: DataFrame, dates: list[datetime]) -> DataFrame:
     """What was known of each customer at each of ``dates``, and whether a purchase followed within the horizon."""
     at = F.explode(F.array(*[F.lit(d) for d in dates])).alias("date")
-    age = (F.unix_micros("date") - F.unix_micros("last_ts")) / 86_400_000_000
-    rows = days.select("*", at).withColumn("age", age)
+    age = (F.unix_micros("date") - F.unix_micros("invoice_ts")) / 86_400_000_000
+    rows = purchases.select("*", at).withColumn("age", age)
     before = F.col("age") > 0
     known = rows.groupBy("customer_id", "date").agg(
         F.min(F.when(before, F.col("age"))).alias("last"), F.max(F.when(before, F.col("age"))).alias("first"),
-        F.count_distinct(F.when(before, F.to_date("at"))).alias("visits"),
-        *[F.count_distinct(F.when(before & (F.col("age") <= d), F.to_date("at"))).alias(f"visits_{d}") for d in RECENT],
+        F.count_distinct(F.when(before, F.to_date("invoice_ts"))).alias("visits"),
+        *[F.count_distinct(F.when(before & (F.col("age") <= d), F.to_date("invoice_ts"))).alias(f"visits_{d}") for d in RECENT],
         F.sum(F.when(before, F.col("revenue"))).alias("spent"),
         F.bool_or(~before & (F.col("age") >= -HORIZON.days)).alias("bought")).where("last IS NOT NULL")
     pace = (F.col("first") - F.col("last") + HORIZON.days) / F.col("visits")  # days from one visit to the next

@@ -10,6 +10,8 @@ read back from storage.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as PT
@@ -23,11 +25,13 @@ from tillroll.operators import cancellations
 from tillroll.operators import cleaning as C
 from tillroll.operators import cohorts as H
 from tillroll.operators import dashboard as D
+from tillroll.operators import demand
 from tillroll.operators import features as G
 from tillroll.operators import lookups as K
 from tillroll.operators import marts as M
 from tillroll.operators import profiling as P
 from tillroll.operators import reports as R
+from tillroll.operators import repurchase
 from tillroll.plans import layers as LY
 from tillroll.plans.store import stored_layers
 from tillroll.session import new_output_dir, stored
@@ -376,6 +380,14 @@ def products_bought_together(spark: SparkSession, tables_dir: str, k: int = 5, m
     return baskets.products_bought_together(gold_rows(spark, tables_dir), k, min_invoices)
 
 
+def repurchase_prediction(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
+    return repurchase.repurchase_prediction(gold_rows(spark, tables_dir), as_of)
+
+
+def product_demand_forecast(spark: SparkSession, tables_dir: str, year: int | None = None, month: int | None = None) -> DataFrame:
+    return demand.product_demand_forecast(gold_rows(spark, tables_dir), year, month)
+
+
 def repeat_purchase_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.repeat_purchase_cohorts(gold_rows(spark, tables_dir))
 

@@ -1,19 +1,8 @@
 """Incremental processing of landing files with Structured Streaming.
 
-Raw lines arrive as files in a landing folder.  Two streaming queries read
-it, each with its own checkpoint:
-
-* the **cleaning** query applies the row rules, removes duplicates across
-  all batches with Spark's state store (``dropDuplicates`` without a
-  watermark, so no line is dropped for arriving late), and in
-  ``foreachBatch`` writes, under ``batch_id=<n>``, the new cleaned lines, their
-  gold features and small mergeable partial aggregates (per invoice and per
-  invoice-hour) plus the batch's rule counts;
-* the **row-count** query counts, per batch, the rows each row-level rule
-  removes.
-
-Every per-batch write overwrites its own ``batch_id=<n>`` folder, so a batch
-replayed after a failure replaces rather than adds.  Readers merge the
-per-batch partials into the current state (merge on read): invoice headers
-upserted by invoice, basket sizes, the quality report, hourly windows.
+Raw lines arrive as files in a landing folder.  The cleaning stream applies the
+rules to each batch, compares it with the stored lines of the months it touches, so
+that a line which comes again is not stored again, and keeps cleaned lines, sums
+by invoice and hour, and counts by rule.  A batch that is repeated after a failure adds
+nothing twice.  Compaction merges what many batches have left, while the stream goes on.
 """

@@ -1,73 +1,55 @@
-"""The cleaning stream and the readers that merge its per-batch output.
+"""The cleaning stream and the readers of what it stores.
 
-Layout under one output folder::
+Layout under one output folder; each is a ``StreamTable``::
 
-    checkpoints/cleaning, checkpoints/row_counts
-    silver/batch_id=<n>/year=/month=/      new cleaned lines of batch n
-    gold/batch_id=<n>/                     the same lines with row-level gold features
-    invoice_parts/batch_id=<n>/            per invoice: earliest-line struct, lines, revenue
-    hour_parts/batch_id=<n>/               per (hour window, invoice): lines, revenue
-    group_counts/batch_id=<n>/             kept copies by rule (outlier, no description, silver)
-    row_counts/batch_id=<n>/               rows by first failing row rule, or 'passing'
+    silver/          new cleaned lines, by year and month
+    set_aside/       the kept copies that rule 5 or 6 removes, by year and month
+    invoice_parts/   per invoice: earliest-line struct, lines, revenue
+    hour_parts/      per (hour window, invoice): lines, revenue
+    counts/          rows by first failing row rule, or 'passing'; kept copies by rule, or 'silver'
+    checkpoints/cleaning
+
+Copies of a line share its invoice time, so a batch is compared with the stored
+lines of just those months that it touches.  There is no state beside the stored
+lines, and no line is dropped for coming late.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll import schema as S
 from tillroll.functions.columns import exact_sum, first_by_earliest
 from tillroll.operators import cleaning as C
 from tillroll.operators import features as G
-from tillroll.operators.bronze import to_bronze
 from tillroll.operators.marts import HEADER_FIELDS
-from tillroll.sources.layers import PARTITION_COLUMNS, read_parts
-from tillroll.streaming.landing import read_landing, run_query
+from tillroll.sources.layers import PARTITION_COLUMNS
+from tillroll.streaming.landing import run_query, stream_bronze
+from tillroll.streaming.tables import StreamTable
 
 PASSING = "passing"
+ROW_RULES, KEPT_COPIES = "row rules", "kept copies"
 STREAM_GOLD_COLUMNS = S.SILVER_COLUMNS + ["revenue", "hour", "day_of_week", "day_name", "month_name"]
+SET_ASIDE = StructType(S.BRONZE.fields + [StructField("rule", StringType())])
 
 
-@dataclass(frozen=True)
-class StreamPaths:
-    """Folders of one cleaning stream deployment."""
-
-    base: str
-
-    def _p(self, name: str) -> str:
-        return self.base.rstrip("/") + "/" + name
-
-    def checkpoint(self, name: str) -> str:
-        return self._p(f"checkpoints/{name}")
+def tables(spark: SparkSession, base: str) -> dict[str, StreamTable]:
+    """The tables of the stream that stores under ``base``."""
+    silver = spark.createDataFrame([], S.SILVER)
+    empty = {"silver": (silver, PARTITION_COLUMNS), "set_aside": (spark.createDataFrame([], SET_ASIDE), PARTITION_COLUMNS),
+             "invoice_parts": (_invoice_parts(stream_gold(silver)), ()), "hour_parts": (_hour_parts(stream_gold(silver)), ()),
+             "counts": (spark.createDataFrame([], "batch bigint, stage string, rule string, rows bigint"), ())}
+    return {name: StreamTable(spark, f"{base.rstrip('/')}/{name}", df, by) for name, (df, by) in empty.items()}
 
-    def __getattr__(self, name: str) -> str:
-        if name in ("silver", "gold", "invoice_parts", "hour_parts", "group_counts", "row_counts", "bronze"):
-            return self._p(name)
-        raise AttributeError(name)
 
-
-def _overwrite(df: DataFrame, path: str, batch_id: int, partition_by: tuple = ()) -> None:
-    """Replace this batch's folder, so replaying batch ``batch_id`` never adds rows."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
-
-
-def stream_silver(bronze_stream: DataFrame, threshold: int = C.OUTLIER_THRESHOLD,
-                  prefix: str = C.CANCEL_PREFIX) -> DataFrame:
-    """Cleaned lines of a bronze stream, duplicates removed across all batches.
-
-    A streaming DataFrame for any append sink; the dedup keeps one state
-    entry per distinct line that passes the row rules.
-    """
-    passing = (bronze_stream.where(C.has_customer() & C.not_cancelled(prefix) & C.valid_price())
-                            .dropDuplicates(S.BRONZE_COLUMNS))
-    return C.flag_returns(passing.where(C.within_quantity(threshold) & C.has_description())).select(*S.SILVER_COLUMNS)
+def stream_silver(bronze_stream: DataFrame, base: str, threshold: int = C.OUTLIER_THRESHOLD,
+                  prefix: str = C.CANCEL_PREFIX) -> DataStreamWriter:
+    """Clean a bronze stream into the tables under ``base``; the writer still needs a checkpoint and a trigger."""
+    return bronze_stream.writeStream.outputMode("append").foreachBatch(
+        lambda batch, batch_id: _write_batch(batch, batch_id, base, threshold, prefix))
 
 
 def stream_gold(silver_stream: DataFrame) -> DataFrame:
@@ -89,102 +71,89 @@ def _hour_parts(gold: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"), exact_sum("revenue").alias("revenue")))
 
 
-def _write_cleaning_batch(paths: StreamPaths, threshold: int):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Persist first: the batch comes out of the stateful dedup and is used several times.
-        kept = batch.withColumn("_rule", C.kept_copy_rule(threshold)).persist()
-        try:
-            if kept.isEmpty():
-                return
-            counts = kept.groupBy(F.coalesce("_rule", F.lit("silver")).alias("rule")).agg(
-                F.count(F.lit(1)).alias("rows"))
-            _overwrite(counts, paths.group_counts, batch_id)
-            silver = C.flag_returns(kept.where(F.col("_rule").isNull()).select(*S.BRONZE_COLUMNS))
-            _overwrite(silver.select(*S.SILVER_COLUMNS), paths.silver, batch_id, PARTITION_COLUMNS)
-            gold = stream_gold(silver)
-            _overwrite(gold, paths.gold, batch_id)
-            _overwrite(_invoice_parts(gold), paths.invoice_parts, batch_id)
-            _overwrite(_hour_parts(gold), paths.hour_parts, batch_id)
-        finally:
-            kept.unpersist()
-    return write
-
-
-def _write_row_counts(paths: StreamPaths, prefix: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        counts = (batch.withColumn("rule", F.coalesce(C.first_row_rule(prefix), F.lit(PASSING)))
-                       .groupBy("rule").agg(F.count(F.lit(1)).alias("rows")))
-        _overwrite(counts, paths.row_counts, batch_id)
-    return write
+def merged_invoice_parts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("invoice_id").agg(
+        F.min("first").alias("first"), F.sum("lines").alias("lines"), exact_sum("revenue").alias("revenue"))
+
+
+def merged_hour_parts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("window_start", "invoice_id").agg(F.sum("lines").alias("lines"), exact_sum("revenue").alias("revenue"))
+
+
+def _write_batch(batch: DataFrame, batch_id: int, base: str, threshold: int, prefix: str) -> None:
+    """Store what a batch adds.  Cleaned lines come last: where they are stored, the batch is done."""
+    out = tables(batch.sparkSession, base)
+    if out["silver"].holds(batch_id):
+        return
+    lines = batch.select(*S.BRONZE_COLUMNS, C.first_row_rule(prefix).alias("rule")).persist()
+    fresh = None
+    try:
+        by_rule = lines.groupBy("year", "month", "rule").agg(F.count("*").alias("rows")).collect()  # a few rows a month
+        months = {(r["year"], r["month"]) for r in by_rule if r["rule"] is None}
+        fresh = _new_lines(lines.where("rule IS NULL").select(*S.BRONZE_COLUMNS), months, out, batch_id).withColumn(
+            "rule", C.kept_copy_rule(threshold)).persist()
+        silver = C.flag_returns(fresh.where("rule IS NULL"))
+        gold = stream_gold(silver)
+        out["set_aside"].write(fresh.where("rule IS NOT NULL"), batch_id)
+        out["invoice_parts"].write(_invoice_parts(gold), batch_id)
+        out["hour_parts"].write(_hour_parts(gold), batch_id)
+        counts = [(stage, df.groupBy(F.coalesce("rule", F.lit(rest)).alias("rule")).agg(F.count("*").alias("rows")))
+                  for stage, df, rest in ((ROW_RULES, lines, PASSING), (KEPT_COPIES, fresh, "silver"))]
+        out["counts"].write(counts[0][1].withColumn("stage", F.lit(counts[0][0])).unionByName(
+            counts[1][1].withColumn("stage", F.lit(counts[1][0]))).withColumn("batch", F.lit(int(batch_id)).cast("bigint")).coalesce(1),
+            batch_id)
+        out["silver"].write(silver, batch_id)
+    finally:
+        for df in (fresh, lines):
+            if df is not None:
+                df.unpersist()
+
+
+def _new_lines(passing: DataFrame, months: set[tuple], out: dict[str, StreamTable], batch_id: int) -> DataFrame:
+    """Distinct lines of a batch that no earlier batch has stored; only ``months`` are compared."""
+    def touched(df: DataFrame) -> DataFrame:
+        dated = sorted(f"year = {y} AND month = {m}" for y, m in months if y is not None)
+        undated = ["year IS NULL"] if any(y is None for y, _ in months) else []
+        return df.where(" OR ".join(f"({x})" for x in dated + undated) or "false").select(*S.BRONZE_COLUMNS)
+
+    known = touched(out["silver"].read(batch_id - 1)).unionByName(touched(out["set_aside"].read(batch_id - 1))).alias("k")
+    same = [F.col(f"b.{c}").eqNullSafe(F.col(f"k.{c}")) for c in S.BRONZE_COLUMNS]
+    return passing.distinct().alias("b").join(known, same, "left_anti")
 
 
 def run_cleaning(spark: SparkSession, source: str, base: str, max_files: int | None = None,
-                 threshold: int = C.OUTLIER_THRESHOLD, prefix: str = C.CANCEL_PREFIX) -> list[StreamingQuery]:
-    """Process every landing file not yet taken: clean, dedup across batches, write partials.
-
-    Rows passing the row rules are deduplicated on the bronze columns with
-    the state store (one entry per distinct line, spread over the shuffle
-    partitions by key hash and checkpointed).  Only rows that pass rules 1-3
-    reach the state; rules 5 and 6 are applied to the kept copy.
-    """
-    paths = StreamPaths(base)
-    bronze = to_bronze(read_landing(spark, source, max_files))
-    passing = (bronze.where(C.has_customer() & C.not_cancelled(prefix) & C.valid_price())
-                     .dropDuplicates(S.BRONZE_COLUMNS))
-    cleaning = run_query(passing.writeStream.outputMode("append")
-                         .foreachBatch(_write_cleaning_batch(paths, threshold)),
-                         paths.checkpoint("cleaning"))
-    row_counts = run_query(to_bronze(read_landing(spark, source, max_files)).writeStream
-                           .outputMode("append").foreachBatch(_write_row_counts(paths, prefix)),
-                           paths.checkpoint("row_counts"))
-    return [cleaning, row_counts]
-
-
-def _empty_silver(spark: SparkSession) -> DataFrame:
-    """What the stream has stored before any line passed."""
-    return spark.createDataFrame([], S.SILVER).select(*S.SILVER_COLUMNS)
-
-
-def _parts(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
-    return read_parts(spark, path, empty.withColumn("batch_id", F.lit(0)))
+                 threshold: int = C.OUTLIER_THRESHOLD, prefix: str = C.CANCEL_PREFIX) -> StreamingQuery:
+    """Clean every landing file that was not taken yet and store the results under ``base``."""
+    return run_query(stream_silver(stream_bronze(spark, source, max_files), base, threshold, prefix),
+                     f"{base.rstrip('/')}/checkpoints/cleaning")
 
 
 def read_silver(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned lines of the whole stream."""
-    return S.conform(_parts(spark, StreamPaths(base).silver, _empty_silver(spark)), S.SILVER)
+    return S.conform(tables(spark, base)["silver"].read(), S.SILVER)
 
 
 def read_invoice_headers(spark: SparkSession, base: str) -> DataFrame:
-    """Current invoice headers: per-batch partials merged per invoice (upsert on read)."""
-    parts = _parts(spark, StreamPaths(base).invoice_parts, _invoice_parts(stream_gold(_empty_silver(spark))))
-    merged = parts.groupBy("invoice_id").agg(
-        F.min("first").alias("first"), F.sum("lines").alias("total_items"), exact_sum("revenue").alias("total_revenue"))
+    """Current invoice headers: what merged folders and later batches hold, put together by invoice."""
+    merged = merged_invoice_parts(tables(spark, base)["invoice_parts"].read())
     return merged.select(
         "invoice_id", F.col("first.customer_id").alias("customer_id"), F.col("first.country").alias("country"),
         F.col("first.invoice_ts").alias("invoice_date"), F.col("first.year").alias("year"),
         F.col("first.month").alias("month"), F.col("first.hour").alias("hour"),
-        F.col("first.day_name").alias("day_name"), F.col("total_items").cast("bigint").alias("total_items"),
-        "total_revenue")
+        F.col("first.day_name").alias("day_name"), F.col("lines").cast("bigint").alias("total_items"),
+        F.col("revenue").alias("total_revenue"))
 
 
 def read_gold(spark: SparkSession, base: str) -> DataFrame:
     """Stream gold lines with ``basket_size`` counted over every batch of the invoice."""
-    paths = StreamPaths(base)
-    empty = stream_gold(_empty_silver(spark))
-    gold = _parts(spark, paths.gold, empty).drop("batch_id")
-    sizes = (_parts(spark, paths.invoice_parts, _invoice_parts(empty)).groupBy("invoice_id")
-                  .agg(F.sum("lines").cast("bigint").alias("basket_size")))
-    return gold.join(sizes, "invoice_id", "left").select(*STREAM_GOLD_COLUMNS, "basket_size")
+    sizes = (tables(spark, base)["invoice_parts"].read().groupBy("invoice_id")
+             .agg(F.sum("lines").cast("bigint").alias("basket_size")))
+    return stream_gold(read_silver(spark, base)).join(sizes, "invoice_id", "left").select(*STREAM_GOLD_COLUMNS, "basket_size")
 
 
 def read_hourly_windows(spark: SparkSession, base: str) -> DataFrame:
     """Per one-hour window: lines, distinct invoices, net revenue."""
-    parts = _parts(spark, StreamPaths(base).hour_parts, _hour_parts(stream_gold(_empty_silver(spark))))
-    per_invoice = parts.groupBy("window_start", "invoice_id").agg(
-        F.sum("lines").alias("lines"), exact_sum("revenue").alias("revenue"))
-    return (per_invoice.groupBy("window_start")
+    return (merged_hour_parts(tables(spark, base)["hour_parts"].read()).groupBy("window_start")
             .agg(F.sum("lines").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("invoices"),
                  exact_sum("revenue").alias("revenue"))
             .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
@@ -194,11 +163,8 @@ def read_hourly_windows(spark: SparkSession, base: str) -> DataFrame:
 
 def read_batch_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per batch and rule: rows the row rules removed, rows passing, and kept copies by rule."""
-    paths = StreamPaths(base)
-    empty = spark.createDataFrame([], "rule string, rows bigint")
-    rows = _parts(spark, paths.row_counts, empty).withColumn("stage", F.lit("row rules"))
-    groups = _parts(spark, paths.group_counts, empty).withColumn("stage", F.lit("kept copies"))
-    return rows.unionByName(groups).select("batch_id", "stage", "rule", "rows").orderBy("batch_id", "stage", "rule")
+    return tables(spark, base)["counts"].read().select(
+        F.col("batch").alias("batch_id"), "stage", "rule", "rows").orderBy("batch_id", "stage", "rule")
 
 
 def read_quality_report(spark: SparkSession, base: str) -> DataFrame:
@@ -216,14 +182,13 @@ def read_quality_report(spark: SparkSession, base: str) -> DataFrame:
         return F.coalesce(F.sum(F.when(cond, F.col("rows"))), F.lit(0)).cast("bigint")
 
     row = counts.agg(
-        total("row rules").alias("bronze"),
-        total("row rules", C.RULE_NAMES[0]).alias("r1"),
-        total("row rules", C.RULE_NAMES[1]).alias("r2"),
-        total("row rules", C.RULE_NAMES[2]).alias("r3"),
-        (total("row rules", PASSING) - total("kept copies")).alias("r4"),
-        total("kept copies", C.RULE_NAMES[4]).alias("r5"),
-        total("kept copies", C.RULE_NAMES[5]).alias("r6"),
-        total("kept copies", "silver").alias("silver"),
+        total(ROW_RULES).alias("bronze"),
+        total(ROW_RULES, C.RULE_NAMES[0]).alias("r1"),
+        total(ROW_RULES, C.RULE_NAMES[1]).alias("r2"),
+        total(ROW_RULES, C.RULE_NAMES[2]).alias("r3"),
+        (total(ROW_RULES, PASSING) - total(KEPT_COPIES)).alias("r4"),
+        total(KEPT_COPIES, C.RULE_NAMES[4]).alias("r5"),
+        total(KEPT_COPIES, C.RULE_NAMES[5]).alias("r6"),
+        total(KEPT_COPIES, "silver").alias("silver"),
     )
     return C.report_rows(row)
-

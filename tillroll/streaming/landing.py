@@ -27,6 +27,11 @@ def read_landing(spark: SparkSession, source: str, max_files: int | None = None)
     return reader.parquet(source)
 
 
+def lay_out_landing(raw: DataFrame, target: str, files: int) -> None:
+    """Write stored raw lines as landing files, to load the past through a stream; a source file stays in one piece."""
+    raw.repartition(files, "source_file").write.parquet(target)
+
+
 def stream_bronze(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """Newly landed lines typed as bronze rows, as a streaming DataFrame for any sink."""
     return to_bronze(read_landing(spark, source, max_files))
