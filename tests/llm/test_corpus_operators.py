@@ -80,9 +80,9 @@ def test_large_buckets_and_blocks_lose_no_link(spark, rows, monkeypatch):
                                          spark.createDataFrame([], SCHEMA))
 
 
-@pytest.mark.parametrize("large_group", [1500, 1])
-def test_repeated_text_matches_brute_force(rows, documents, none, monkeypatch, large_group):
-    monkeypatch.setattr(repeated_text, "LARGE_GROUP", large_group)
+@pytest.mark.parametrize("crowd", [1500, 1])
+def test_repeated_text_matches_brute_force(rows, documents, none, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_text, "CROWD", crowd)
     texts = [(r[0], (r[1] or "").encode()) for r in rows + [rows[0]]]
     counts = collections.Counter(t[i:i + 400] for _, t in texts for i in range(len(t) - 399))
     want = []
@@ -98,10 +98,10 @@ def test_repeated_text_matches_brute_force(rows, documents, none, monkeypatch, l
     assert repeated_text.remove_repeated_text(none).count() == 0
 
 
-@pytest.mark.parametrize("large_group", [1500, 1])
-def test_repeated_passages_match_brute_force(spark, rows, none, monkeypatch, large_group):
+@pytest.mark.parametrize("crowd", [1500, 1])
+def test_repeated_passages_match_brute_force(spark, rows, none, monkeypatch, crowd):
     """Shared passages of 50 and of 51 short words, between other texts and with other white space."""
-    monkeypatch.setattr(repeated_text, "LARGE_GROUP", large_group)
+    monkeypatch.setattr(repeated_text, "CROWD", crowd)
     rng = random.Random(3)
     brief, enough = (" ".join(rng.choices("abcdefghijklmnop", k=k)) for k in (50, 51))
     han = "".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(60))

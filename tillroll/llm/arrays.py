@@ -111,10 +111,11 @@ class HashIndex:
 
 
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Cut a string array into blocks of at most ``limit`` bytes (or one longer text). Null is empty."""
+    """Cut an array of strings or bytes into blocks of at most ``limit`` bytes (or one longer text). Null is empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    kind = pa.large_binary() if pa.types.is_binary(texts.type) or pa.types.is_large_binary(texts.type) else pa.large_string()
+    texts = pc.fill_null(texts.cast(kind), pa.scalar(b"", kind) if kind == pa.large_binary() else "")
     n = len(texts)
     if not n:
         return

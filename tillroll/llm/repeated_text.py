@@ -14,6 +14,11 @@ match lengths at the ends of the runs only.  Matching statistics stream from
 there: one letter on, the longest match is one letter shorter, until the next
 run end.  Windows whose match is long enough are repeated.
 
+A line that thousands of texts share makes a crowded anchor: all its surroundings
+would go into one index.  Those surroundings are then taken as texts of their own and
+treated in the same way, except that strings which many of them have are
+anchors only where there is no other.  What is left together is more and more alike.
+
 Passages can also be measured in words.  Each word then becomes a code of fixed
 length, and strings of that many codes are sought in the same way.
 """
@@ -34,7 +39,10 @@ from tillroll.session import stored
 
 ANCHOR = 32              # bytes of the strings that may be anchors
 INDEX_BYTES = 400_000    # text that is indexed at a time
-LARGE_GROUP = 1500       # stretches with one anchor, beyond which their windows are counted one by one
+CROWD = 1500             # stretches with one anchor that are indexed together; more get new anchors
+COMMON = 16              # a string in one of so many stretches of a crowded anchor is common ...
+MOST_COMMON = 200_000    # ... if it is among so many that are in the most stretches
+DEEPEST = 12             # times that a stretch gets a new anchor
 CODE = 5                 # ASCII characters that stand for a word: 35 bits of its hash
 
 
@@ -58,21 +66,22 @@ def remove_repeated_passages(documents: DataFrame, words: int = 51) -> DataFrame
     space between them is not.  That after a passage goes with it.  The columns are those of
     ``remove_repeated_text``, and copies, null texts and overlaps are treated alike.
     """
-    coded = _keyed(documents).mapInArrow(_coded, "text string, text_key bigint")
-    return _without(documents, _repeated_runs(coded, CODE * words, CODE), _cut(words))
+    coded = _keyed(documents).mapInArrow(_coded, "text binary, text_key bigint")
+    return _without(documents, _repeated_runs(coded, CODE * words), _cut(words))
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
-    return documents.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    text = F.coalesce("text", F.lit(""))
+    return documents.select(text.cast("binary").alias("text"), F.xxhash64(text).alias("text_key"))
 
 
-def _repeated_runs(texts: DataFrame, length: int, step: int = 1) -> DataFrame:
+def _repeated_runs(texts: DataFrame, length: int, common: np.ndarray = np.zeros(0, np.uint64), depth: int = 0) -> DataFrame:
     """``runs``, sorted pairs of ``begin`` and ``end``, for each ``text_key`` whose ``text`` has repeated strings.
 
-    Only strings that start at a multiple of ``step`` need to be found.
+    ``common`` has the hashes of strings that make poor anchors.
     """
     stretches = stored(texts.where(F.octet_length("text") >= length).mapInArrow(
-        _stretches(length), "text_key bigint, start bigint, size bigint, anchor bigint, stretch bigint"), "stretches")
+        _stretches(length, common, depth), "text_key bigint, start bigint, size bigint, anchor bigint, stretch bigint"), "stretches")
     distinct = stored(stretches.groupBy("anchor", "stretch").agg(
         F.count("*").alias("times"), F.min("text_key").alias("text_key"), F.min_by("start", "text_key").alias("start"),
         F.first("size").alias("size")), "stretches")
@@ -83,17 +92,21 @@ def _repeated_runs(texts: DataFrame, length: int, step: int = 1) -> DataFrame:
     wanted = stored(distinct.join(groups, "anchor"), "wanted")
     places = wanted.groupBy("text_key").agg(F.collect_list(F.struct(
         "anchor", "stretch", "start", "size", "times", "members")).alias("places"))
-    bodies = stored(texts.join(places, "text_key").dropDuplicates(["text_key"]).select(F.encode("text", "utf-8").alias(
-        "bytes"), F.explode("places").alias("place")).select("place.*", F.substring(
-            "bytes", F.col("place.start").cast("int") + 1, F.col("place.size").cast("int")).alias("bytes")), "bodies")
-    matched = by_group(bodies.where(F.col("members") <= LARGE_GROUP), "anchor", _shared_windows(length),
+    bodies = stored(texts.join(places, "text_key").dropDuplicates(["text_key"]).select(
+        "text", F.explode("places").alias("place")).select("place.*", F.substring(
+            "text", F.col("place.start").cast("int") + 1, F.col("place.size").cast("int")).alias("bytes")), "bodies")
+    together = F.col("members") <= CROWD if depth < DEEPEST else F.lit(True)
+    matched = by_group(bodies.where(together), "anchor", _shared_windows(length),
                        "anchor bigint, stretch bigint, first bigint, last bigint")
-    windows = stored(bodies.where(F.col("members") > LARGE_GROUP).mapInArrow(
-        _single_windows(length, step), "anchor bigint, stretch bigint, first bigint, window bigint"), "windows")
-    again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    counted = windows.join(again, "window").select("anchor", "stretch", "first", F.col("first").alias("last"))
-
-    repeated = stored(whole.union(matched).union(counted), "repeated")
+    repeated = stored(whole.union(matched), "repeated")
+    crowded = bodies.where(~together).withColumn("text_key", F.xxhash64("anchor", "stretch"))
+    if not crowded.isEmpty():
+        seen = crowded.mapInArrow(_common_strings, "hash bigint, times bigint").groupBy("hash").agg(F.sum("times").alias("times"))
+        strings = seen.orderBy(F.col("times").desc(), "hash").limit(MOST_COMMON).toArrow()["hash"].to_numpy().view(np.uint64)
+        inner = _repeated_runs(crowded.select(F.col("bytes").alias("text"), "text_key"), length, np.union1d(common, strings), depth + 1)
+        repeated = repeated.union(crowded.select("anchor", "stretch", "text_key").join(inner, "text_key").select(
+            "anchor", "stretch", F.explode("runs").alias("run")).select(
+                "anchor", "stretch", F.col("run.begin").alias("first"), (F.col("run.end") - length).alias("last")))
     runs = stretches.join(repeated, ["anchor", "stretch"]).select(
         "text_key", (F.col("start") + F.col("first")).alias("begin"), (F.col("start") + F.col("last") + length).alias("end"))
     return stored(runs.distinct().groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("runs")),
@@ -130,8 +143,10 @@ def _sliding(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
 
 
-def _stretches(length: int):
+def _stretches(length: int, common: np.ndarray, depth: int):
+    rare = np.uint64(2**63 - 1)
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = arrays.HashIndex(common)
         for batch in batches:
             for block in arrays.blocks(batch.column("text")):
                 if len(block.data) < length:
@@ -139,6 +154,8 @@ def _stretches(length: int):
                 prefix = block.prefix_hash()
                 short = np.arange(len(block.data) - ANCHOR + 1)
                 hashes = arrays.span_hash(prefix, short, short + ANCHOR)
+                if depth:  # a new order, in which common strings come last
+                    hashes = arrays.mix(hashes, depth) & rare | (index.find(hashes) >= 0).astype(np.uint64) << np.uint64(63)
                 anchor = _sliding(hashes, length - ANCHOR + 1)
                 left = np.repeat(block.bounds[1:], np.diff(block.bounds))[:len(anchor)] - np.arange(len(anchor))
                 inside = left >= length
@@ -243,24 +260,28 @@ def matching_statistics(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return longest
 
 
-def _single_windows(length: int, step: int):
-    """The hash of every window of a stretch that starts at a multiple of ``step`` in its text."""
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, bounds = arrays.unpacked(batch.column("bytes"), np.uint8)
-            for first in range(0, len(batch), 1000):
-                part = bounds[first:first + 1001]
-                block = arrays.Block(first, data[part[0]:part[-1]], part - part[0])
-                skipped = -batch.column("start").slice(first, len(block)).to_numpy() % step
-                sizes = np.maximum(np.diff(block.bounds) - length - skipped + step, 0) // step
-                row = np.repeat(np.arange(len(sizes)), sizes)
-                offset = skipped[row] + step * (np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes))
-                at = block.bounds[row] + offset
-                yield pa.record_batch({
-                    **{c: batch.column(c).take(pa.array(first + row)) for c in ("anchor", "stretch")},
-                    "first": pa.array(offset),
-                    "window": pa.array(arrays.span_hash(block.prefix_hash(), at, at + length).view(np.int64))})
-    return hashes
+def _common_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of short strings that many stretches of an anchor have, among those that a task sees together."""
+    for batch in batches:
+        order = np.argsort(batch.column("anchor").to_numpy(), kind="stable")
+        for first in range(0, len(order), 1000):
+            rows = batch.take(pa.array(order[first:first + 1000]))
+            data, bounds = arrays.unpacked(rows.column("bytes"), np.uint8)
+            block = arrays.Block(0, data, bounds)
+            counts = np.maximum(np.diff(bounds) - ANCHOR + 1, 0)
+            row = np.repeat(np.arange(len(rows)), counts)
+            at = bounds[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            hashes = arrays.span_hash(block.prefix_hash(), at, at + ANCHOR)
+            anchors, group = np.unique(rows.column("anchor").to_numpy(), return_inverse=True)
+            # One row for each stretch and string, then one for each anchor and string.
+            sort = np.lexsort((row, hashes, group[row]))
+            hashes, row = hashes[sort], row[sort]
+            new = np.append(True, (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1]))
+            hashes, owner = hashes[new], group[row[new]]
+            begins = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])))
+            times = np.diff(np.append(begins, len(hashes)))
+            often = times >= np.maximum(2, np.bincount(group)[owner[begins]] / COMMON)
+            yield pa.record_batch({"hash": pa.array(hashes[begins[often]].view(np.int64)), "times": pa.array(times[often])})
 
 
 def _spaced_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -289,8 +310,7 @@ def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = arrays.span_hash(block.prefix_hash(), starts, ends)
             codes = np.stack([hashes >> np.uint64(57 - 7 * k) & np.uint64(127) for k in range(CODE)], axis=1)
             yield pa.record_batch({
-                "text": arrays.packed(codes.astype(np.uint8).ravel(), CODE * np.searchsorted(starts, block.bounds)).cast(
-                    pa.string()),
+                "text": arrays.packed(codes.astype(np.uint8).ravel(), CODE * np.searchsorted(starts, block.bounds)),
                 "text_key": batch.column("text_key").slice(block.first, len(block))})
 
 
