@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import arrays
+from tillroll.llm.storage import frugal
 
 HASHES = 32            # MinHash values; the least alike window of a match shares each with a chance of 1 in 3
 GROWTH = math.sqrt(2)  # of item sizes from one partition to the next
@@ -43,7 +44,7 @@ def find_contamination(documents: DataFrame, items: DataFrame, threshold: float
         item_ids = spark.createDataFrame([(i, r["item_id"]) for i, r in enumerate(rows)],
                                          items.select(F.lit(0).alias("item"), "item_id").schema)
         pairs = documents.select("doc_id", "text").mapInArrow(
-            _search([r["text"] for r in rows], threshold), "doc_id bigint, item int, containment double")
+            frugal(_search([r["text"] for r in rows], threshold)), "doc_id bigint, item int, containment double")
         pairs = pairs.join(F.broadcast(item_ids), "item").select("doc_id", "item_id", "containment")
         found = pairs if found is None else found.union(pairs)
     return found

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import arrays
 from tillroll.llm.components import connected_components, lowest_linked
-from tillroll.llm.storage import by_group
+from tillroll.llm.storage import by_group, frugal
 from tillroll.session import stored
 
 SKETCH = 64          # smallest shingle hashes kept of a set
@@ -52,7 +52,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, recall: float
     ignored.
     """
     whole = documents.select("doc_id", "text").mapInArrow(
-        _features, "doc_id bigint, node bigint, size bigint, sketch binary, shingles binary")
+        frugal(_features), "doc_id bigint, node bigint, size bigint, sketch binary, shingles binary")
     features = stored(whole.drop("shingles"), "sketches")  # making whole sets again costs less than storing them
     sets = stored(features.where("size > 0").groupBy("node").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("sketch").alias("sketch")), "sets")
@@ -121,7 +121,7 @@ def _proposed(sets: DataFrame, runs: int) -> DataFrame:
     """Edges that connect all sets whose paths meet in a bucket and whose sketches are alike."""
     sketches = sets.select("node", "sketch")
     place = "node bigint, bucket bigint"
-    at = sketches.withColumn("bucket", F.lit(0).cast("bigint")).mapInArrow(_follow(runs, 0), place)
+    at = sketches.withColumn("bucket", F.lit(0).cast("bigint")).mapInArrow(frugal(_follow(runs, 0)), place)
     edges = None
     for level in range(DEPTH + 1):
         at = stored(at.distinct() if level else at, "paths")

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import arrays
+from tillroll.llm.storage import frugal
 
-SAMPLE_DOCUMENTS = 256  # a language's dictionary comes from at most so many documents ...
-SAMPLE_CHARS = 1000     # ... and so many characters of each
+SAMPLE_DOCUMENTS = 256  # a language's dictionary comes from at most so many documents
 PIECE_BYTES = 2048      # longer texts are compressed in pieces, so that the dictionary counts throughout
 LEVEL = 3
 BYTES_PER_E = 2.0       # so many bytes more make a language less likely by a factor of e
@@ -39,7 +39,7 @@ def learn_languages(documents: DataFrame) -> dict[str, bytes]:
               .groupBy("lang", F.pmod(hashed, F.lit(SAMPLE_DOCUMENTS)).alias("bucket"))
               .agg(F.min_by("doc_id", F.xxhash64(hashed)).alias("doc_id")).select("lang", "doc_id"))
     rows = (documents.join(F.broadcast(chosen), ["lang", "doc_id"]).where("text IS NOT NULL")
-            .select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).distinct().collect())
+            .select("lang", "doc_id", "text").distinct().collect())
     samples: dict[str, list[str]] = {}
     for row in sorted(rows):
         samples.setdefault(row["lang"], []).append(row["text"])
@@ -96,7 +96,7 @@ def identify_language(documents: DataFrame, languages: dict[str, bytes], min_mar
             yield pa.record_batch([*(batch.column(c) for c in columns), pa.array(found, pa.string()), pa.array(score),
                                    pa.array(rejected)], [*columns, *added])
 
-    return documents.select(columns).mapInArrow(identify, schema)
+    return documents.select(columns).mapInArrow(frugal(identify), schema)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

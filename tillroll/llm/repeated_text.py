@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import arrays
-from tillroll.llm.storage import by_group
+from tillroll.llm.storage import by_group, frugal
 from tillroll.session import stored
 
 ANCHOR = 32              # bytes of the strings that may be anchors
@@ -66,7 +66,7 @@ def remove_repeated_passages(documents: DataFrame, words: int = 51) -> DataFrame
     space between them is not.  That after a passage goes with it.  The columns are those of
     ``remove_repeated_text``, and copies, null texts and overlaps are treated alike.
     """
-    coded = _keyed(documents).mapInArrow(_coded, "text binary, text_key bigint")
+    coded = _keyed(documents).mapInArrow(frugal(_coded), "text binary, text_key bigint")
     return _without(documents, _repeated_runs(coded, CODE * words), _cut(words))
 
 
@@ -81,7 +81,7 @@ def _repeated_runs(texts: DataFrame, length: int, common: np.ndarray = np.zeros(
     ``common`` has the hashes of strings that make poor anchors.
     """
     stretches = stored(texts.where(F.octet_length("text") >= length).mapInArrow(
-        _stretches(length, common, depth), "text_key bigint, start bigint, size bigint, anchor bigint, stretch bigint"), "stretches")
+        frugal(_stretches(length, common, depth)), "text_key bigint, start bigint, size bigint, anchor bigint, stretch bigint"), "stretches")
     distinct = stored(stretches.groupBy("anchor", "stretch").agg(
         F.count("*").alias("times"), F.min("text_key").alias("text_key"), F.min_by("start", "text_key").alias("start"),
         F.first("size").alias("size")), "stretches")
@@ -101,7 +101,7 @@ def _repeated_runs(texts: DataFrame, length: int, common: np.ndarray = np.zeros(
     repeated = stored(whole.union(matched), "repeated")
     crowded = bodies.where(~together).withColumn("text_key", F.xxhash64("anchor", "stretch"))
     if not crowded.isEmpty():
-        seen = crowded.mapInArrow(_common_strings, "hash bigint, times bigint").groupBy("hash").agg(F.sum("times").alias("times"))
+        seen = crowded.mapInArrow(frugal(_common_strings), "hash bigint, times bigint").groupBy("hash").agg(F.sum("times").alias("times"))
         strings = seen.orderBy(F.col("times").desc(), "hash").limit(MOST_COMMON).toArrow()["hash"].to_numpy().view(np.uint64)
         inner = _repeated_runs(crowded.select(F.col("bytes").alias("text"), "text_key"), length, np.union1d(common, strings), depth + 1)
         repeated = repeated.union(crowded.select("anchor", "stretch", "text_key").join(inner, "text_key").select(
@@ -122,7 +122,7 @@ def _without(documents: DataFrame, runs: DataFrame, cut: Callable) -> DataFrame:
     schema = rows.select("row").schema
     for name, kind in zip(added, ("binary", "long", "long", "long")):
         schema = schema.add(name, kind)
-    return rows.mapInArrow(cut, schema).select("row.*", *added)
+    return rows.mapInArrow(frugal(cut), schema).select("row.*", *added)
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,21 +9,23 @@ See ``pieces`` for what "best" means in unigram and BPE models.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 from tillroll.llm import arrays
 from tillroll.llm.pieces import Pieces, Segmentation, load_pieces, spaced, units
 from tillroll.llm.resources import BPE_PIECES, vocabulary_file
+from tillroll.llm.storage import frugal
 from tillroll.llm.unit_cache import UnitCache
 
-_LONGEST_BATCH = 4_000_000  # cells of a search's tables
+BLOCK_BYTES = 1 << 20       # of text encoded at a time
+_LONGEST_BATCH = 1_000_000  # cells of a search's tables
 
 
 def encode_documents(documents: DataFrame, model: bytes) -> DataFrame:
@@ -32,58 +34,50 @@ def encode_documents(documents: DataFrame, model: bytes) -> DataFrame:
     ``model`` is a serialised SentencePiece model; the ids equal those that the
     SentencePiece library gives.  A null or empty text has no ids.
     """
+    return _mapped(documents, {"ids": ArrayType(IntegerType())}, _encoder(load_pieces(model)))
+
+
+def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
+    """Replace or add ``decoded``, the text that the ``ids`` of every row stand for; other columns stay.
+
+    Null ids give a null text.  Bytes that form no character become U+FFFD.
+    """
+    return _mapped(encoded, {"decoded": StringType()}, _decoder(load_pieces(model)))
+
+
+def encode_and_decode(documents: DataFrame, model: bytes) -> DataFrame:
+    """Both in one step, so that a task needs one worker and one vocabulary."""
     pieces = load_pieces(model)
-    columns = [c for c in documents.columns if c != "ids"]
-    schema = StructType([documents.schema[c] for c in columns]).add("ids", ArrayType(IntegerType()))
+    encode, decode = _encoder(pieces), _decoder(pieces)
+    return _mapped(documents, {"ids": ArrayType(IntegerType()), "decoded": StringType()}, lambda batches: decode(encode(batches)))
+
+
+def _mapped(df: DataFrame, added: dict[str, DataType], work: Callable) -> DataFrame:
+    """Apply ``work``, which puts the columns ``added`` after the others."""
+    columns = [c for c in df.columns if c not in added]
+    schema = StructType([df.schema[c] for c in columns] + [StructField(name, kind) for name, kind in added.items()])
+    return df.select(columns).mapInArrow(frugal(work), schema)
+
 
+def _encoder(pieces: Pieces) -> Callable:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = UnitCache(lambda data, starts, ends: segment(pieces, data, starts, ends))
         for batch in batches:
-            for block in arrays.blocks(spaced(batch.column("text"), pieces)):
+            for block in arrays.blocks(spaced(batch.column("text"), pieces), BLOCK_BYTES):
                 ids, bounds = cache(block, *units(block, pieces))
                 part = batch.slice(block.first, len(block))
                 found = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
-                yield pa.record_batch([*(part.column(c) for c in columns), found], [*columns, "ids"])
-
-    return documents.select(columns).mapInArrow(encode, schema)
-
-
-def segment(pieces: Pieces, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of the words data[start:end], one word after another, and how many each has."""
-    sizes = ends - starts
-    found, order = [], []
-    counts = np.zeros(len(sizes), np.int64)
-    for length in np.unique(sizes):
-        same = np.flatnonzero(sizes == length)
-        for words in np.array_split(same, len(same) * int(length) // _LONGEST_BATCH + 1):
-            search = Segmentation(pieces, data, starts[words], int(length))
-            every = np.arange(len(words))
-            for end in range(1, int(length) + 1):
-                search.advance(end, every)
-            ids, counts[words] = search.tokens()
-            found.append(ids)
-            order.append(words)
-    order = np.concatenate(order)
-    begins = np.zeros(len(sizes), np.int64)
-    begins[order] = np.cumsum(counts[order]) - counts[order]
-    place = np.arange(int(counts.sum())) + np.repeat(begins - np.cumsum(counts) + counts, counts)
-    return np.concatenate(found)[place], counts
+                yield pa.record_batch([*part.columns, found], [*part.schema.names, "ids"])
+    return encode
 
 
-def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
-    """Replace or add ``decoded``, the text that the ``ids`` of every row stand for; other columns stay.
-
-    Null ids give a null text.  Bytes that form no character become U+FFFD.
-    """
-    pieces = load_pieces(model)
+def _decoder(pieces: Pieces) -> Callable:
     table = [b""] * (int(max(pieces.ids.max(), pieces.byte_ids.max())) + 1)
     for i, text in [*zip(pieces.ids, pieces.text), *((i, bytes([b])) for b, i in enumerate(pieces.byte_ids))]:
         table[i] = text
     lengths = np.array([len(x) for x in table])
     begins = np.cumsum(lengths) - lengths
     letters = np.frombuffer(b"".join(table), np.uint8)
-    columns = [c for c in encoded.columns if c != "decoded"]
-    schema = StructType([encoded.schema[c] for c in columns]).add("decoded", StringType())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,15 +94,36 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
                 if pieces.prefix_space:
                     texts = [x.removeprefix(" ") for x in texts]
                 decoded = pa.array(texts, pa.string(), mask=column.is_null().to_numpy(zero_copy_only=False))
-                yield pa.record_batch([*(part.column(c) for c in columns), decoded], [*columns, "decoded"])
+                yield pa.record_batch([*part.columns, decoded], [*part.schema.names, "decoded"])
+    return decode
 
-    return encoded.select(columns).mapInArrow(decode, schema)
+
+def segment(pieces: Pieces, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the words data[start:end], one word after another, and how many each has."""
+    sizes = ends - starts
+    found, order = [], []
+    counts = np.zeros(len(sizes), np.int64)
+    for length in np.unique(sizes):
+        same = np.flatnonzero(sizes == length)
+        for words in np.array_split(same, len(same) * int(length) // _LONGEST_BATCH + 1):
+            search = Segmentation(pieces, data, starts[words], int(length))
+            every = np.arange(len(words))
+            for end in range(1, int(length) + 1):
+                search.advance(end, every)
+            ids, counts[words] = search.tokens()
+            found.append(ids)
+            order.append(words)
+    order = np.concatenate(order)
+    begins = np.zeros(len(sizes), np.int64)
+    begins[order] = np.cumsum(counts[order]) - counts[order]
+    place = np.arange(int(counts.sum())) + np.repeat(begins - np.cumsum(counts) + counts, counts)
+    return np.concatenate(found)[place], counts
 
 
 def documents_as_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of the table ``documents``, and whether they decode to the text they came from."""
     model = vocabulary_file(BPE_PIECES)
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return decode_documents(encode_documents(documents, model), model).select(
+    return encode_and_decode(documents, model).select(
         "doc_id", F.size("ids").alias("n_tokens"), "ids",
         F.coalesce(F.col("text"), F.lit("")).eqNullSafe(F.col("decoded")).alias("round_trip"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,4 +27,19 @@ def by_group(df: DataFrame, key: str, work: Callable, schema: str) -> DataFrame:
             rest = table.slice(cut)
         if rest is not None and len(rest):
             yield from work(rest.combine_chunks(), rest[key].to_numpy())
-    return df.repartition(key).sortWithinPartitions(key).mapInArrow(whole, schema)
+    return df.repartition(key).sortWithinPartitions(key).mapInArrow(frugal(whole), schema)
+
+
+def frugal(work: Callable) -> Callable:
+    """``work`` for ``mapInArrow``, after which the worker gives its free memory back.
+
+    Spark keeps Python workers for later tasks, and without this they keep the most
+    memory that any task took.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+        if trim:
+            trim(0)
+    return run

@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import arrays
 
-SAMPLE_DOCUMENTS = 1500  # labelled documents of either kind to learn from ...
-SAMPLE_CHARS = 6000      # ... and so many characters of each
+SAMPLE_DOCUMENTS = 1200  # labelled documents of either kind to learn from
 LEAST_DOCUMENTS = 3      # with a feature, for it to get a weight
 GROUPS = (4, 5, 6)       # bytes in a group; a whole word is one more feature
 SURPRISE = 20.0          # log-likelihood ratio that chance reaches about once in 100,000 groups of letters
@@ -107,7 +106,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, steps: int = 60) ->
     chosen = (known.where("toxic > 0").orderBy(order).limit(SAMPLE_DOCUMENTS)
               .union(known.where("toxic <= 0").orderBy(order).limit(SAMPLE_DOCUMENTS)))
     rows = (documents.join(F.broadcast(chosen), "doc_id").where("text IS NOT NULL")
-            .select("doc_id", F.lower(F.substring("text", 1, SAMPLE_CHARS)).alias("text"), "toxic").distinct().collect())
+            .select("doc_id", F.lower("text").alias("text"), "toxic").distinct().collect())
     rows = _without_copies(sorted(rows))
     none = ToxicityTagger(arrays.HashIndex(np.zeros(0, np.uint64)), np.zeros(1), -_LIMIT, np.zeros((2, 2)))
     if not rows:
@@ -124,9 +123,10 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, steps: int = 60) ->
     keys, feature = np.unique(hashes, return_inverse=True)
     order = np.argsort(owner, kind="stable")
     count = np.bincount(owner, minlength=len(first))
-    each = count[word]
-    place = np.arange(int(each.sum())) + np.repeat((np.cumsum(count) - count)[word] - np.cumsum(each) + each, each)
-    seen = np.unique(np.repeat(text, each) * len(keys) + feature[order][place])
+    held, distinct = np.divmod(np.unique(text * len(first) + word), len(first))  # each word once a document
+    each = count[distinct]
+    place = np.arange(int(each.sum())) + np.repeat((np.cumsum(count) - count)[distinct] - np.cumsum(each) + each, each)
+    seen = np.unique(np.repeat(held, each) * len(keys) + feature[order][place])
     has = [np.bincount(seen[toxic[seen // len(keys)] == kind] % len(keys), minlength=len(keys)) for kind in (False, True)]
     frequent = has[0] + has[1] >= LEAST_DOCUMENTS
     index, has = arrays.HashIndex(keys[frequent]), [x[frequent] for x in has]
