@@ -131,6 +131,23 @@ def test_pipeline_cuts_passages_of_over_50_words(spark):
     assert all(passage not in r["text"] and len(r["text"].split()) == 60 and r["n_chars"] == len(r["text"]) for r in left)
 
 
+def test_pipeline_runs_from_documents_to_ids(spark, workdir):
+    """Documents in two invented languages, with a copy, a benchmark item, a null, an empty and a repeated row."""
+    import sentencepiece
+    rng = random.Random(8)
+    kinds = [["tak", "vor", "nie", "lup"], ["olu", "ema", "sio", "una"]]
+    texts = [" ".join("".join(rng.choices(kinds[i % 2], k=3)) for _ in range(60)) for i in range(40)]
+    rows = [(i, t, ["north", "south"][i % 2], "made up", len(t)) for i, t in enumerate(texts)]
+    rows += [(50, texts[3], "south", "made up", len(texts[3])), (51, None, None, None, None), (52, "", "north", None, 0), rows[4]]
+    spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint").write.parquet(
+        workdir + "/documents.parquet")
+    spark.createDataFrame([(1, " ".join(texts[7].split()[5:45])), (2, None)], "item_id bigint, text string").write.parquet(
+        workdir + "/benchmark.parquet")
+    library = sentencepiece.SentencePieceProcessor(model_proto=resources.vocabulary_file(resources.BPE_PIECES))
+    found = {r["doc_id"]: r["ids"] for r in corpus_pipeline.run(spark, workdir).collect()}
+    assert found == {i: library.encode(t) for i, t in enumerate(texts) if i != 7}
+
+
 def test_pieces_equal_the_library(rows, documents, none):
     import sentencepiece
     model = resources.vocabulary_file(resources.BPE_PIECES)
