@@ -1,6 +1,7 @@
 """Month-end snapshots, cohorts and segment moves against brute-force pandas versions."""
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from tests.support import data_dir
 from tillroll.operators import cohorts as H
@@ -36,3 +37,12 @@ def test_snapshot_last_month_equals_customer_dimension(spark):
     if gold.where("invoice_ts IS NULL AND NOT is_return").count() == 0:
         assert (merged["frequency"] == merged["frequency_dim"]).all()
         assert (merged["customer_segment"] == merged["customer_segment_dim"]).all()
+
+
+def test_snapshots_hold_very_large_revenues(spark):
+    """A made-up customer whose lines come to over a million millions in one month."""
+    gold = jobs.gold_rows(spark, data_dir("sf0.001")).where("NOT is_return AND invoice_ts IS NOT NULL").limit(40)
+    rich = gold.withColumn("revenue", F.lit(3.0e12)).checkpoint()
+    snaps = H.monthly_rfm_snapshots(rich)
+    assert snaps.agg(F.max("monetary")).first()[0] >= 3.0e12
+    assert H.segment_migration(snaps).count() > 0

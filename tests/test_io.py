@@ -51,3 +51,11 @@ def test_sql_over_gold_and_reconcile(spark):
     assert n == gold.count()
     rec = LY.reconcile_counts({"gold": gold}, {"gold": gold.where("quantity IS NOT NULL")}).first()
     assert (rec["dataset"], rec["rows_expected"], rec["rows_stored"]) == ("gold", n, n)
+
+
+def test_latest_month_comes_from_folder_names(spark, workdir):
+    rows = spark.createDataFrame([(2021, 12, 1), (2022, 2, 1), (None, None, 1)], "year int, month int, n int")
+    L.write_layer(rows, workdir + "/layer")
+    assert L.latest_month(spark, workdir + "/layer") == (2022, 2)
+    L.write_layer(rows.where("year IS NULL"), workdir + "/undated")
+    assert L.latest_month(spark, workdir + "/undated") is None

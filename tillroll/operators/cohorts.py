@@ -69,7 +69,7 @@ def monthly_rfm_snapshots(gold: DataFrame, tiles: int = 5, best_is_high: bool =
     cust_w = Window.partitionBy("customer_id").orderBy("_s").rowsBetween(Window.unboundedPreceding, 0)
     filled = (grid.join(activity.withColumnRenamed("_m", "_s"), ["customer_id", "_s"], "left")
                   .withColumn("frequency", F.sum(F.coalesce("_new_invoices", F.lit(0))).over(cust_w).cast("bigint"))
-                  .withColumn("monetary", F.sum(F.col("_revenue").cast("decimal(18,6)")).over(cust_w).cast("double"))
+                  .withColumn("monetary", F.sum(F.col("_revenue").cast("decimal(28,6)")).over(cust_w).cast("double"))
                   .withColumn("_last_by_then", F.max("_last").over(cust_w))
                   .withColumn("recency_days", F.datediff(F.to_date("_ref"), F.to_date("_last_by_then")))
                   .select("_s", "customer_id", "frequency", "monetary", "recency_days"))

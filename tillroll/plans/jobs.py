@@ -152,11 +152,10 @@ def gold_month_slice(spark: SparkSession, tables_dir: str, year: int | None = No
     """One month of the stored gold layer (default: the latest month), read by partition."""
     gold_path = stored_layers(spark, tables_dir).gold
     if year is None or month is None:
-        latest = (L.read_layer(spark, gold_path, S.GOLD).where(F.col("year").isNotNull())
-                  .agg(F.max(F.struct("year", "month")).alias("latest")).first()["latest"])  # partition columns only
+        latest = L.latest_month(spark, gold_path)
         if latest is None:
             return L.read_layer(spark, gold_path, S.GOLD).limit(0)
-        year, month = latest["year"], latest["month"]
+        year, month = latest
     return L.read_layer(spark, gold_path, S.GOLD, year=year, month=month)
 
 
@@ -179,10 +178,13 @@ def invoice_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stored_collection(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Store a collection, count it and return it as it is read back; a count that differs raises ``RuntimeError``."""
     paths = LY.LayerPaths(new_output_dir(spark, name))
-    schema, sort_by = LY.COLLECTIONS[name]
-    L.write_documents(df, getattr(paths, name), sort_by=sort_by)
-    return LY.read_collection(spark, paths, name)
+    written = LY.write_collection(spark, df, paths, name)
+    back = LY.read_collection(spark, paths, name)
+    if back.count() != written:
+        raise RuntimeError(f"{name}: {written} documents were written, but {back.count()} can be read")
+    return back
 
 
 def invoice_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -199,14 +199,14 @@ def build_marts(spark: SparkSession, paths: LayerPaths, format: str = "json") ->
     gold = L.read_layer(spark, paths.gold, S.GOLD)
     built = {"fact_invoices": M.fact_invoices(gold), "dim_customers": M.dim_customers(gold),
              "dim_products": M.dim_products(gold)}
-    counts = {}
-    for name, df in built.items():
-        _, sort_by = COLLECTIONS[name]
-        target = getattr(paths, name)
-        counts[name] = _write_counted(
-            df, lambda d, t=target, s=sort_by: L.write_documents(d, t, format=format, sort_by=s),
-            lambda n=name: read_collection(spark, paths, n, format=format))
-    return counts
+    return {name: write_collection(spark, df, paths, name, format) for name, df in built.items()}
+
+
+def write_collection(spark: SparkSession, df: DataFrame, paths: LayerPaths, name: str, format: str = "json") -> int:
+    """Replace the collection ``name``; returns how many documents were written."""
+    _, sort_by = COLLECTIONS[name]
+    return _write_counted(df, lambda d: L.write_documents(d, getattr(paths, name), format=format, sort_by=sort_by),
+                          lambda: read_collection(spark, paths, name, format=format))
 
 
 def read_collection(spark: SparkSession, paths: LayerPaths, name: str, format: str = "json") -> DataFrame:

@@ -41,6 +41,15 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType,
     return conform(df, schema)
 
 
+def latest_month(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """The latest (year, month) of a stored layer, from the names of its folders; no data file is opened."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "year=*/month=*")
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder) or []
+    names = [(s.getPath().getParent().getName(), s.getPath().getName()) for s in found]
+    months = [(int(y.split("=")[1]), int(m.split("=")[1])) for y, m in names if y[-1].isdigit() and m[-1].isdigit()]
+    return max(months, default=None)
+
+
 # Keep outer spaces, quotes and line breaks as they are, and NULL apart from text.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
                "nullValue": "\\N", "emptyValue": ""}
