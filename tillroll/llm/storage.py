@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+ROWS_AT_ONCE = 2000
+
 
 def by_group(df: DataFrame, key: str, work: Callable, schema: str) -> DataFrame:
     """Apply ``work(table, keys)`` to Arrow tables that each hold whole groups, sorted by the integer ``key``.
@@ -31,13 +33,13 @@ def by_group(df: DataFrame, key: str, work: Callable, schema: str) -> DataFrame:
 
 
 def frugal(work: Callable) -> Callable:
-    """``work`` for ``mapInArrow``, after which the worker gives its free memory back.
+    """``work`` for ``mapInArrow`` on few rows at a time, after which the worker gives its free memory back.
 
     Spark keeps Python workers for later tasks, and without this they keep the most
     memory that any task took.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from work(batches)
+        yield from work(batch.slice(first, ROWS_AT_ONCE) for batch in batches for first in range(0, len(batch), ROWS_AT_ONCE))
         pa.default_memory_pool().release_unused()
         trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
         if trim:
