@@ -22,6 +22,7 @@ from tillroll.operators import arrivals as AR
 from tillroll.operators import baskets
 from tillroll.operators import bronze as B
 from tillroll.operators import cancellations
+from tillroll.operators import catalogue
 from tillroll.operators import cleaning as C
 from tillroll.operators import cohorts as H
 from tillroll.operators import dashboard as D
@@ -31,7 +32,10 @@ from tillroll.operators import lookups as K
 from tillroll.operators import marts as M
 from tillroll.operators import profiling as P
 from tillroll.operators import reports as R
+from tillroll.operators import recommendations
 from tillroll.operators import repurchase
+from tillroll.operators import unusual
+from tillroll.plans import erasure
 from tillroll.plans import layers as LY
 from tillroll.plans.store import stored_layers
 from tillroll.session import new_output_dir, stored
@@ -169,6 +173,19 @@ def layer_refresh(spark: SparkSession, tables_dir: str, stages: tuple[str, ...]
     return LY.refresh_layers(spark, base or new_output_dir(spark, "layer_refresh"), tables_dir=tables_dir, stages=stages)
 
 
+def customer_data_erasure(spark: SparkSession, tables_dir: str, customer_ids: list[int] | None = None) -> DataFrame:
+    """Store all layers and collections anew without the given customers, and report rows before and after.
+
+    By default those go whose latest line has outlived its retention time.
+    """
+    source = stored_layers(spark, tables_dir)
+    if customer_ids is None:
+        customers = erasure.customers_beyond_retention(bronze_rows(spark, tables_dir))
+    else:
+        customers = spark.createDataFrame([(c,) for c in customer_ids], "customer_id bigint")
+    return erasure.erase_customers(spark, source, LY.LayerPaths(new_output_dir(spark, "customer_data_erasure")), customers)
+
+
 # ---------------------------------------------------------------- marts and collections
 
 
@@ -390,6 +407,18 @@ def product_demand_forecast(spark: SparkSession, tables_dir: str, year: int | No
     return demand.product_demand_forecast(gold_rows(spark, tables_dir), year, month)
 
 
+def customer_recommendations(spark: SparkSession, tables_dir: str, k: int = 10, as_of: datetime | None = None) -> DataFrame:
+    return recommendations.customer_recommendations(gold_rows(spark, tables_dir), k, as_of)
+
+
+def product_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalogue.product_catalogue(silver_rows(spark, tables_dir))
+
+
+def unusual_invoices(spark: SparkSession, tables_dir: str, factor: float = 5, min_earlier: int = 5) -> DataFrame:
+    return unusual.unusual_invoices(gold_rows(spark, tables_dir), factor, min_earlier)
+
+
 def repeat_purchase_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.repeat_purchase_cohorts(gold_rows(spark, tables_dir))
 
