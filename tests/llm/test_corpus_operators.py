@@ -5,9 +5,12 @@ import hashlib
 import itertools
 import random
 import re
+import struct
 
 import numpy as np
 import pytest
+import regex
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -218,6 +221,43 @@ def test_fingerprints(rows, documents, none):
     assert fingerprints.compare_fingerprints(none).count() == 0
 
 
+def test_fingerprints_equal_plain_hashing(rows, documents):
+    def of_array(terms):
+        value = 42
+        for term in terms:
+            value = xxhash.xxh64_intdigest(struct.pack("<q", term), value)
+        return f"{value:X}"
+
+    def signed(value):
+        return value - (value >> 63 << 64)
+
+    texts = {r[0]: r[1] or "" for r in rows}
+    terms = {i: sorted({signed(xxhash.xxh64_intdigest(w.encode(), 42)) for w in regex.split(r"[^\p{L}\p{M}\p{N}]+", t.lower()) if w})
+             for i, t in texts.items()}
+    counts = collections.Counter(t % fingerprints.BUCKETS for found in terms.values() for t in found)
+    low, high = fingerprints.LEAST_SHARE * len(texts), fingerprints.MOST_SHARE * len(texts)
+    for r in fingerprints.compare_fingerprints(documents.dropDuplicates(["doc_id"])).collect():
+        kept = [t for t in terms[r["doc_id"]] if low <= counts[t % fingerprints.BUCKETS] <= high]
+        parts = [[t for t in kept if t % prime == 0] for prime in fingerprints.PARTS]
+        whole = terms[r["doc_id"]]
+        last = of_array(whole) if whole else f"{xxhash.xxh64_intdigest(texts[r['doc_id']].encode(), 42):X}"
+        assert r["fingerprint"] == "-".join([of_array(p) if p else "" for p in parts] + [last])
+
+
+@pytest.mark.parametrize("ids", [[None, 1, 2, 5000], [None, None, None], [-(2**63), 2**63 - 1, 0, None, None], [7],
+                                 [k * 10**9 for k in range(300)]])
+def test_next_document_of_sparse_and_missing_ids(spark, ids):
+    table = spark.createDataFrame([(i, f"text {n}") for n, i in enumerate(ids)], "doc_id bigint, text string").repartition(3)
+    found = fingerprints.with_next(fingerprints.in_ranges(table), ["doc_id", "text"]).collect()
+    follows = {r["text"]: r["next"]["text"] for r in found}
+    chain, text = [], f"text {max(range(len(ids)), key=lambda n: (ids[n] is not None, ids[n] or 0))}"
+    for _ in ids:
+        chain.append(ids[int(text.split()[1])])
+        text = follows[text]
+    assert len(found) == len(set(follows.values())) == len(ids)
+    assert chain == sorted(ids, key=lambda i: (i is None, -(i or 0)))
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark, none):
     """Two invented languages; in one document out of four, an invented swear word."""
     rng, rows = random.Random(5), []

@@ -81,24 +81,36 @@ def likeness(a: Column, b: Column) -> Column:
     return F.size(F.filter(same, lambda s: s)) / F.size(F.filter(same, lambda s: s.isNotNull()))
 
 
-def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``next``, a struct of ``columns`` of the row with the next lower ``doc_id``; of the first row for the last.
+def in_ranges(documents: DataFrame) -> DataFrame:
+    """Deal the rows of ``documents`` (``doc_id``, ``text``) into ranges, so that every row has its successor in its range.
 
-    Rows are put in order within ranges of ``doc_id``, each of which also gets a
-    copy of the first row of the next range.  Rows without ``doc_id`` come last;
-    rows with the same one are ordered by their columns' hash.
+    The order is by falling ``doc_id``, rows without one last, and by ``tie``, a hash of the text, among equals.
+    Each range (``range``, ``part``) also gets a copy, marked ``extra``, of the first row of the next range; the
+    last range gets that of the first.  Rows without ``doc_id`` are dealt by their ``tie``.
     """
-    number = F.coalesce(F.floor(F.col("doc_id") / RANGE), F.lit(-(1 << 62)))
-    rows = documents.withColumn("range", number).withColumn("extra", F.lit(False))
-    heads = rows.groupBy("range").agg(F.max("doc_id").alias("head"))  # ids only: one row for every RANGE documents
-    order = Window.orderBy(F.desc("range"))
-    heads = stored(heads.select(F.coalesce(F.lead("head").over(order), F.first("head").over(order)).alias("doc_id"),
-                                "range"), "heads")  # stored, its size is known when the join is planned
-    copies = documents.join(heads, documents["doc_id"].eqNullSafe(heads["doc_id"])).select(
-        documents["*"], "range", F.lit(True).alias("extra"))
-    within = Window.partitionBy("range").orderBy("extra", F.desc_nulls_last("doc_id"), F.xxhash64(*columns))
-    return rows.union(copies).withColumn("next", F.lead(F.struct(*columns)).over(within)).where(
-        "NOT extra").drop("range", "extra")
+    documents = documents.withColumn("tie", F.xxhash64("text"))
+    rows = documents.select(
+        "*", F.floor(F.col("doc_id") / RANGE).alias("range"),
+        F.when(F.col("doc_id").isNull(), F.shiftright("tie", 44)).otherwise(F.lit(0)).alias("part"), F.lit(False).alias("extra"))
+    heads = rows.groupBy("range", "part").agg(F.max(F.struct("doc_id", "tie")).alias("head"))
+    # Sparse ids make very many ranges, so their order is found in sorted slices: one for each partition.
+    heads = stored(heads.orderBy(F.desc_nulls_last("range"), F.desc("part")).withColumn("slice", F.spark_partition_id()), "heads")
+    by_slice = Window.orderBy("slice")
+    slices = heads.groupBy("slice").agg(F.max("head").alias("first")).select(
+        "slice", F.coalesce(F.lead("first").over(by_slice), F.first("first").over(by_slice)).alias("following"))
+    within = Window.partitionBy("slice").orderBy(F.desc_nulls_last("range"), F.desc("part"))
+    following = stored(heads.join(slices, "slice").select(
+        "range", "part", F.coalesce(F.lead("head").over(within), "following").alias("head")), "heads")
+    copies = documents.join(following, documents["doc_id"].eqNullSafe(following["head.doc_id"])
+                            & (documents["tie"] == following["head.tie"]))
+    return rows.union(copies.select(documents["*"], "range", "part", F.lit(True).alias("extra")))
+
+
+def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``next``, a struct of ``columns`` of the row that follows, to rows from ``in_ranges``; the first follows the last."""
+    order = Window.partitionBy("range", "part").orderBy("extra", F.desc_nulls_last("doc_id"), F.desc("tie"))
+    return rows.withColumn("next", F.lead(F.struct(*columns)).over(order)).where("NOT extra").drop(
+        "range", "part", "extra", "tie")
 
 
 def compare_fingerprints(documents: DataFrame) -> DataFrame:
@@ -106,7 +118,7 @@ def compare_fingerprints(documents: DataFrame) -> DataFrame:
 
     The edited copy of a row of ``documents`` (``doc_id``, ``text``) has the second half of its
     characters replaced by the beginning of the document with the next lower
-    ``doc_id`` (of the first for the last).  Returns ``doc_id``, ``n_chars``, ``edited_sha256``,
+    ``doc_id`` (of the first for the last; rows without ``doc_id`` come last).  Returns ``doc_id``, ``n_chars``, ``edited_sha256``,
     ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next``, the likeness
     of the fingerprint to those of the copy and of the next document.  Null
     texts count as empty; repeated rows are compared each; other columns are
@@ -114,7 +126,7 @@ def compare_fingerprints(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     lexicon = learn_lexicon(documents)
-    rows = with_next(add_fingerprint(documents, "text", "parts", lexicon), ["text", "parts"])
+    rows = with_next(add_fingerprint(in_ranges(documents), "text", "parts", lexicon), ["text", "parts"])
     size = F.length("text")
     half = F.floor(size / 2).cast("int")
     rows = rows.withColumn("edited", F.concat(F.substring("text", F.lit(1), size - half),
