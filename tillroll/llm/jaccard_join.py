@@ -6,7 +6,7 @@ shingles: a set follows, from the root, the path of one of its shingles, picked
 by a random order that all sets share, so similar sets mostly take the same
 path.  Sets that meet in a small bucket are compared with each other; a large
 bucket is split again on further sampled shingles.  Independent runs repeat
-this until a linked pair is missed with less than the allowed probability.
+this until few linked pairs are missed.
 
 The buckets compare small sketches and only propose groups of related sets.
 Each group is then compared once with its whole shingle sets, in square blocks
@@ -42,9 +42,11 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, recall: float
 
     Returns ``doc_id``, ``class_id`` (smallest ``doc_id`` among all documents
     that links connect with this one) and ``n_links`` (other rows whose
-    similarity is at least ``threshold``), one row per input row.  A linked pair
-    is overlooked with a probability below ``1 - recall``, unless other links
-    join its class.
+    similarity is at least ``threshold``), one row per input row.  ``recall`` is
+    what the join aims at for pairs whose sketches are as alike as their sets.  At the
+    threshold, a pair of which one text contains the other is overlooked more often:
+    about 1 in 5,000 times, and up to 2 in 100 times where very many similar texts
+    make its bucket split three times.  That takes effect only if no other link joins the two.
 
     Words are compared in lower case.  A text of one to four words counts as a
     single shingle.  A text that is null, empty or has no word is in a class of
