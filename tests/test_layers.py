@@ -6,6 +6,7 @@ from tests.fixtures import write_tables
 from tests.support import as_multiset, data_dir
 from tillroll import schema as S
 from tillroll.operators import cleaning as C
+from tillroll.operators import features as G
 from tillroll.plans import jobs
 from tillroll.plans import layers as LY
 from tillroll.plans import store
@@ -43,6 +44,26 @@ def test_bronze_jobs_build_no_other_layer(spark, tmp_path, monkeypatch):
     assert jobs.dataset_summary(spark, folder).count() == 1
 
 
+def test_gold_jobs_store_no_bronze(spark, tmp_path, monkeypatch):
+    def refuse(*args, **kwargs):
+        raise AssertionError("not needed")
+    folder = write_tables(spark, str(tmp_path))
+    monkeypatch.setattr(store.LY, "build_bronze", refuse)
+    assert jobs.top_products_per_country(spark, folder).count() == 5
+
+
+def test_invoice_features_reach_all_lines(spark):
+    # Made-up lines: an invoice over two months, one without a time, and lines without an invoice or a customer.
+    rows = [("1", "A", 2, "2011-01-31 23:59:00", 1), ("1", "B", 1, "2011-02-01 00:01:00", 1), ("2", "A", 3, None, 1),
+            (None, "A", 5, "2011-01-05 10:00:00", 2), ("3", "B", 7, "2011-01-05 10:00:00", None)]
+    silver = spark.createDataFrame(rows, "invoice_id string, stock_code string, quantity int, t string, customer_id long").select(
+        "invoice_id", "stock_code", F.lit("MUG").alias("description"), "quantity", F.to_timestamp("t").alias("invoice_ts"),
+        F.lit(1.0).alias("price"), "customer_id", F.lit("France").alias("country"), F.year("t").alias("year"),
+        F.month("t").alias("month"), F.lit(False).alias("is_return"))
+    found = G.gold_lines(silver).select("quantity", "basket_size", "customer_total_spend", "popularity_rank").collect()
+    assert sorted(map(tuple, found)) == [(1, 2, 6.0, 2), (2, 2, 6.0, 1), (3, 1, 6.0, 1), (5, None, 5.0, 1), (7, 1, None, 2)]
+
+
 def test_refresh_from_a_csv_export(spark, workdir):
     # Made-up lines, as a spreadsheet exports them.
     with open(workdir + "/lines.csv", "w") as f:

@@ -6,6 +6,7 @@ from tests.support import data_dir
 from tillroll import schema as S
 from tillroll.operators import bronze as B
 from tillroll.operators import cleaning as C
+from tillroll.operators import features as G
 from tillroll.operators import marts as M
 from tillroll.plans import jobs
 from tillroll.sources import layers as L
@@ -27,6 +28,14 @@ def test_cleaning_filters_pushed_into_scan(spark, tables):
     assert "StringStartsWith(invoice,C)" in p
 
 
+def test_lines_are_shuffled_once_for_each_layer(spark, tables):
+    silver = C.silver_lines(L.by_month(B.to_bronze(T.read_invoice_lines(spark, tables)), "invoice_id"))
+    gold = G.gold_lines(jobs.silver_rows(spark, tables))
+    for df in (silver, gold):
+        p = plan(df)
+        assert p.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in p
+
+
 def test_month_read_prunes_partitions(spark, tables, workdir):
     L.write_layer(jobs.gold_rows(spark, tables), workdir + "/gold")
     month = L.read_layer(spark, workdir + "/gold", S.GOLD, year=2022, month=3)

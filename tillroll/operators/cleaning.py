@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tillroll.schema import BRONZE_COLUMNS, SILVER_COLUMNS
 from tillroll.session import stored
+from tillroll.sources.layers import by_month
 
 OUTLIER_THRESHOLD = 10000
 CANCEL_PREFIX = "C"
@@ -216,9 +217,9 @@ def clean_with_accounting(bronze: DataFrame, threshold: int = OUTLIER_THRESHOLD,
                           prefix: str = CANCEL_PREFIX) -> CleaningOutputs:
     """Silver, quality report and removed lines from a single grouping of the bronze rows.
 
-    The groups are stored, and all three results are read from them.
+    The groups are stored laid out by month, and all three results are read from them.
     """
-    groups = stored(line_groups(bronze, threshold, prefix), "line_groups")
+    groups = stored(line_groups(by_month(bronze, "invoice_id", "stock_code"), threshold, prefix), "line_groups")
     silver = flag_returns(groups.where("kept_rule IS NULL")).select(*SILVER_COLUMNS)
     return CleaningOutputs(silver=silver, report=_report(bronze, groups, prefix),
                            removed=_removed(bronze, groups, prefix))

@@ -1,24 +1,25 @@
 """Gold: line features for analysis, and the product popularity ranking.
 
 Per-invoice basket size and per-customer spend are computed as grouped
-aggregates (combined map-side) and joined back on the key, not as windows:
-a window would gather a whole invoice or customer -- one wholesale account
-may hold a tenth of all lines -- into one sorted task.  The customers' totals
-are stored before they are joined: adaptive execution splits a large customer
-only if neither side of the join is still being aggregated.
+aggregates (combined map-side) and put together with one row for every invoice
+of a month.  The lines are shuffled only once, by month and invoice, and take
+both values from the row of their invoice; they are never gathered by customer,
+since one wholesale account may hold a tenth of all lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import exact_sum
 from tillroll.operators.ranking import global_row_number
 from tillroll.schema import GOLD_COLUMNS, SILVER_COLUMNS
-from tillroll.session import shared_dir
+from tillroll.session import stored
+from tillroll.sources.layers import by_month
 
 PRODUCT_KEY = ["stock_code", "description"]
+INVOICE_KEY = ["year", "month", "invoice_id", "customer_id"]
 
 
 # Features that need nothing but their own line, as SQL; weekdays run from 1 (Sunday) to 7.
@@ -61,7 +62,8 @@ def product_popularity(silver: DataFrame) -> DataFrame:
     ranked = global_row_number(
         totals, [F.col("total_quantity").desc(), F.col("stock_code").asc(), F.col("description").asc()],
         name="popularity_rank")
-    return ranked.select("stock_code", "description", "total_quantity", "popularity_rank")
+    # Stored rows have a known size: a short list of products is sent to the lines, not the lines to it.
+    return stored(ranked.select("stock_code", "description", "total_quantity", "popularity_rank"), "popularity")
 
 
 def add_popularity_rank(df: DataFrame, ranks: DataFrame, fan_out: bool = False) -> DataFrame:
@@ -79,17 +81,34 @@ def add_popularity_rank(df: DataFrame, ranks: DataFrame, fan_out: bool = False)
     return df.join(keyed, PRODUCT_KEY, "left")
 
 
+def add_invoice_features(lines: DataFrame, silver: DataFrame) -> DataFrame:
+    """Add ``basket_size`` and ``customer_total_spend`` of all of ``silver`` to ``lines``, laid out by month.
+
+    The rows of the invoices are shuffled together with the lines, which a join could
+    not do without scattering the months over all tasks.
+    """
+    invoices = stored(
+        silver.select(*INVOICE_KEY).distinct()
+        .join(invoice_sizes(silver), "invoice_id", "left").join(customer_spend(silver), "customer_id", "left")
+        .select(*INVOICE_KEY, F.struct("basket_size", "customer_total_spend").alias("_of_invoice")), "invoice_features")
+    both = by_month(lines.unionByName(invoices, allowMissingColumns=True), "invoice_id")
+    found = both.withColumn("_found", F.max("_of_invoice").over(Window.partitionBy(*INVOICE_KEY)))
+    return found.where("_of_invoice IS NULL").select(*lines.columns, "_found.*")
+
+
 def gold_lines(silver: DataFrame, fan_out: bool = False, ranks: DataFrame | None = None) -> DataFrame:
     """Cleaned lines plus revenue, time, basket, spend, popularity and helper features.
 
     One output row per cleaned line (unless ``fan_out``).  ``ranks`` may be
-    passed when the product ranking is already built.
+    passed when the product ranking is already built.  Lines come out laid out by
+    month, unless ``fan_out`` multiplies them afterwards.
     """
     lines = silver.select(*SILVER_COLUMNS)
-    shared_dir(silver.sparkSession)
-    spend = customer_spend(lines).checkpoint()
-    ranked = add_popularity_rank(lines, product_popularity(lines) if ranks is None else ranks, fan_out)
-    keyed = ranked.join(invoice_sizes(lines), "invoice_id", "left").join(spend, "customer_id", "left")
+    ranks = product_popularity(lines) if ranks is None else ranks
+    if fan_out:
+        keyed = add_popularity_rank(add_invoice_features(lines, lines), ranks, fan_out)
+    else:
+        keyed = add_invoice_features(add_popularity_rank(lines, ranks), lines)
     return line_features(keyed).select(*GOLD_COLUMNS)
 
 

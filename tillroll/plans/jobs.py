@@ -132,7 +132,7 @@ def removed_lines_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gold_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add features to the stored silver layer, store gold and expose it as ``transactions``."""
     paths = LY.LayerPaths(new_output_dir(spark, "gold_features"))
-    L.write_layer(G.gold_lines(silver_rows(spark, tables_dir)), paths.gold)
+    L.write_layer(G.gold_lines(silver_rows(spark, tables_dir)), paths.gold, laid_out=True)
     return LY.register_gold_view(spark, paths)
 
 
@@ -178,7 +178,7 @@ def customer_data_erasure(spark: SparkSession, tables_dir: str, customer_ids: li
 
     By default those go whose latest line has outlived its retention time.
     """
-    source = stored_layers(spark, tables_dir)
+    source = stored_layers(spark, tables_dir, "bronze", "gold")
     if customer_ids is None:
         customers = erasure.customers_beyond_retention(bronze_rows(spark, tables_dir))
     else:

@@ -16,15 +16,25 @@ from tillroll.schema import conform
 PARTITION_COLUMNS = ("year", "month")
 
 
-def write_layer(df: DataFrame, path: str, sort_by: list[str] | None = None) -> None:
+def by_month(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out in ranges of year, month and ``keys``, so that a task holds few months and all rows of a key.
+
+    Steps that group by these columns and more, and the write of the layer, then
+    need no other shuffle.
+    """
+    return df.repartitionByRange(*PARTITION_COLUMNS, *keys)
+
+
+def write_layer(df: DataFrame, path: str, sort_by: list[str] | None = None, laid_out: bool = False) -> None:
     """Overwrite ``path`` with ``df`` as Parquet partitioned by year and month.
 
     The rebalance hint lets adaptive execution split a heavy month into
     several evenly sized files and merge light ones, instead of one task per
     month or one file per month per input task.  ``sort_by`` orders rows
     inside each file so Parquet min/max statistics can skip row groups.
+    Rows that are ``laid_out`` by month already are written where they are.
     """
-    out = df.hint("rebalance", *PARTITION_COLUMNS)
+    out = df if laid_out else df.hint("rebalance", *PARTITION_COLUMNS)
     if sort_by:
         out = out.sortWithinPartitions(*PARTITION_COLUMNS, *sort_by)
     out.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path)
