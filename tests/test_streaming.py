@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.fixtures import EDGE_LINES
+from tests.fixtures import EDGE_LINES, write_tables
 from tests.support import as_multiset, close_rows, data_dir, duck
 from tillroll import schema as S
 from tillroll.operators import cleaning as C
@@ -188,3 +188,11 @@ def test_readers_before_any_line_passed(spark, workdir):
     assert SC.read_hourly_windows(spark, workdir).count() == 0
     assert SC.read_quality_report(spark, workdir).count() == 10
     assert monthly.batch_metrics_summary(monthly.read_batch_log(spark, workdir)).first()["batches"] == 0
+
+
+def test_large_tables_land_in_more_files(spark, tmp_path, monkeypatch):
+    assert [jobs.landing_files(size) for size in (0, 10 ** 9)] == [8, 120]
+    folder = write_tables(spark, str(tmp_path))
+    monkeypatch.setattr(jobs, "BYTES_PER_FILE", 100)
+    assert jobs.stream_bronze_landing(spark, folder).count() == len(EDGE_LINES)
+    assert jobs._landing(spark, folder)[1] > 3
