@@ -1,5 +1,7 @@
 """Collections, reports and layers survive a write and read back unchanged."""
 
+import os
+
 import pytest
 
 from tests.support import as_multiset, data_dir
@@ -59,3 +61,14 @@ def test_latest_month_comes_from_folder_names(spark, workdir):
     assert L.latest_month(spark, workdir + "/layer") == (2022, 2)
     L.write_layer(rows.where("year IS NULL"), workdir + "/undated")
     assert L.latest_month(spark, workdir + "/undated") is None
+
+
+def test_json_collections_are_compressed(spark, workdir):
+    L.write_documents(spark.range(1000), workdir + "/ids")
+    names = [name for name in os.listdir(workdir + "/ids") if name.startswith("part-")]
+    assert names and all(name.endswith(".json.gz") for name in names)
+
+
+def test_reconciling_counts_copies(spark):
+    built, back = (spark.createDataFrame([(x, [x]) for x in rows], "id long, items array<long>") for rows in ([1, 1, 2], [1, 2, 2]))
+    assert [r["matches"] for r in jobs._reconcile("a", built, back).union(jobs._reconcile("b", built, built)).collect()] == [False, True]
