@@ -1,6 +1,7 @@
 """Predictions beat simple guesses on held-back lines and learn nothing from later ones."""
 
 import datetime
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,3 +66,15 @@ def test_seasons_count_as_far_as_the_years_agree():
     found = demand.seasons(units)
     assert found[11] == pytest.approx(2400 / 1300) and found[5] == 1.0
     assert set(demand.seasons({0: 5.0}).values()) == {1.0} == set(demand.seasons({}).values())
+
+
+def test_days_are_counted_without_copying_purchases(spark):
+    # Made-up purchases: two on one day, one 40 days earlier, one after the date.
+    at = datetime.datetime(2022, 6, 1, 12)
+    ages = [(5.0, 1.0), (5.25, 2.0), (45.0, 4.0), (-3.0, 8.0)]
+    rows = [(1, at - datetime.timedelta(days=age), revenue) for age, revenue in ages]
+    facts = repurchase.facts_at(spark.createDataFrame(rows, "customer_id bigint, invoice_ts timestamp, revenue double"), [at])
+    assert "Expand" not in facts._jdf.queryExecution().executedPlan().toString()
+    (found,) = facts.collect()
+    assert [round(math.expm1(found[f"days_{d}"])) for d in repurchase.RECENT] == [1, 2, 2, 2]
+    assert found["bought"] and round(math.expm1(found["revenue"])) == 7

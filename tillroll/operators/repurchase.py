@@ -59,14 +59,17 @@ def facts_at(purchases: DataFrame, dates: list[datetime]) -> DataFrame:
     """What was known of each customer at each of ``dates``, and whether a purchase followed within the horizon."""
     at = F.explode(F.array(*[F.lit(d) for d in dates])).alias("date")
     age = (F.unix_micros("date") - F.unix_micros("invoice_ts")) / 86_400_000_000
-    rows = purchases.select("*", at).withColumn("age", age)
+    rows = purchases.repartition("customer_id").select("*", at).withColumn("age", age)
     before = F.col("age") > 0
-    known = rows.groupBy("customer_id", "date").agg(
+    # One row a day first: days are then counted without another copy of the rows for each span of time.
+    days = rows.groupBy("customer_id", "date", F.to_date("invoice_ts").alias("day")).agg(
         F.min(F.when(before, F.col("age"))).alias("last"), F.max(F.when(before, F.col("age"))).alias("first"),
-        F.count_distinct(F.when(before, F.to_date("invoice_ts"))).alias("visits"),
-        *[F.count_distinct(F.when(before & (F.col("age") <= d), F.to_date("invoice_ts"))).alias(f"visits_{d}") for d in RECENT],
         F.sum(F.when(before, F.col("revenue"))).alias("spent"),
-        F.bool_or(~before & (F.col("age") >= -HORIZON.days)).alias("bought")).where("last IS NOT NULL")
+        F.bool_or(~before & (F.col("age") >= -HORIZON.days)).alias("bought"))
+    known = days.groupBy("customer_id", "date").agg(
+        F.min("last").alias("last"), F.max("first").alias("first"), F.count("last").alias("visits"),
+        *[F.count_if(F.col("last") <= d).alias(f"visits_{d}") for d in RECENT],
+        F.sum("spent").alias("spent"), F.bool_or("bought").alias("bought")).where("last IS NOT NULL")
     pace = (F.col("first") - F.col("last") + HORIZON.days) / F.col("visits")  # days from one visit to the next
     return known.select(
         "customer_id", "bought", F.log1p("last").alias("since_last"), F.log1p("first").alias("since_first"),
