@@ -73,3 +73,14 @@ def test_refresh_from_a_csv_export(spark, workdir):
     LY.refresh_layers(spark, workdir + "/layers", csv=workdir + "/lines.csv", stages=("bronze", "silver"))
     row = L.read_layer(spark, LY.LayerPaths(workdir + "/layers").silver, S.SILVER).collect()
     assert [(r["description"], r["quantity"], r["customer_id"], r["year"]) for r in row] == [('MUG, 3" WIDE ', 2, 17850, 2010)]
+
+
+def test_names_of_ranked_products_are_not_shuffled_with_lines(spark):
+    # Made-up lines: one product with a rank, one that was only returned.
+    silver = spark.createDataFrame([("1", "A", "MUG", 2), ("1", "B", "JUG", -1)], "invoice_id string, stock_code string, description string, quantity int").withColumns(
+        {"invoice_ts": F.lit(None).cast("timestamp"), "price": F.lit(1.0), "customer_id": F.lit(1).cast("bigint"), "country": F.lit("France"),
+         "year": F.lit(None).cast("int"), "month": F.lit(None).cast("int"), "is_return": F.col("quantity") < 0})
+    ranked = G.add_popularity_rank(silver, G.product_popularity(silver))
+    assert {(r["stock_code"], r["description"]) for r in G._unnamed(ranked).collect()} == {(None, None), ("B", "JUG")}
+    found = G.gold_lines(silver).select("stock_code", "description", "popularity_rank").collect()
+    assert {tuple(r) for r in found} == {("A", "MUG", 1), ("B", "JUG", None)}

@@ -20,6 +20,7 @@ from tillroll.sources.layers import by_month
 
 PRODUCT_KEY = ["stock_code", "description"]
 INVOICE_KEY = ["year", "month", "invoice_id", "customer_id"]
+PRODUCTS_SENT = 1_000_000  # the longest product list that is sent to every executor
 
 
 # Features that need nothing but their own line, as SQL; weekdays run from 1 (Sunday) to 7.
@@ -96,6 +97,17 @@ def add_invoice_features(lines: DataFrame, silver: DataFrame) -> DataFrame:
     return found.where("_of_invoice IS NULL").select(*lines.columns, "_found.*")
 
 
+def _unnamed(lines: DataFrame) -> DataFrame:
+    """Lines without the code and description of a product that has a rank: the rank tells them, and texts are most of a line."""
+    return lines.withColumns({c: F.when(F.col("popularity_rank").isNull(), F.col(c)) for c in PRODUCT_KEY})
+
+
+def _named(lines: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The lines given to ``_unnamed``, with all codes and descriptions."""
+    names = ranks.select("popularity_rank", *[F.col(c).alias(f"_{c}") for c in PRODUCT_KEY])
+    return lines.join(names, "popularity_rank", "left").withColumns({c: F.coalesce(c, f"_{c}") for c in PRODUCT_KEY})
+
+
 def gold_lines(silver: DataFrame, fan_out: bool = False, ranks: DataFrame | None = None) -> DataFrame:
     """Cleaned lines plus revenue, time, basket, spend, popularity and helper features.
 
@@ -105,8 +117,13 @@ def gold_lines(silver: DataFrame, fan_out: bool = False, ranks: DataFrame | None
     """
     lines = silver.select(*SILVER_COLUMNS)
     ranks = product_popularity(lines) if ranks is None else ranks
+    short = ranks.count() <= PRODUCTS_SENT
+    if short:
+        ranks = F.broadcast(ranks)
     if fan_out:
         keyed = add_popularity_rank(add_invoice_features(lines, lines), ranks, fan_out)
+    elif short:
+        keyed = _named(add_invoice_features(_unnamed(add_popularity_rank(lines, ranks)), lines), ranks)
     else:
         keyed = add_invoice_features(add_popularity_rank(lines, ranks), lines)
     return line_features(keyed).select(*GOLD_COLUMNS)
