@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import EDGE_LINES, write_tables
 from tests.support import as_multiset, close_rows, data_dir, duck
-from tillroll.operators import bronze, catalogue, cleaning, features, recommendations, unusual
+from tillroll.operators import bronze, catalogue, cleaning, features, marts, recommendations, unusual
 from tillroll.plans import erasure
 from tillroll.plans import layers as LY
 from tillroll.plans.sql import reference_sql
@@ -98,3 +98,14 @@ def test_layers_without_a_customer_equal_a_build_without_its_lines(spark, workdi
         assert as_multiset(got) == as_multiset(want), name
     with pytest.raises(ValueError):
         erasure.erase_customers(spark, source, source, spark.createDataFrame([(2,)], "customer_id bigint"))
+
+
+def test_orders_of_a_product_are_counted_without_its_texts(spark):
+    # Made-up sales: a product twice in one invoice, one without a description, and sales in two countries.
+    rows = [("1", "A", "MUG", "France"), ("1", "A", "MUG", "France"), ("2", "A", "MUG", "Spain"), ("2", "A", None, "Spain")]
+    gold = spark.createDataFrame(rows, "invoice_id string, stock_code string, description string, country string").withColumns(
+        {"is_return": F.lit(False), "quantity": F.lit(2), "revenue": F.lit(3.0), "price": F.lit(1.5)})
+    found = marts.product_metrics(gold)
+    assert "hashpartitioning(stock_code" not in found._jdf.queryExecution().executedPlan().toString()
+    assert as_multiset(found.collect()) == as_multiset(
+        [("A", "MUG", 6, 9.0, 2, 1.5, ["France", "Spain"], 2), ("A", None, 2, 3.0, 1, 1.5, ["Spain"], 1)])

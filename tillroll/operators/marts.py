@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import exact_mean, exact_sum, first_by_earliest
 from tillroll.operators.ranking import global_row_number, global_tiles
 from tillroll.schema import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_INVOICES, INVOICE_HEADER, conform
+from tillroll.session import stored
 
 HEADER_FIELDS = ["customer_id", "country", "invoice_ts", "year", "month", "hour", "day_name"]
 LINE_ITEM_FIELDS = ["stock_code", "description", "quantity", "price", "revenue", "is_return"]
@@ -132,14 +133,23 @@ def dim_customers(gold: DataFrame, best_is_high: bool = True, tiles: int = 5) ->
 
 def product_metrics(gold: DataFrame) -> DataFrame:
     """Per (stock_code, description) over sale lines: units, revenue, orders, price, countries."""
-    return (gold.where(~F.col("is_return"))
-                .groupBy("stock_code", "description")
-                .agg(F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
-                     exact_sum("revenue").alias("total_revenue"),
-                     F.count_distinct("invoice_id").alias("total_orders"),
-                     exact_mean("price").alias("average_price"),
-                     F.sort_array(F.collect_set("country")).alias("countries_sold"))
-                .withColumn("country_count", F.size("countries_sold")))
+    sales = gold.where(~F.col("is_return"))
+    money = {c: F.sum(F.col(c).cast("decimal(28,6)")).alias(c) for c in ("revenue", "price")}
+    by_country = sales.groupBy("stock_code", "description", "country").agg(
+        F.sum("quantity").alias("quantity"), *money.values(), F.count("price").alias("priced"))
+    products = stored(by_country.groupBy("stock_code", "description").agg(
+        F.sum("quantity").cast("bigint").alias("total_quantity_sold"), F.sum("revenue").cast("double").alias("total_revenue"),
+        F.try_divide(F.sum("price").cast("double"), F.sum("priced")).alias("average_price"),
+        F.sort_array(F.collect_set("country")).alias("countries_sold")).withColumn("_product", F.monotonically_increasing_id()), "products")
+
+    # Orders are told apart by a product's number; its texts would be most of what is shuffled.
+    names = products.select(F.col("stock_code").alias("_code"), F.col("description").alias("_text"), "_product")
+    same = F.col("stock_code").eqNullSafe(F.col("_code")) & F.col("description").eqNullSafe(F.col("_text"))
+    orders = (sales.join(names, same).select("_product", "invoice_id").repartition("invoice_id").distinct()
+              .groupBy("_product").agg(F.count("invoice_id").alias("total_orders")))
+    return products.join(orders, "_product").select(
+        "stock_code", "description", "total_quantity_sold", "total_revenue", "total_orders", "average_price",
+        "countries_sold", F.size("countries_sold").alias("country_count"))
 
 
 def product_returns(gold: DataFrame) -> DataFrame:
