@@ -86,3 +86,11 @@ def test_lift_ranks_pairs_and_is_the_same_from_both_sides(spark):
         assert [r["rank"] for r in mine] == [1, 2, 3]
         assert mine == sorted(mine, key=lambda r: (-round(r["lift"], 9), r["other_code"]))
     assert baskets.products_bought_together(gold.where(F.lit(False))).count() == 0
+
+
+def test_numbered_products_are_counted_in_one_shuffle(spark):
+    # Made-up invoices as lists of numbers.
+    met = spark.createDataFrame([([1, 2, 3],), ([2, 3],)], "ones array<int>").withColumn("others", F.col("ones"))
+    pairs = baskets.counted_pairs(met)
+    assert pairs._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {tuple(r) for r in pairs.collect()} == {(1, 2, 1), (1, 3, 1), (2, 3, 2)}
