@@ -100,6 +100,15 @@ def test_layers_without_a_customer_equal_a_build_without_its_lines(spark, workdi
         erasure.erase_customers(spark, source, source, spark.createDataFrame([(2,)], "customer_id bigint"))
 
 
+def test_products_of_the_customer_get_no_score(spark):
+    # Made-up purchases: 1 and 2 share A and B; only 2 has C.
+    rows = [(1, "A"), (1, "B"), (2, "A"), (2, "B"), (2, "C")]
+    owned = spark.createDataFrame([(*r, START) for r in rows], "customer_id bigint, stock_code string, last timestamp")
+    products = spark.createDataFrame([("A", 2, 1), ("B", 2, 2), ("C", 1, 3)], "stock_code string, buyers bigint, place int")
+    found = recommendations.neighbour_scores(owned, products).select("customer_id", "stock_code", "score").collect()
+    assert [tuple(r) for r in found] == [(1, "C", 2.0)]
+
+
 def test_orders_of_a_product_are_counted_without_its_texts(spark):
     # Made-up sales: a product twice in one invoice, one without a description, and sales in two countries.
     rows = [("1", "A", "MUG", "France"), ("1", "A", "MUG", "France"), ("2", "A", "MUG", "Spain"), ("2", "A", None, "Spain")]

@@ -4,7 +4,9 @@ A product scores by how many customers bought it, and by how many of them also
 bought what this customer bought lately.  Customers of separate ranges share no
 buyers, so each stays in the own range.  Only the latest products of a customer
 and the closest neighbours of a product are compared, so the work grows with the
-customers and not with the square of their purchases.  Whoever has too few
+customers and not with the square of their purchases.  The neighbours are a short
+list, which is sent to the customers: all suggestions for one arise, are put together
+and are compared with the customer's own products in one task.  Whoever has too few
 neighbours left gets the most widely bought products instead.
 """
 
@@ -15,6 +17,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.baskets import counted_pairs
 from tillroll.operators.ranking import global_row_number
 from tillroll.session import stored
 
@@ -38,8 +41,7 @@ def customer_recommendations(gold: DataFrame, k: int = 10, as_of: datetime | Non
     buyers = owned.groupBy("stock_code").agg(F.count("*").alias("buyers"))
     products = stored(global_row_number(buyers, [F.col("buyers").desc(), F.col("stock_code").asc()], "place"), "products")
 
-    near = stored(neighbour_scores(owned, products).join(owned, ["customer_id", "stock_code"], "left_anti"), "near")
-    best = stored(_first(near, [F.col("score").desc(), "place"], k), "best")
+    best = stored(_first(neighbour_scores(owned, products), [F.col("score").desc(), "place"], k), "best")
     found = stored(best.unionByName(_widely_bought(owned, products, best, k), allowMissingColumns=True), "found")
     ranked = _first(found, [F.col("score").desc_nulls_last(), "place"], k)
 
@@ -50,19 +52,28 @@ def customer_recommendations(gold: DataFrame, k: int = 10, as_of: datetime | Non
 
 
 def neighbour_scores(owned: DataFrame, products: DataFrame) -> DataFrame:
-    """``score`` of every product that customers share with someone who bought the same things lately."""
+    """``score`` of every product that customers do not own, but share with someone who bought the same things lately."""
     latest = Window.partitionBy("customer_id").orderBy(F.col("last").desc(), "stock_code")
-    profiles = stored(owned.withColumn("n", F.row_number().over(latest)).where(F.col("n") <= PROFILE)
-                      .select("customer_id", "stock_code"), "profiles")
-    baskets = profiles.groupBy("customer_id").agg(F.collect_list("stock_code").alias("codes"))
-    pairs = (baskets.select(F.explode("codes").alias("stock_code"), "codes")
-             .select("stock_code", F.explode("codes").alias("other")).where("stock_code <> other")
-             .groupBy("stock_code", "other").agg(F.count("*").alias("shared")))
-    closest = Window.partitionBy("stock_code").orderBy(F.col("shared").desc(), "other")
-    neighbours = stored(pairs.withColumn("n", F.row_number().over(closest)).where(F.col("n") <= NEIGHBOURS).drop("n"), "neighbours")
-    shared = (profiles.join(neighbours, "stock_code").groupBy("customer_id", F.col("other").alias("stock_code"))
-              .agg(F.sum("shared").alias("shared")))
-    return shared.join(products, "stock_code").select(
+    dated = owned.join(F.broadcast(products.select("stock_code", "place")), "stock_code").withColumn("n", F.row_number().over(latest))
+    profiles = dated.where(F.col("n") <= PROFILE).groupBy("customer_id").agg(F.collect_list("place").alias("places"))
+    pairs = stored(counted_pairs(profiles.select(F.col("places").alias("ones"), F.col("places").alias("others"))), "pairs")
+    sides = pairs.select(F.col("low").alias("place"), F.col("high").alias("other"), F.col("together").alias("shared")).union(
+        pairs.select("high", "low", "together"))
+    names = products.select("place", "stock_code")
+    closest = Window.partitionBy("place").orderBy(F.col("shared").desc(), "other_code")
+    neighbours = stored(
+        sides.join(F.broadcast(names.toDF("other", "other_code")), "other")
+        .withColumn("n", F.row_number().over(closest)).where(F.col("n") <= NEIGHBOURS)
+        .groupBy("place").agg(F.collect_list(F.struct(F.col("other").alias("place"), "shared", F.lit(False).alias("own"))).alias("near")),
+        "neighbours")
+
+    # A product of the customer's own stands beside what it suggests, and takes itself out of the sums.
+    itself = F.array(F.struct("place", F.lit(0).cast("bigint").alias("shared"), F.lit(True).alias("own")))
+    suggested = F.when((F.col("n") <= PROFILE) & F.col("near").isNotNull(), F.concat(itself, "near")).otherwise(itself)
+    shared = (dated.join(F.broadcast(neighbours), "place", "left")
+              .select("customer_id", F.explode(suggested).alias("s")).select("customer_id", "s.*")
+              .groupBy("customer_id", "place").agg(F.sum("shared").alias("shared"), F.bool_or("own").alias("own")).where("NOT own"))
+    return shared.join(F.broadcast(products), "place").select(
         "customer_id", "stock_code", "place", (F.col("shared").cast("double") * F.col("buyers")).alias("score"))
 
 
@@ -73,10 +84,11 @@ def _widely_bought(owned: DataFrame, products: DataFrame, best: DataFrame, k: in
     """
     counts = owned.groupBy("customer_id").agg(F.count("*").alias("owned"))
     full = best.groupBy("customer_id").agg(F.count("*").alias("found")).where(F.col("found") >= k)
-    places = counts.join(full, "customer_id", "left_anti").select(
-        "customer_id", F.explode(F.sequence(F.lit(1), (F.col("owned") + k).cast("int"))).alias("place"))
+    lacking = stored(counts.join(full, "customer_id", "left_anti"), "lacking")
+    places = lacking.select("customer_id", F.explode(F.sequence(F.lit(1), (F.col("owned") + k).cast("int"))).alias("place"))
+    theirs = owned.join(lacking.select("customer_id"), "customer_id", "left_semi")  # mostly few
     return (places.join(products.select("stock_code", "place"), "place")
-            .join(owned, ["customer_id", "stock_code"], "left_anti")
+            .join(theirs, ["customer_id", "stock_code"], "left_anti")
             .join(best, ["customer_id", "stock_code"], "left_anti"))
 
 
