@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import EDGE_LINES, write_tables
 from tests.support import as_multiset, close_rows, data_dir, duck
-from tillroll.operators import bronze, catalogue, cleaning, features, marts, recommendations, unusual
+from tillroll.operators import bronze, catalogue, cleaning, features, marts, recommendations, reports, unusual
 from tillroll.plans import erasure
 from tillroll.plans import layers as LY
 from tillroll.plans.sql import reference_sql
@@ -118,3 +118,13 @@ def test_orders_of_a_product_are_counted_without_its_texts(spark):
     assert "hashpartitioning(stock_code" not in found._jdf.queryExecution().executedPlan().toString()
     assert as_multiset(found.collect()) == as_multiset(
         [("A", "MUG", 6, 9.0, 2, 1.5, ["France", "Spain"], 2), ("A", None, 2, 3.0, 1, 1.5, ["Spain"], 1)])
+
+
+def test_reach_is_counted_for_reported_products_only(spark):
+    # Made-up sales: the product without a description leads.
+    rows = [("A", None, 1, "France", 9.0), ("A", None, 2, "France", 9.0), ("B", "MUG", 1, "Spain", 5.0), ("C", "JUG", 1, "Spain", 1.0)]
+    gold = spark.createDataFrame(rows, "stock_code string, description string, customer_id bigint, country string, revenue double").withColumns(
+        {"is_return": F.lit(False), "quantity": F.lit(1), "price": F.col("revenue")})
+    found = reports.top_products_by_revenue(gold, 2)
+    assert "Join" in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("A", None, 2, 18.0, 9.0, 2, 1), ("B", "MUG", 1, 5.0, 5.0, 1, 1)]

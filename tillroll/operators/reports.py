@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import exact_sum, round_half_up
+from tillroll.session import stored
 
 
 def _sales(gold: DataFrame) -> DataFrame:
@@ -43,14 +44,20 @@ def top_customers(gold: DataFrame, n: int = 10) -> DataFrame:
 
 def top_products_by_revenue(gold: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with the highest gross revenue, with customer and country reach."""
-    return (_sales(gold).groupBy("stock_code", "description")
-            .agg(F.sum("quantity").cast("bigint").alias("units"),
-                 exact_sum("revenue").alias("revenue"),
-                 F.avg("price").alias("avg_price"),
-                 F.count_distinct("customer_id").alias("customers"),
-                 F.count_distinct("country").alias("countries"))
-            .orderBy(F.col("revenue").desc(), F.col("stock_code").asc(), F.col("description").asc())
-            .limit(n))
+    sales = _sales(gold)
+    top = stored(sales.groupBy("stock_code", "description")
+                 .agg(F.sum("quantity").cast("bigint").alias("units"),
+                      exact_sum("revenue").alias("revenue"),
+                      F.avg("price").alias("avg_price"))
+                 .orderBy(F.col("revenue").desc(), F.col("stock_code").asc(), F.col("description").asc())
+                 .limit(n), "top_products")
+    # Only the products of the report have their customers and countries told apart.
+    named = F.broadcast(top.select(F.struct("stock_code", "description").alias("product")))
+    reach = (sales.select(F.struct("stock_code", "description").alias("product"), "customer_id", "country").join(named, "product")
+             .groupBy("product").agg(F.count_distinct("customer_id").alias("customers"), F.count_distinct("country").alias("countries")))
+    return (top.withColumn("product", F.struct("stock_code", "description")).join(reach, "product")
+            .select("stock_code", "description", "units", "revenue", "avg_price", "customers", "countries")
+            .orderBy(F.col("revenue").desc(), F.col("stock_code").asc(), F.col("description").asc()))
 
 
 def sales_by_country(gold: DataFrame, n: int = 15) -> DataFrame:
