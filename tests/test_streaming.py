@@ -196,3 +196,16 @@ def test_large_tables_land_in_more_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(jobs, "BYTES_PER_FILE", 100)
     assert jobs.stream_bronze_landing(spark, folder).count() == len(EDGE_LINES)
     assert jobs._landing(spark, folder)[1] > 3
+
+
+def test_stored_lines_of_other_invoices_are_not_compared(spark, workdir):
+    # Made-up lines: the second batch brings a line again, a late line of its invoice, and a new invoice.
+    again, late = LANDINGS[4][0], LANDINGS[3][0]
+    first, second = ([tuple(line) + (DAY, "x") for line in lines] for lines in ([again, LANDINGS[0][0]], [again, late]))
+    first, second = (to_bronze(spark.createDataFrame(rows, S.RAW_LINES)) for rows in (first, second))
+    out = SC.tables(spark, workdir)
+    out["silver"].write(C.flag_returns(first), 0)
+    months = {(r["year"], r["month"]) for r in second.collect()}
+    new = SC._new_lines(second, months, out, 1)
+    assert "LeftAnti" not in new._jdf.queryExecution().executedPlan().toString()
+    assert as_multiset(new.collect()) == as_multiset(second.where("stock_code = 'D4'").select(*S.BRONZE_COLUMNS).collect())

@@ -26,7 +26,8 @@ from tillroll.functions.columns import exact_sum, first_by_earliest
 from tillroll.operators import cleaning as C
 from tillroll.operators import features as G
 from tillroll.operators.marts import HEADER_FIELDS
-from tillroll.sources.layers import PARTITION_COLUMNS
+from tillroll.session import stored
+from tillroll.sources.layers import PARTITION_COLUMNS, by_month
 from tillroll.streaming.landing import run_query, stream_bronze
 from tillroll.streaming.tables import StreamTable
 
@@ -102,7 +103,7 @@ def _write_batch(batch: DataFrame, batch_id: int, base: str, threshold: int, pre
         out["counts"].write(counts[0][1].withColumn("stage", F.lit(counts[0][0])).unionByName(
             counts[1][1].withColumn("stage", F.lit(counts[1][0]))).withColumn("batch", F.lit(int(batch_id)).cast("bigint")).coalesce(1),
             batch_id)
-        out["silver"].write(silver, batch_id)
+        out["silver"].write(silver, batch_id, laid_out=True)
     finally:
         for df in (fresh, lines):
             if df is not None:
@@ -110,15 +111,21 @@ def _write_batch(batch: DataFrame, batch_id: int, base: str, threshold: int, pre
 
 
 def _new_lines(passing: DataFrame, months: set[tuple], out: dict[str, StreamTable], batch_id: int) -> DataFrame:
-    """Distinct lines of a batch that no earlier batch has stored; only ``months`` are compared."""
+    """Distinct lines of a batch that no earlier batch has stored, laid out by month; only ``months`` are compared.
+
+    Most invoices come in one batch, so few stored lines have to be set beside the new ones.
+    """
     def touched(df: DataFrame) -> DataFrame:
         dated = sorted(f"year = {y} AND month = {m}" for y, m in months if y is not None)
         undated = ["year IS NULL"] if any(y is None for y, _ in months) else []
         return df.where(" OR ".join(f"({x})" for x in dated + undated) or "false").select(*S.BRONZE_COLUMNS)
 
-    known = touched(out["silver"].read(batch_id - 1)).unionByName(touched(out["set_aside"].read(batch_id - 1))).alias("k")
-    same = [F.col(f"b.{c}").eqNullSafe(F.col(f"k.{c}")) for c in S.BRONZE_COLUMNS]
-    return passing.distinct().alias("b").join(known, same, "left_anti")
+    known = touched(out["silver"].read(batch_id - 1)).unionByName(touched(out["set_aside"].read(batch_id - 1)))
+    again = stored(passing.select("invoice_id").distinct().join(known.select("invoice_id").distinct(), "invoice_id"), "known_invoices")
+    both = passing.withColumn("_new", F.lit(True)).unionByName(
+        known.join(again, "invoice_id", "left_semi").withColumn("_new", F.lit(False)))
+    return (by_month(both, "invoice_id", "stock_code").groupBy(*S.BRONZE_COLUMNS).agg(F.bool_and("_new").alias("_new"))
+            .where("_new").drop("_new"))
 
 
 def run_cleaning(spark: SparkSession, source: str, base: str, max_files: int | None = None,

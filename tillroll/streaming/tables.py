@@ -37,10 +37,13 @@ class StreamTable:
     def __init__(self, spark: SparkSession, path: str, empty: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
         self.spark, self.path, self.schema, self.partition_by = spark, path.rstrip("/"), empty.schema, partition_by
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Store a batch; whatever an interrupted attempt at the same batch left is replaced."""
+    def write(self, df: DataFrame, batch_id: int, laid_out: bool = False) -> None:
+        """Store a batch; whatever an interrupted attempt at the same batch left is replaced.
+
+        Rows that are ``laid_out`` by partition already are written where they are.
+        """
         rows = df.select(self.schema.names)
-        if self.partition_by:
+        if self.partition_by and not laid_out:
             rows = rows.hint("rebalance", *self.partition_by)  # few files a partition
         rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(
             f"{self.path}/batches/batch_id={int(batch_id)}")
