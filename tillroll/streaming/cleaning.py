@@ -155,7 +155,8 @@ def read_gold(spark: SparkSession, base: str) -> DataFrame:
     """Stream gold lines with ``basket_size`` counted over every batch of the invoice."""
     sizes = (tables(spark, base)["invoice_parts"].read().groupBy("invoice_id")
              .agg(F.sum("lines").cast("bigint").alias("basket_size")))
-    return stream_gold(read_silver(spark, base)).join(sizes, "invoice_id", "left").select(*STREAM_GOLD_COLUMNS, "basket_size")
+    # Features are added after the join, which has less to shuffle then.
+    return G.line_features(read_silver(spark, base).join(sizes, "invoice_id", "left")).select(*STREAM_GOLD_COLUMNS, "basket_size")
 
 
 def read_hourly_windows(spark: SparkSession, base: str) -> DataFrame:
