@@ -221,3 +221,9 @@ def test_landed_lines_are_not_sorted_for_their_folders(spark, workdir, monkeypat
 def test_one_source_file_is_laid_out_as_several_landing_files(spark, workdir):
     lines = [tuple(LANDINGS[0][0]) + (DAY, "x")] * 8  # one made-up line, repeated
     assert SL.lay_out_landing(spark.createDataFrame(lines, S.RAW_LINES).coalesce(1), workdir + "/landing", 4) == 4
+
+
+def test_stored_rows_tell_their_place_in_the_file(spark, workdir):
+    table = SC.tables(spark, workdir)["counts"]
+    table.write(spark.range(5).selectExpr("id AS batch", "'a' AS stage", "'b' AS rule", "id AS rows").coalesce(1), 0)
+    assert sorted((r["rows"], r["_row"]) for r in table.read().collect()) == [(i, i) for i in range(5)]

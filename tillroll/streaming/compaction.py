@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.ranking import global_row_number
 from tillroll.schema import SILVER_COLUMNS
 from tillroll.session import stored
 from tillroll.streaming import cleaning as SC
-from tillroll.streaming.tables import FILE, StreamTable
+from tillroll.streaming.tables import FILE, ROW, StreamTable
 
 ROWS_PER_FILE = 5_000_000
 NO_TIME = -1  # stands for the month of lines without a time
@@ -41,8 +40,10 @@ def _compact_lines(table: StreamTable, rows_per_file: int) -> DataFrame:
     manifest, last = table.manifest(), table.last_batch()
     lines = _by_month(table.merged(manifest.folders).withColumn("new", F.lit(False)).unionByName(
         table.batches(manifest.last_batch, last).withColumn("new", F.lit(True))))
-    before = stored(lines.groupBy("m", "year", "month").agg(
-        F.count("*").alias("rows"), F.count_distinct(FILE).alias("files_before"), F.bool_or("new").alias("new"))
+    stored_files = stored(lines.groupBy("m", "year", "month", FILE).agg(  # a file holds lines of one month
+        F.count("*").alias("rows"), F.bool_or("new").alias("new")), "stored_files")
+    before = stored(stored_files.groupBy("m", "year", "month").agg(
+        F.sum("rows").alias("rows"), F.count("*").alias("files_before"), F.bool_or("new").alias("new"))
         .withColumn("needed", F.ceil(F.col("rows") / rows_per_file)), "months")
     first_file = F.sum("needed").over(Window.orderBy("m")) - F.col("needed")  # over one row a month
     months = before.where("new OR needed <> files_before").select("m", first_file.alias("first_file"), "needed")
@@ -51,10 +52,13 @@ def _compact_lines(table: StreamTable, rows_per_file: int) -> DataFrame:
         return before.select("year", "month", "rows", "files_before", F.col("files_before").alias("files_after"),
                              F.lit(True).alias("unchanged"))
 
-    moved = lines.join(F.broadcast(months), "m").select(*SILVER_COLUMNS, "m", "first_file")
-    numbered = global_row_number(moved, [F.col("invoice_id"), F.col("stock_code")], "n", ["m"], kind="bigint")
-    file = F.col("first_file") + F.floor((F.col("n") - 1) / rows_per_file)
-    folders = table.merge(numbered.repartitionById(int(files), file.cast("int")))
+    # A line's number within its month is that of its row in the file, after the rows of the files before.
+    in_files = stored_files.select("m", FILE, (F.sum("rows").over(Window.partitionBy("m").orderBy(FILE)) - F.col("rows")).alias("rows_before"))
+    moved = lines.drop("m").join(F.broadcast(in_files.join(months, "m")), FILE).select(
+        *SILVER_COLUMNS, "m", ROW, "rows_before", "first_file")
+    file = F.col("first_file") + F.floor((F.col("rows_before") + F.col(ROW)) / rows_per_file)
+    folders = table.merge(moved.repartitionById(int(files), file.cast("int")).sortWithinPartitions(
+        *table.partition_by, "invoice_id", "stock_code"))
 
     written = _by_month(table.merged(folders)).groupBy("m").agg(F.count_distinct(FILE).alias("files_after"), *_contents("after"))
     checked = stored(moved.groupBy("m").agg(*_contents("before")).join(written, "m", "left").select(

@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-FILE = "_file"
+from tillroll.session import unsorted_writes
+
+FILE, ROW = "_file", "_row"
 
 
 @dataclass(frozen=True)
@@ -37,23 +39,21 @@ class StreamTable:
     def __init__(self, spark: SparkSession, path: str, empty: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
         self.spark, self.path, self.schema, self.partition_by = spark, path.rstrip("/"), empty.schema, partition_by
 
-    def write(self, df: DataFrame, batch_id: int, laid_out: bool = False) -> None:
+    def write(self, df: DataFrame, batch_id: int) -> None:
         """Store a batch; whatever an interrupted attempt at the same batch left is replaced.
 
-        Rows that are ``laid_out`` by partition already are written where they are.
+        Rows are written where they are: if they are laid out by partition, there are few files a partition.
         """
-        rows = df.select(self.schema.names)
-        if self.partition_by and not laid_out:
-            rows = rows.hint("rebalance", *self.partition_by)  # few files a partition
-        rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(
-            f"{self.path}/batches/batch_id={int(batch_id)}")
+        with unsorted_writes(self.spark):
+            df.select(self.schema.names).write.mode("overwrite").partitionBy(*self.partition_by).parquet(
+                f"{self.path}/batches/batch_id={int(batch_id)}")
 
     def holds(self, batch_id: int) -> bool:
         """Whether a batch is stored completely."""
         return batch_id <= self.manifest().last_batch or self._exists(f"batches/batch_id={int(batch_id)}/_SUCCESS")
 
     def read(self, last: int | None = None) -> DataFrame:
-        """All rows stored so far (or up to batch ``last``), each once; ``_file`` is the data file that holds the row."""
+        """All rows stored so far (or up to batch ``last``), each once; ``_file`` and ``_row`` tell where a row is stored."""
         manifest = self.manifest()
         return self.merged(manifest.folders).unionByName(self.batches(manifest.last_batch, last))
 
@@ -107,10 +107,10 @@ class StreamTable:
         return self._with_file(rows if last is None else rows.where(F.col("batch_id") <= last))
 
     def _with_file(self, df: DataFrame) -> DataFrame:
-        return df.select(*self.schema.names, F.col("_metadata.file_path").alias(FILE))
+        return df.select(*self.schema.names, F.col("_metadata.file_path").alias(FILE), F.col("_metadata.row_index").alias(ROW))
 
     def _none(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).withColumn(FILE, F.lit(""))
+        return self.spark.createDataFrame([], self.schema).withColumns({FILE: F.lit(""), ROW: F.lit(0).cast("bigint")})
 
     def _batch_ids(self) -> list[int]:
         return [int(n.removeprefix("batch_id=")) for n in self._names("batches") if n.startswith("batch_id=")]
