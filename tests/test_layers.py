@@ -1,5 +1,6 @@
 """Stored layers: removed copies, restarts from a stage, and which layers a job builds."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import write_tables
@@ -7,6 +8,7 @@ from tests.support import as_multiset, data_dir
 from tillroll import schema as S
 from tillroll.operators import cleaning as C
 from tillroll.operators import features as G
+from tillroll.operators import marts as M
 from tillroll.plans import jobs
 from tillroll.plans import layers as LY
 from tillroll.plans import store
@@ -84,3 +86,8 @@ def test_names_of_ranked_products_are_not_shuffled_with_lines(spark):
     assert {(r["stock_code"], r["description"]) for r in G._unnamed(ranked).collect()} == {(None, None), ("B", "JUG")}
     found = G.gold_lines(silver).select("stock_code", "description", "popularity_rank").collect()
     assert {tuple(r) for r in found} == {("A", "MUG", 1), ("B", "JUG", None)}
+
+
+def test_invoice_lines_are_shuffled_before_they_are_listed(spark):
+    plan = M.fact_invoices(spark.createDataFrame([], S.GOLD))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "REPARTITION_BY_COL" in plan

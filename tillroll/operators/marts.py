@@ -59,7 +59,7 @@ def fact_invoices(gold: DataFrame) -> DataFrame:
     back; the array of one invoice is bounded by that invoice's lines.
     """
     item = F.struct(*[F.col(c) for c in LINE_ITEM_FIELDS])
-    out = (gold.groupBy("invoice_id")
+    out = (gold.repartition("invoice_id").groupBy("invoice_id")  # lists made before the shuffle would save nothing
                .agg(*_header_aggregates(), F.sort_array(F.collect_list(item)).alias("line_items"))
                .select(*_header_columns(), "line_items"))
     return conform(out, FACT_INVOICES)
@@ -105,7 +105,7 @@ def rfm_scores(metrics: DataFrame, tiles: int = 5, best_is_high: bool = True) ->
     otherwise the score is the tile itself, as the segment rule was first
     written (which labels the weakest customers "High Value").
     """
-    base = metrics.checkpoint(eager=True)
+    base = stored(metrics, "customer_metrics")
     cid = F.col("customer_id").asc()
     r = global_tiles(base, [F.col("recency_days").asc_nulls_last(), cid], tiles, "_r_tile")
     f = global_tiles(base.select("customer_id", "frequency"),
