@@ -47,3 +47,11 @@ def test_tile_formula_matches_brute_force(spark):
     got = {(r["n"], r["i"]): r["t"] for r in df.collect()}
     for n in range(1, 40):
         assert [got[(n, i)] for i in range(1, n + 1)] == brute_tiles(n, 5)
+
+
+def test_ranks_take_no_checkpoint(spark, monkeypatch):
+    def refuse(*args, **kwargs):
+        raise AssertionError("too large")
+    rows = spark.createDataFrame([(3,), (1,)], "x int")
+    monkeypatch.setattr(type(rows), "checkpoint", refuse)
+    assert {tuple(r) for r in global_row_number(rows, [F.col("x")]).collect()} == {(1, 1), (3, 2)}

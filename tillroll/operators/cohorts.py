@@ -14,6 +14,7 @@ from tillroll.functions.columns import exact_sum
 
 from tillroll.operators.marts import segment_of
 from tillroll.operators.ranking import global_tiles
+from tillroll.session import stored
 
 
 def _month_index(year: str = "year", month: str = "month"):
@@ -73,7 +74,7 @@ def monthly_rfm_snapshots(gold: DataFrame, tiles: int = 5, best_is_high: bool =
                   .withColumn("_last_by_then", F.max("_last").over(cust_w))
                   .withColumn("recency_days", F.datediff(F.to_date("_ref"), F.to_date("_last_by_then")))
                   .select("_s", "customer_id", "frequency", "monetary", "recency_days"))
-    base = filled.checkpoint(eager=True)
+    base = stored(filled, "customer_months")
     cid = F.col("customer_id").asc()
     r = global_tiles(base, [F.col("recency_days").asc_nulls_last(), cid], tiles, "_r", partition_by=["_s"])
     f = global_tiles(base.select("_s", "customer_id", "frequency"),

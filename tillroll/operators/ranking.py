@@ -5,9 +5,9 @@ rows are sorted with a range-partitioned sort (Spark samples the
 sort keys and splits the key space evenly, so even heavily tied leading keys
 are spread when a unique tie-break follows), numbered inside each sorted
 partition, and shifted by the sizes of the partitions before them.  The sorted
-and numbered rows are checkpointed to the shared folder first, so every later
-step reads the same partitions even if tasks are retried or the plan is
-re-run.
+and numbered rows are stored in the shared folder first, so every later
+step finds the same numbers even if tasks are retried or the plan is
+re-run.  They are stored as Parquet, which takes a fraction of a checkpoint's space.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.session import shared_dir
+from tillroll.session import stored
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",
@@ -28,12 +28,11 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     numbering to be deterministic.  ``count_name`` also adds the size of the
     row's group.
     """
-    shared_dir(df.sparkSession)
     part_cols = [F.col(c) for c in partition_by]
     numbered = (df.orderBy(*part_cols, *order)
                   .withColumn("_pid", F.spark_partition_id())
                   .withColumn("_mid", F.monotonically_increasing_id()))
-    stable = numbered.checkpoint(eager=True)
+    stable = stored(numbered, "ranked")
 
     per_slice = (stable.groupBy("_pid", *partition_by)
                        .agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")))
