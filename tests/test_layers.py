@@ -91,3 +91,9 @@ def test_names_of_ranked_products_are_not_shuffled_with_lines(spark):
 def test_invoice_lines_are_shuffled_before_they_are_listed(spark):
     plan = M.fact_invoices(spark.createDataFrame([], S.GOLD))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "REPARTITION_BY_COL" in plan
+
+
+def test_fan_out_multiplies_finished_lines(spark):
+    ranks = spark.createDataFrame([("A", "MUG", 1), ("A", "CUP", 2)], "stock_code string, description string, popularity_rank int")
+    plan = G.gold_lines(spark.createDataFrame([], S.SILVER), fan_out=True, ranks=ranks)._jdf.queryExecution().optimizedPlan().toString()
+    assert "elt(" in plan and "elt(" not in plan.split("Join")[0]
