@@ -9,7 +9,7 @@ from tillroll import schema as S
 from tillroll.operators import cleaning as C
 from tillroll.operators import features as G
 from tillroll.operators import marts as M
-from tillroll.plans import jobs
+from tillroll.plans import erasure, jobs
 from tillroll.plans import layers as LY
 from tillroll.plans import store
 from tillroll.sources import layers as L
@@ -97,3 +97,17 @@ def test_fan_out_multiplies_finished_lines(spark):
     ranks = spark.createDataFrame([("A", "MUG", 1), ("A", "CUP", 2)], "stock_code string, description string, popularity_rank int")
     plan = G.gold_lines(spark.createDataFrame([], S.SILVER), fan_out=True, ranks=ranks)._jdf.queryExecution().optimizedPlan().toString()
     assert "elt(" in plan and "elt(" not in plan.split("Join")[0]
+
+
+def test_bronze_without_few_customers_stays_laid_out(spark, monkeypatch):
+    written = []
+
+    def write(rows, path, laid_out=False):
+        written.append((rows.count(), laid_out))
+        raise KeyboardInterrupt
+    rows = spark.createDataFrame([(1,), (2,), (None,)], "customer_id bigint")
+    monkeypatch.setattr(L, "read_layer", lambda *_: rows)
+    monkeypatch.setattr(L, "write_layer", write)
+    with pytest.raises(KeyboardInterrupt):
+        erasure.erase_customers(spark, LY.LayerPaths("a"), LY.LayerPaths("b"), rows.where("customer_id = 1"))
+    assert written == [(2, True)]
