@@ -14,6 +14,7 @@ from tillroll.operators import dashboard as D
 from tillroll.operators import features as G
 from tillroll.operators import marts as M
 from tillroll.operators.bronze import to_bronze
+from tillroll.session import shared_dir
 from tillroll.streaming import cleaning as SC
 from tillroll.streaming import compaction, jobs, monthly
 from tillroll.streaming import landing as SL
@@ -227,3 +228,43 @@ def test_stored_rows_tell_their_place_in_the_file(spark, workdir):
     table = SC.tables(spark, workdir)["counts"]
     table.write(spark.range(5).selectExpr("id AS batch", "'a' AS stage", "'b' AS rule", "id AS rows").coalesce(1), 0)
     assert sorted((r["rows"], r["_row"]) for r in table.read().collect()) == [(i, i) for i in range(5)]
+
+
+def test_batches_are_not_kept_in_memory(spark, workdir, monkeypatch):
+    write, kept = StreamTable.write, []
+
+    def watch(table, df, batch_id):
+        kept.append(spark.sparkContext._jsc.getPersistentRDDs().size())
+        write(table, df, batch_id)
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    monkeypatch.setattr(StreamTable, "write", watch)
+    land(spark, workdir + "/landing", LANDINGS[:1])
+    SC.run_cleaning(spark, workdir + "/landing", workdir + "/out")
+    assert kept and max(kept) <= before
+    assert not [name for name in os.listdir(shared_dir(spark).removeprefix("file:")) if name.startswith("batch_lines")]
+
+
+def test_batches_that_are_not_done_are_not_merged(spark, workdir, monkeypatch):
+    landing, out = workdir + "/landing", workdir + "/out"
+    land(spark, landing, LANDINGS)
+    write = StreamTable.write
+
+    def fail(table, df, batch_id):
+        if table.path.endswith("/counts") and batch_id == 1:
+            raise RuntimeError("made up for the test")
+        write(table, df, batch_id)
+    monkeypatch.setattr(StreamTable, "write", fail)
+    with pytest.raises(Exception, match="made up for the test"):
+        SC.run_cleaning(spark, landing, out, max_files=2)
+    monkeypatch.setattr(StreamTable, "write", write)
+    compaction.compact_stream(spark, out)
+    SC.run_cleaning(spark, landing, out, max_files=2)
+    check(spark, out, LANDINGS)
+
+
+def test_a_month_is_compared_by_several_tasks(spark, workdir):
+    rows = [(str(i), *EDGE_LINES[0][1:], DAY, "x") for i in range(40)] * 2  # one made-up line on 40 invoices, twice
+    lines = to_bronze(spark.createDataFrame(rows, S.RAW_LINES))
+    months = {(r["year"], r["month"]) for r in lines.collect()}
+    new = SC._new_lines(lines, months, SC.tables(spark, workdir), 0, 4).withColumn("task", F.spark_partition_id())
+    assert new.count() == 40 and new.select("task").distinct().count() == 4

@@ -11,11 +11,14 @@ Layout under one output folder; each is a ``StreamTable``::
 
 Copies of a line share its invoice time, so a batch is compared with the stored
 lines of just those months that it touches.  There is no state beside the stored
-lines, and no line is dropped for coming late.
+lines, and no line is dropped for coming late.  Counts are written last: a batch is
+done where its counts are stored.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -25,23 +28,26 @@ from tillroll import schema as S
 from tillroll.functions.columns import exact_sum, first_by_earliest
 from tillroll.operators import cleaning as C
 from tillroll.operators import features as G
+from tillroll.operators.bronze import add_partition_columns
 from tillroll.operators.marts import HEADER_FIELDS
-from tillroll.session import stored
-from tillroll.sources.layers import PARTITION_COLUMNS, by_month
+from tillroll.session import stored, stored_for_now
+from tillroll.sources.layers import PARTITION_COLUMNS
 from tillroll.streaming.landing import run_query, stream_bronze
 from tillroll.streaming.tables import StreamTable
 
 PASSING = "passing"
 ROW_RULES, KEPT_COPIES = "row rules", "kept copies"
 STREAM_GOLD_COLUMNS = S.SILVER_COLUMNS + ["revenue", "hour", "day_of_week", "day_name", "month_name"]
+LINES_PER_TASK = 500_000  # of a month, when a batch is compared with the stored lines
 SET_ASIDE = StructType(S.BRONZE.fields + [StructField("rule", StringType())])
 
 
 def tables(spark: SparkSession, base: str) -> dict[str, StreamTable]:
     """The tables of the stream that stores under ``base``."""
     silver = spark.createDataFrame([], S.SILVER)
+    sums = _invoice_sums(stream_gold(silver))
     empty = {"silver": (silver, PARTITION_COLUMNS), "set_aside": (spark.createDataFrame([], SET_ASIDE), PARTITION_COLUMNS),
-             "invoice_parts": (_invoice_parts(stream_gold(silver)), ()), "hour_parts": (_hour_parts(stream_gold(silver)), ()),
+             "invoice_parts": (_invoice_parts(sums), ()), "hour_parts": (_hour_parts(sums), ()),
              "counts": (spark.createDataFrame([], "batch bigint, stage string, rule string, rows bigint"), ())}
     return {name: StreamTable(spark, f"{base.rstrip('/')}/{name}", df, by) for name, (df, by) in empty.items()}
 
@@ -58,18 +64,24 @@ def stream_gold(silver_stream: DataFrame) -> DataFrame:
     return G.line_features(silver_stream).select(*STREAM_GOLD_COLUMNS)
 
 
-def _invoice_parts(gold: DataFrame) -> DataFrame:
+def _invoice_sums(gold: DataFrame) -> DataFrame:
+    """Lines and revenue of each invoice at each of its times, usually one: far fewer rows than there are lines."""
+    sums = gold.groupBy("invoice_id", "customer_id", "country", "invoice_ts", *PARTITION_COLUMNS).agg(
+        F.count(F.lit(1)).alias("lines"), exact_sum("revenue").alias("revenue"))
+    return sums.withColumns({name: F.expr(G.LINE_FEATURES[name]) for name in ("hour", "day_name")})
+
+
+def _invoice_parts(sums: DataFrame) -> DataFrame:
     """What one batch adds to the header of each of its invoices."""
-    return gold.groupBy("invoice_id").agg(
+    return sums.groupBy("invoice_id").agg(
         first_by_earliest("invoice_ts", ["customer_id", "country"], HEADER_FIELDS).alias("first"),
-        F.count(F.lit(1)).alias("lines"), exact_sum("revenue").alias("revenue"))
+        F.sum("lines").alias("lines"), exact_sum("revenue").alias("revenue"))
 
 
-def _hour_parts(gold: DataFrame) -> DataFrame:
+def _hour_parts(sums: DataFrame) -> DataFrame:
     """What one batch adds to each hour, by invoice."""
-    return (gold.where(F.col("invoice_ts").isNotNull())
-            .groupBy(F.date_trunc("hour", "invoice_ts").alias("window_start"), "invoice_id")
-            .agg(F.count(F.lit(1)).alias("lines"), exact_sum("revenue").alias("revenue")))
+    return merged_hour_parts(sums.where(F.col("invoice_ts").isNotNull())
+                             .withColumn("window_start", F.date_trunc("hour", "invoice_ts")))
 
 
 def merged_invoice_parts(parts: DataFrame) -> DataFrame:
@@ -82,36 +94,30 @@ def merged_hour_parts(parts: DataFrame) -> DataFrame:
 
 
 def _write_batch(batch: DataFrame, batch_id: int, base: str, threshold: int, prefix: str) -> None:
-    """Store what a batch adds.  Cleaned lines come last: where they are stored, the batch is done."""
+    """Store what a batch adds.  Cleaned lines come first, and sums are made from them as stored; counts come last."""
     out = tables(batch.sparkSession, base)
-    if out["silver"].holds(batch_id):
+    if out["counts"].holds(batch_id):
         return
-    lines = batch.select(*S.BRONZE_COLUMNS, C.first_row_rule(prefix).alias("rule")).persist()
-    fresh = None
-    try:
-        by_rule = lines.groupBy("year", "month", "rule").agg(F.count("*").alias("rows")).collect()  # a few rows a month
-        months = {(r["year"], r["month"]) for r in by_rule if r["rule"] is None}
-        fresh = _new_lines(lines.where("rule IS NULL").select(*S.BRONZE_COLUMNS), months, out, batch_id).withColumn(
-            "rule", C.kept_copy_rule(threshold)).persist()
-        silver = C.flag_returns(fresh.where("rule IS NULL"))
-        gold = stream_gold(silver)
+    with stored_for_now(batch.select(*S.BRONZE_COLUMNS, C.first_row_rule(prefix).alias("rule")), "batch_lines") as lines:
+        by_rule = lines.groupBy(*PARTITION_COLUMNS, "rule").agg(F.count("*").alias("rows")).collect()  # a few rows a month
+        months = {(r["year"], r["month"]): r["rows"] for r in by_rule if r["rule"] is None}
+        fresh = _new_lines(lines.where("rule IS NULL").select(*S.BRONZE_COLUMNS), set(months), out, batch_id,
+                           ceil(max(months.values(), default=1) / LINES_PER_TASK)).withColumn("rule", C.kept_copy_rule(threshold))
+        out["silver"].write(C.flag_returns(fresh.where("rule IS NULL")), batch_id)
         out["set_aside"].write(fresh.where("rule IS NOT NULL"), batch_id)
-        out["invoice_parts"].write(_invoice_parts(gold), batch_id)
-        out["hour_parts"].write(_hour_parts(gold), batch_id)
-        counts = [(stage, df.groupBy(F.coalesce("rule", F.lit(rest)).alias("rule")).agg(F.count("*").alias("rows")))
-                  for stage, df, rest in ((ROW_RULES, lines, PASSING), (KEPT_COPIES, fresh, "silver"))]
-        out["counts"].write(counts[0][1].withColumn("stage", F.lit(counts[0][0])).unionByName(
-            counts[1][1].withColumn("stage", F.lit(counts[1][0]))).withColumn("batch", F.lit(int(batch_id)).cast("bigint")).coalesce(1),
-            batch_id)
-        out["silver"].write(silver, batch_id)
-    finally:
-        for df in (fresh, lines):
-            if df is not None:
-                df.unpersist()
-
-
-def _new_lines(passing: DataFrame, months: set[tuple], out: dict[str, StreamTable], batch_id: int) -> DataFrame:
-    """Distinct lines of a batch that no earlier batch has stored, laid out by month; only ``months`` are compared.
+        silver, set_aside = (out[name].batches(batch_id - 1, batch_id) for name in ("silver", "set_aside"))
+        sums = stored(_invoice_sums(stream_gold(silver)), "invoice_sums")
+        out["invoice_parts"].write(_invoice_parts(sums), batch_id)
+        out["hour_parts"].write(_hour_parts(sums), batch_id)
+        kept = silver.select(F.lit("silver").alias("rule")).unionByName(set_aside.select("rule"))
+        counts = [df.groupBy(F.coalesce("rule", F.lit(PASSING)).alias("rule")).agg(F.count("*").alias("rows"))
+                  .withColumn("stage", F.lit(stage)) for stage, df in ((ROW_RULES, lines), (KEPT_COPIES, kept))]
+        out["counts"].write(counts[0].unionByName(counts[1]).withColumn("batch", F.lit(int(batch_id)).cast("bigint")).coalesce(1),
+                            batch_id)
+
+
+def _new_lines(passing: DataFrame, months: set[tuple], out: dict[str, StreamTable], batch_id: int, tasks: int = 1) -> DataFrame:
+    """Distinct lines of a batch that no earlier batch has stored; only ``months`` are compared, each by so many ``tasks``.
 
     Most invoices come in one batch, so few stored lines have to be set beside the new ones.
     """
@@ -124,8 +130,13 @@ def _new_lines(passing: DataFrame, months: set[tuple], out: dict[str, StreamTabl
     again = stored(passing.select("invoice_id").distinct().join(known.select("invoice_id").distinct(), "invoice_id"), "known_invoices")
     both = passing.withColumn("_new", F.lit(True)).unionByName(
         known.join(again, "invoice_id", "left_semi").withColumn("_new", F.lit(False)))
-    return (by_month(both, "invoice_id", "stock_code").groupBy(*S.BRONZE_COLUMNS).agg(F.bool_and("_new").alias("_new"))
-            .where("_new").drop("_new"))
+    # A task has lines of one month, so there are few files a month, and whole invoices.
+    numbers = F.array(*[F.lit(12 * y + m if y is not None else 0) for y, m in months]).cast("array<int>")
+    month = F.array_position(numbers, F.coalesce(12 * F.col("year") + F.col("month"), F.lit(0))).cast("int") - 1
+    dealt = both.withColumn("_task", month * tasks + F.pmod(F.hash("invoice_id"), F.lit(tasks)))
+    lines = dealt.repartitionById(max(1, len(months) * tasks), "_task").groupBy("_task", *S.SOURCE_COLUMNS).agg(
+        F.bool_and("_new").alias("_new"))
+    return add_partition_columns(lines.where("_new")).select(*S.BRONZE_COLUMNS)
 
 
 def run_cleaning(spark: SparkSession, source: str, base: str, max_files: int | None = None,

@@ -28,16 +28,17 @@ def compact_stream(spark: SparkSession, base: str, rows_per_file: int = ROWS_PER
     row for every invoice and hour that the new batches touch.
     """
     tables = SC.tables(spark, base)
+    last = tables["counts"].last_batch()  # that is done
     for name, merged in (("invoice_parts", SC.merged_invoice_parts), ("hour_parts", SC.merged_hour_parts)):
         table = tables[name]
-        manifest, last = table.manifest(), table.last_batch()
+        manifest = table.manifest()
         if last > manifest.last_batch:
             table.publish(manifest.folders + table.merge(merged(table.batches(manifest.last_batch, last))), last)
-    return _compact_lines(tables["silver"], rows_per_file)
+    return _compact_lines(tables["silver"], last, rows_per_file)
 
 
-def _compact_lines(table: StreamTable, rows_per_file: int) -> DataFrame:
-    manifest, last = table.manifest(), table.last_batch()
+def _compact_lines(table: StreamTable, last: int, rows_per_file: int) -> DataFrame:
+    manifest = table.manifest()
     lines = _by_month(table.merged(manifest.folders).withColumn("new", F.lit(False)).unionByName(
         table.batches(manifest.last_batch, last).withColumn("new", F.lit(True))))
     stored_files = stored(lines.groupBy("m", "year", "month", FILE).agg(  # a file holds lines of one month

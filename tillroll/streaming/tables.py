@@ -110,7 +110,8 @@ class StreamTable:
         return df.select(*self.schema.names, F.col("_metadata.file_path").alias(FILE), F.col("_metadata.row_index").alias(ROW))
 
     def _none(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).withColumns({FILE: F.lit(""), ROW: F.lit(0).cast("bigint")})
+        none = self.spark.createDataFrame([], self.schema).where("false")  # plans without any task
+        return none.withColumns({FILE: F.lit(""), ROW: F.lit(0).cast("bigint")})
 
     def _batch_ids(self) -> list[int]:
         return [int(n.removeprefix("batch_id=")) for n in self._names("batches") if n.startswith("batch_id=")]
