@@ -230,6 +230,16 @@ def test_stored_rows_tell_their_place_in_the_file(spark, workdir):
     assert sorted((r["rows"], r["_row"]) for r in table.read().collect()) == [(i, i) for i in range(5)]
 
 
+def test_tables_in_many_files_are_streamed_from_where_they_are(spark, tmp_path):
+    path = str(tmp_path / "invoice_lines.parquet")
+    rows = [tuple(line) + (DAY, "x") for line in EDGE_LINES]
+    spark.createDataFrame(rows, S.RAW_LINES).repartition(jobs.LANDING_FILES).write.parquet(path)
+    source, files = jobs._landing(spark, str(tmp_path))
+    assert source == path and 1 < files < jobs.LANDING_FILES
+    bronze = to_bronze(spark.createDataFrame(rows, S.RAW_LINES))
+    assert as_multiset(jobs.stream_silver_clean(spark, str(tmp_path)).collect()) == as_multiset(C.silver_lines(bronze).collect())
+
+
 def test_batches_are_not_kept_in_memory(spark, workdir, monkeypatch):
     write, kept = StreamTable.write, []
 
